@@ -43,7 +43,7 @@ def _norm(v, digits: int):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return _norm(v.tolist(), digits)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):

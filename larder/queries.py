@@ -66,3 +66,95 @@ def top_orders_report_complete_only(spark: SparkSession, root: str) -> DataFrame
 
 def customer_order_key_list(spark: SparkSession, root: str) -> DataFrame:
     return _orders.customer_order_key_list(Tables(spark, root).orders)
+
+
+# ---------------------------------------------------------------- locations
+
+from larder.plans import locations as _loc  # noqa: E402
+
+
+def normalized_cities(spark: SparkSession, root: str) -> DataFrame:
+    return _loc.normalized_cities(Tables(spark, root).us_cities)
+
+
+def dedupe_cities(spark: SparkSession, root: str) -> DataFrame:
+    return _loc.dedupe_cities(Tables(spark, root).us_cities)
+
+
+def duplicate_city_groups(spark: SparkSession, root: str) -> DataFrame:
+    return _loc.duplicate_city_groups(Tables(spark, root).us_cities)
+
+
+def normalized_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return _loc.normalized_addresses(Tables(spark, root).customer_address)
+
+
+def customer_locations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.customer_locations(t.customer_data, t.customer_address, t.us_cities)
+
+
+def eligible_customer_count(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.eligible_customer_count(t.customer_data, t.customer_address, t.us_cities)
+
+
+def unlocated_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.unlocated_customers(t.customer_data, t.customer_address, t.us_cities)
+
+
+def supplier_locations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.supplier_locations(t.supplier_info, t.us_cities)
+
+
+def nearest_supplier_per_city(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.nearest_supplier_per_city(t.us_cities, t.supplier_info)
+
+
+def nearest_supplier_per_city_approx(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.nearest_supplier_per_city_approx(t.us_cities, t.supplier_info)
+
+
+def nearest_supplier_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.nearest_supplier_report(t.customer_data, t.customer_address, t.us_cities, t.supplier_info)
+
+
+def nearest_supplier_report_unrounded(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.nearest_supplier_report(t.customer_data, t.customer_address, t.us_cities,
+                                        t.supplier_info, rank_scale=None)
+
+
+def supplier_customer_load(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.supplier_customer_load(t.customer_data, t.customer_address, t.us_cities, t.supplier_info)
+
+
+def customer_anchor_distances(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.customer_anchor_distances(t.customer_address, t.us_cities)
+
+
+def region_rule_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return _loc.region_rule_addresses(Tables(spark, root).customer_address)
+
+
+def affected_customers_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.affected_customers_report(t.customer_address, t.customer_data, t.us_cities,
+                                          t.customer_survey)
+
+
+def affected_customers_report_deduped_cities(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.affected_customers_report(t.customer_address, t.customer_data, t.us_cities,
+                                          t.customer_survey, dedupe_places=True)
+
+
+def duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return _loc.duplicate_customer_emails(Tables(spark, root).customer_data)
