@@ -158,3 +158,61 @@ def affected_customers_report_deduped_cities(spark: SparkSession, root: str) ->
 
 def duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
     return _loc.duplicate_customer_emails(Tables(spark, root).customer_data)
+
+
+# ---------------------------------------------------------------- preferences
+
+from larder.plans import preferences as _pref  # noqa: E402
+
+
+def active_preference_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _pref.active_preference_counts(Tables(spark, root).customer_survey)
+
+
+def dedupe_survey_answers(spark: SparkSession, root: str) -> DataFrame:
+    return _pref.dedupe_survey_answers(Tables(spark, root).customer_survey)
+
+
+def customer_top_preferences(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.customer_top_preferences(t.customer_survey, t.recipe_tags)
+
+
+def tag_popularity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.tag_popularity(t.customer_survey, t.recipe_tags)
+
+
+def recipe_tag_index(spark: SparkSession, root: str) -> DataFrame:
+    return _pref.recipe_tags_exploded(Tables(spark, root).recipe)
+
+
+def recipe_for_tag(spark: SparkSession, root: str) -> DataFrame:
+    return _pref.recipe_for_tag(Tables(spark, root).recipe)
+
+
+def unknown_survey_tags(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.unknown_survey_tags(t.customer_survey, t.recipe_tags)
+
+
+def recipe_tag_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.recipe_tag_coverage(t.recipe_tags, t.recipe, t.customer_survey)
+
+
+def preference_by_state(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.preference_by_state(t.customer_data, t.customer_address, t.us_cities,
+                                     t.customer_survey, t.recipe_tags)
+
+
+def customer_recipe_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.customer_recipe_suggestions(t.customer_survey, t.recipe_tags, t.recipe)
+
+
+def preference_recipe_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.preference_recipe_report(t.customer_data, t.customer_address, t.us_cities,
+                                          t.customer_survey, t.recipe_tags, t.recipe)
