@@ -216,3 +216,112 @@ def preference_recipe_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return _pref.preference_recipe_report(t.customer_data, t.customer_address, t.us_cities,
                                           t.customer_survey, t.recipe_tags, t.recipe)
+
+
+# ---------------------------------------------------------------- website
+
+from larder.plans import web as _web  # noqa: E402
+
+
+def website_events_extracted(spark: SparkSession, root: str) -> DataFrame:
+    return _web.website_events_extracted(Tables(spark, root).website_activity)
+
+
+def event_payload_validation(spark: SparkSession, root: str) -> DataFrame:
+    return _web.event_payload_validation(Tables(spark, root).website_activity)
+
+
+def dedupe_events(spark: SparkSession, root: str) -> DataFrame:
+    return _web.dedupe_events(Tables(spark, root).website_activity)
+
+
+def distinct_event_payloads(spark: SparkSession, root: str) -> DataFrame:
+    return _web.distinct_event_payloads(Tables(spark, root).website_activity)
+
+
+def event_payload_keys_lenient(spark: SparkSession, root: str) -> DataFrame:
+    return _web.event_payload_keys_lenient(Tables(spark, root).website_activity)
+
+
+def payload_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _web.payload_key_counts(Tables(spark, root).website_activity)
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return _web.session_summary(Tables(spark, root).website_activity)
+
+
+def session_search_view_ratio(spark: SparkSession, root: str) -> DataFrame:
+    return _web.session_search_view_ratio(Tables(spark, root).website_activity)
+
+
+def searches_before_first_view(spark: SparkSession, root: str) -> DataFrame:
+    return _web.searches_before_first_view(Tables(spark, root).website_activity)
+
+
+def midnight_crossing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _web.midnight_crossing_sessions(Tables(spark, root).website_activity)
+
+
+def daily_session_report(spark: SparkSession, root: str) -> DataFrame:
+    return _web.daily_session_report(Tables(spark, root).website_activity)
+
+
+def daily_session_report_all_days(spark: SparkSession, root: str) -> DataFrame:
+    return _web.daily_session_report(Tables(spark, root).website_activity, keep_all_days=True)
+
+
+def most_viewed_recipe_per_day(spark: SparkSession, root: str) -> DataFrame:
+    from larder.operators.sessions import extract_events
+    return _web.most_viewed_recipe_per_day(extract_events(Tables(spark, root).website_activity))
+
+
+def daily_recipe_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _web.daily_recipe_event_counts(Tables(spark, root).website_activity)
+
+
+def daily_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _web.daily_event_type_counts(Tables(spark, root).website_activity)
+
+
+def daily_unique_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _web.daily_unique_sessions(Tables(spark, root).website_activity)
+
+
+def hourly_event_counts(spark: SparkSession, root: str) -> DataFrame:
+    return _web.hourly_event_counts(Tables(spark, root).website_activity)
+
+
+def user_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return _web.user_daily_activity(Tables(spark, root).website_activity)
+
+
+def customer_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _web.customer_activity_profile(t.customer_data, t.website_activity)
+
+
+def recipe_view_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _web.recipe_view_totals(t.website_activity, t.recipe)
+
+
+def recipe_engagement_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return _web.recipe_engagement_funnel(Tables(spark, root).website_activity)
+
+
+def tag_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _web.tag_view_counts(t.website_activity, t.recipe)
+
+
+def approx_daily_unique_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _web.approx_daily_unique_sessions(Tables(spark, root).website_activity)
+
+
+def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return _web.approx_session_length_quantiles(Tables(spark, root).website_activity)
+
+
+def approx_top_viewed_recipes(spark: SparkSession, root: str) -> DataFrame:
+    return _web.approx_top_viewed_recipes(Tables(spark, root).website_activity)
