@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.payload import payload_map, payload_status
 from larder.operators.dedupe import drop_repeated_events
+from larder.functions.timecols import seconds_crossed
 from larder.operators.sessions import (
     extract_events,
-    most_frequent_per_group,
     rounded_ratio,
     search_view_counts,
     session_rollup,
@@ -139,13 +139,46 @@ def midnight_crossing_sessions(activity: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- daily session report
 
 
-def session_metrics(events: DataFrame) -> DataFrame:
+def session_aggregates(events: DataFrame) -> DataFrame:
+    """Per session: first and last time, searches and recipe views. All four
+    merge across partial inputs (min, max, sum, sum), which is what lets the
+    streaming and incremental jobs keep them as state."""
+    return events.groupBy("session_id").agg(
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+        *search_view_counts(),
+    )
+
+
+def merge_session_aggregates(parts: DataFrame) -> DataFrame:
+    """Combine several partial session aggregates of the same sessions."""
+    return parts.groupBy("session_id").agg(
+        F.min("first_event_at").alias("first_event_at"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.sum("searches").cast("long").alias("searches"),
+        F.sum("recipe_views").cast("long").alias("recipe_views"),
+    )
+
+
+def recipe_day_counts(events: DataFrame) -> DataFrame:
+    """Events naming each recipe id per event date."""
+    return events.where(F.col("recipe_id").isNotNull()).groupBy("event_date", "recipe_id").agg(
+        F.count(F.lit(1)).alias("events"))
+
+
+def merge_recipe_day_counts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("event_date", "recipe_id").agg(F.sum("events").cast("long").alias("events"))
+
+
+def session_metrics(aggregates: DataFrame) -> DataFrame:
     """Per session: start date, whole-second length and rounded searches per
-    recipe view, from extracted events."""
-    s = session_rollup(events.select("session_id", "event_timestamp", "event_type"),
-                       extra=search_view_counts())
-    return s.select("session_id", "session_date", "session_length_sec",
-                    rounded_ratio(F.col("searches"), F.col("recipe_views")).alias("ratio"))
+    recipe view."""
+    return aggregates.select(
+        "session_id",
+        F.to_date("first_event_at").alias("session_date"),
+        seconds_crossed(F.col("first_event_at"), F.col("last_event_at")).alias("session_length_sec"),
+        rounded_ratio(F.col("searches"), F.col("recipe_views")).alias("ratio"),
+    )
 
 
 def daily_session_metrics(sessions: DataFrame) -> DataFrame:
@@ -158,11 +191,36 @@ def daily_session_metrics(sessions: DataFrame) -> DataFrame:
     )
 
 
+def top_recipe_per_day(counts: DataFrame) -> DataFrame:
+    """Per date, the recipe id with the most events (ties to the least id text)."""
+    pick = F.min_by(F.struct("recipe_id", "events"),
+                    F.struct((-F.col("events")).alias("c"), F.col("recipe_id").alias("i")))
+    return counts.groupBy("event_date").agg(pick.alias("_top")).select(
+        "event_date", F.col("_top.recipe_id").alias("recipe_id"), F.col("_top.events").alias("total_views"))
+
+
 def most_viewed_recipe_per_day(events: DataFrame) -> DataFrame:
     """Per event date: the recipe id named by the most events and that count
     (ties to the least id text)."""
-    return most_frequent_per_group(events.select("event_date", "recipe_id"), ["event_date"],
-                                   "recipe_id", "total_views")
+    return top_recipe_per_day(recipe_day_counts(events.select("event_date", "recipe_id")))
+
+
+REPORT_COLUMNS = ["session_date", "total_unique_sessions", "avg_session_length_in_sec",
+                  "avg_searches_per_recipe_view", "most_viewed_recipe_id"]
+
+
+def report_from_aggregates(sessions: DataFrame, counts: DataFrame, keep_all_days: bool = False) -> DataFrame:
+    """The daily session report from per-session aggregates and per-day recipe
+    counts, unsorted."""
+    daily = daily_session_metrics(session_metrics(sessions))
+    top = top_recipe_per_day(counts).select(F.col("event_date").alias("session_date"),
+                                            F.col("recipe_id").alias("most_viewed_recipe_id"))
+    return daily.join(top, "session_date", "left" if keep_all_days else "inner").select(*REPORT_COLUMNS)
+
+
+def invalid_payload_count() -> Column:
+    """Aggregate counting rows whose payload is text but not valid JSON."""
+    return F.count_if(payload_status(F.col("event_details")) == "invalid_json").alias("invalid_payloads")
 
 
 def daily_session_report(activity: DataFrame, keep_all_days: bool = False,
@@ -175,17 +233,10 @@ def daily_session_report(activity: DataFrame, keep_all_days: bool = False,
     ``invalid_payloads``, the rows whose payload is not valid JSON, without a
     second pass over the log.
     """
-    source = activity
-    if observation is not None:
-        invalid = payload_status(F.col("event_details")) == "invalid_json"
-        source = activity.observe(observation, F.count_if(invalid).alias("invalid_payloads"))
-    ev = extract_events(source)
-    daily = daily_session_metrics(session_metrics(ev))
-    top = most_viewed_recipe_per_day(extract_events(activity)).select(
-        F.col("event_date").alias("session_date"), F.col("recipe_id").alias("most_viewed_recipe_id"))
-    report = daily.join(top, "session_date", "left" if keep_all_days else "inner")
-    return report.select("session_date", "total_unique_sessions", "avg_session_length_in_sec",
-                         "avg_searches_per_recipe_view", "most_viewed_recipe_id").orderBy("session_date")
+    source = activity if observation is None else activity.observe(observation, invalid_payload_count())
+    sessions = session_aggregates(extract_events(source))
+    counts = recipe_day_counts(extract_events(activity))
+    return report_from_aggregates(sessions, counts, keep_all_days).orderBy("session_date")
 
 
 # ---------------------------------------------------------------- daily and hourly traffic

@@ -10,7 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.plans import customer360 as _c360
+from larder.plans import locations as _loc
 from larder.plans import orders as _orders
+from larder.plans import preferences as _pref
+from larder.plans import web as _web
+from larder.operators.sessions import extract_events
 from larder.sources.tables import Tables
 
 # ---------------------------------------------------------------- orders
@@ -70,8 +75,6 @@ def customer_order_key_list(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- locations
 
-from larder.plans import locations as _loc  # noqa: E402
-
 
 def normalized_cities(spark: SparkSession, root: str) -> DataFrame:
     return _loc.normalized_cities(Tables(spark, root).us_cities)
@@ -162,8 +165,6 @@ def duplicate_customer_emails(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- preferences
 
-from larder.plans import preferences as _pref  # noqa: E402
-
 
 def active_preference_counts(spark: SparkSession, root: str) -> DataFrame:
     return _pref.active_preference_counts(Tables(spark, root).customer_survey)
@@ -220,8 +221,6 @@ def preference_recipe_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- website
 
-from larder.plans import web as _web  # noqa: E402
-
 
 def website_events_extracted(spark: SparkSession, root: str) -> DataFrame:
     return _web.website_events_extracted(Tables(spark, root).website_activity)
@@ -272,7 +271,6 @@ def daily_session_report_all_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_viewed_recipe_per_day(spark: SparkSession, root: str) -> DataFrame:
-    from larder.operators.sessions import extract_events
     return _web.most_viewed_recipe_per_day(extract_events(Tables(spark, root).website_activity))
 
 
@@ -325,3 +323,12 @@ def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def approx_top_viewed_recipes(spark: SparkSession, root: str) -> DataFrame:
     return _web.approx_top_viewed_recipes(Tables(spark, root).website_activity)
+
+
+# ---------------------------------------------------------------- customer view
+
+
+def customer_360(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _c360.customer_360(t.customer_data, t.customer_address, t.us_cities, t.supplier_info,
+                              t.customer_survey, t.recipe_tags, t.recipe, t.website_activity)
