@@ -115,9 +115,12 @@ def nearest_by_grid(origins: DataFrame, origin_keys: Sequence[str], origin_point
     be the finest level whose 3x3x3 block around the origin holds a target; that
     target lies within chord 2*sqrt(3)*h. The search runs at level l*+2 (edge
     4h), whose block contains every point nearer than chord 4h, and that covers
-    the nearest target plus the rounding slack. Chord never exceeds arc, so the
+    the nearest target plus the rounding slack (up to one mile, so
+    ``rank_scale`` must be at least 0). Chord never exceeds arc, so the
     bound carries over to great-circle distance.
     """
+    if rank_scale is not None and rank_scale < 0:
+        raise ValueError("rank_scale must be None or at least 0")
     o = _with_unit_vector(origins.select(*origin_keys, F.col(origin_point).alias("_op")), "_op", "_o")
     t = _with_unit_vector(
         targets.select(F.col(target_key), *target_cols, F.col(target_point).alias("_tp")), "_tp", "_t")

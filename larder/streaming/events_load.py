@@ -23,10 +23,12 @@ CLEAN_COLUMNS = ["event_id", "session_id", "user_id", "event_timestamp", "event_
 
 
 def read_activity_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The website log under ``source`` (Parquet files) as an unbounded stream,
-    read with its declared schema."""
+    """The website log under ``source`` (Parquet files, also in subfolders, such
+    as one folder per delivery) as an unbounded stream, read with its declared
+    schema, oldest files first."""
     return (spark.readStream.schema(schema_of("website_activity"))
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("recursiveFileLookup", "true").parquet(source))
 
 
 def start_events_load(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
