@@ -16,9 +16,9 @@ from larder.functions.geo import (
 from larder.functions.payload import (
     PAYLOAD_FIELDS,
     is_json_object,
-    payload_fields,
     payload_status,
     strip_stars,
+    with_payload_fields,
 )
 from larder.functions.text import clean_recipe_tag, lower_key, norm_key
 from larder.functions.timecols import epoch_seconds, seconds_crossed
@@ -33,7 +33,7 @@ __all__ = [
     "whole_miles",
     "PAYLOAD_FIELDS",
     "is_json_object",
-    "payload_fields",
+    "with_payload_fields",
     "payload_status",
     "strip_stars",
     "clean_recipe_tag",

@@ -8,9 +8,11 @@ JSON escapes, integers as their digits, nested objects as compact JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, StringType
 
 # JSON keys of an event payload that the reports read.
 PAYLOAD_FIELDS = ("event", "page", "recipe_id")
@@ -18,10 +20,16 @@ PAYLOAD_FIELDS = ("event", "page", "recipe_id")
 _TEXT_MAP = MapType(StringType(), StringType())
 
 
-def payload_fields(payload: Column, fields=PAYLOAD_FIELDS) -> Column:
-    """Struct of the given top-level keys as text, parsed once per row."""
-    schema = StructType([StructField(f, StringType()) for f in fields])
-    return F.from_json(payload, schema)
+def with_payload_fields(df: DataFrame, payload: str = "event_details", fields: Sequence[str] = PAYLOAD_FIELDS,
+                        names: Sequence[str] | None = None) -> DataFrame:
+    """``df`` plus one text column per top-level key in ``fields`` (named
+    ``names``), all read in a single pass over each payload.
+
+    ``json_tuple`` parses the text once for every key. A struct-typed
+    ``from_json`` would read the same values, but the optimizer splits it into
+    one parse per referenced field.
+    """
+    return df.select("*", F.json_tuple(F.col(payload), *fields).alias(*(names or fields)))
 
 
 def strip_stars(c: Column) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.payload import payload_fields, strip_stars
+from larder.functions.payload import strip_stars, with_payload_fields
 from larder.functions.timecols import seconds_crossed
 
 
@@ -22,13 +22,14 @@ def extract_events(activity: DataFrame) -> DataFrame:
     """Events with ``event_date`` and the payload's ``event_type``,
     ``page_type`` and ``recipe_id`` as text with '*' stripped from both ends.
     The payload is parsed once per row; unreadable payloads give nulls."""
-    fields = payload_fields(F.col("event_details"))
-    return activity.select(
+    base = activity.select("event_id", "session_id", "user_id", "event_timestamp", "event_details")
+    raw = with_payload_fields(base, names=("_event", "_page", "_recipe"))
+    return raw.select(
         "event_id", "session_id", "user_id", "event_timestamp",
         F.to_date("event_timestamp").alias("event_date"),
-        strip_stars(fields["event"]).alias("event_type"),
-        strip_stars(fields["page"]).alias("page_type"),
-        strip_stars(fields["recipe_id"]).alias("recipe_id"),
+        strip_stars(F.col("_event")).alias("event_type"),
+        strip_stars(F.col("_page")).alias("page_type"),
+        strip_stars(F.col("_recipe")).alias("recipe_id"),
     )
 
 
