@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def one_row_per_key(df: DataFrame, keys: Sequence[str], pick_by: str) -> DataFrame:
+def dedupe_by_key(df: DataFrame, keys: Sequence[str], pick_by: str) -> DataFrame:
     """One whole source row per distinct ``keys``: the row with the least
     ``pick_by`` value (so the result is deterministic and columns of the kept
     row always belong together)."""

@@ -9,15 +9,15 @@ a level coarse enough to be provably complete.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE, miles_between, unit_vector
+from larder.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE, miles_between, unit_vector, whole_miles
 from larder.functions.text import norm_key
-from larder.operators.dedupe import one_row_per_key
+from larder.operators.dedupe import dedupe_by_key
 
 # Edge of a grid cell on the unit sphere at the finest level (about 6.4 km).
 GRID_BASE = 0.001
@@ -40,10 +40,10 @@ def normalized_gazetteer(cities: DataFrame) -> DataFrame:
 def gazetteer(cities: DataFrame) -> DataFrame:
     """One row per normalised (city_name, state_abbr); the row with the lowest
     city_id survives whole. Repeats are re-imports of the same place."""
-    return one_row_per_key(normalized_gazetteer(cities), ["city_name", "state_abbr"], "city_id")
+    return dedupe_by_key(normalized_gazetteer(cities), ["city_name", "state_abbr"], "city_id")
 
 
-def place(df: DataFrame, city_col: str, state_col: str, places: DataFrame,
+def geocode(df: DataFrame, city_col: str, state_col: str, places: DataFrame,
           how: str = "inner") -> DataFrame:
     """Attach ``city_name``, ``state_abbr`` and ``geo_location`` of the gazetteer
     row matching the normalised city and state of each row.
@@ -100,7 +100,7 @@ def _neighbours(df: DataFrame) -> DataFrame:
     }).drop("_o")
 
 
-def nearest_by_grid(origins: DataFrame, origin_keys: Sequence[str], origin_point: str,
+def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_point: str,
                     targets: DataFrame, target_key: str, target_point: str,
                     target_cols: Sequence[str] = (), rank_scale: int | None = 1) -> DataFrame:
     """For every origin, the target with the least distance.
@@ -163,6 +163,20 @@ def distinct_points(located: DataFrame, point: str, key: str, cols: Sequence[str
             .select(point, *[F.col(f"_k.{c}").alias(c) for c in (key, *cols)]))
 
 
+def distance_to_anchors(df: DataFrame, point_col: str, anchors: Mapping[str, Column]) -> DataFrame:
+    """Add one whole-mile distance column per anchor (output name -> anchor
+    location column, usually a scalar subquery); null when a point is null."""
+    return df.withColumns({name: whole_miles(miles_between(F.col(point_col), loc))
+                           for name, loc in anchors.items()})
+
+
+def anchor_location(cities: DataFrame, city_name: str, state_abbr: str) -> Column:
+    """Scalar location of the gazetteer row named exactly ``city_name`` in
+    ``state_abbr`` (the lowest city id if repeated; null if absent)."""
+    rows = cities.where((F.col("city_name") == city_name) & (F.col("state_abbr") == state_abbr))
+    return rows.select(F.min_by("geo_location", "city_id")).scalar()
+
+
 def anchor_locations(cities: DataFrame, city_name: str, state_abbr: str) -> Column:
     """Scalar array of the locations of gazetteer rows named exactly
     ``city_name`` in ``state_abbr``, one element per matching row (null
@@ -179,9 +193,11 @@ __all__ = [
     "GRID_LEVELS",
     "normalized_gazetteer",
     "gazetteer",
-    "place",
+    "geocode",
     "has_coordinates",
-    "nearest_by_grid",
+    "nearest_neighbor",
     "distinct_points",
+    "anchor_location",
     "anchor_locations",
+    "distance_to_anchors",
 ]

@@ -59,3 +59,24 @@ def ranked_pivot(df: DataFrame, key: str, value: str, order_by: Sequence[Column]
 def ordered_key_list(key: str, sep: str = ", ") -> Column:
     """Aggregate joining integer keys as text in ascending numeric order."""
     return F.expr(f"listagg(cast({key} as string), '{sep}') within group (order by {key})")
+
+
+def last_activity(df: DataFrame, key: str, date_col: str, name: str = "last_date",
+                  count_name: str | None = None) -> DataFrame:
+    """Latest ``date_col`` per ``key`` over all its rows (and, with
+    ``count_name``, how many rows it has)."""
+    aggs = [F.max(date_col).alias(name)]
+    if count_name:
+        aggs.append(F.count(F.lit(1)).alias(count_name))
+    return df.groupBy(key).agg(*aggs)
+
+
+def top_n_summary(df: DataFrame, key: str, id_col: str, measure: Column, order_by: Sequence[Column],
+                  n: int, ids_name: str = "ids", total_name: str = "total", sep: str = ", ") -> DataFrame:
+    """Per ``key``: the ids of its top ``n`` rows (by ``order_by``) as one
+    string in ascending numeric id order, and ``measure`` summed over them.
+    The rank filter runs before the shuffle, so the collected list never holds
+    more than ``n`` ids."""
+    top = top_n_per_group(df, [key], order_by, n, "_rank")
+    ids = F.array_join(F.transform(F.array_sort(F.collect_list(id_col)), lambda k: k.cast("string")), sep)
+    return top.groupBy(key).agg(ids.alias(ids_name), measure.alias(total_name))

@@ -9,7 +9,7 @@ rather than gathered into one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +18,27 @@ from larder.functions.payload import strip_stars, with_payload_fields
 from larder.functions.timecols import seconds_crossed
 
 
+def extract_event_fields(df: DataFrame, json_col: str, fields: Mapping[str, str], ts_col: str,
+                         date_col: str = "event_date") -> DataFrame:
+    """Replace the JSON text column by one text column per key (``fields``
+    maps a JSON key to its output name), each stripped of leading and trailing
+    '*', and add the calendar date of ``ts_col``. The text is parsed once per
+    row; unreadable payloads give nulls."""
+    keys = list(fields)
+    tmp = [f"_f{i}" for i in range(len(keys))]
+    rest = [c for c in df.columns if c != json_col]
+    raw = with_payload_fields(df, json_col, keys, tmp)
+    return raw.select(*rest, F.to_date(ts_col).alias(date_col),
+                      *[strip_stars(F.col(t)).alias(fields[k]) for k, t in zip(keys, tmp)])
+
+
 def extract_events(activity: DataFrame) -> DataFrame:
-    """Events with ``event_date`` and the payload's ``event_type``,
-    ``page_type`` and ``recipe_id`` as text with '*' stripped from both ends.
-    The payload is parsed once per row; unreadable payloads give nulls."""
+    """Website events with ``event_date`` and the payload's ``event_type``,
+    ``page_type`` and ``recipe_id``."""
     base = activity.select("event_id", "session_id", "user_id", "event_timestamp", "event_details")
-    raw = with_payload_fields(base, names=("_event", "_page", "_recipe"))
-    return raw.select(
-        "event_id", "session_id", "user_id", "event_timestamp",
-        F.to_date("event_timestamp").alias("event_date"),
-        strip_stars(F.col("_event")).alias("event_type"),
-        strip_stars(F.col("_page")).alias("page_type"),
-        strip_stars(F.col("_recipe")).alias("recipe_id"),
-    )
+    return extract_event_fields(base, "event_details",
+                                {"event": "event_type", "page": "page_type", "recipe_id": "recipe_id"},
+                                "event_timestamp")
 
 
 def count_where(cond: Column) -> Column:
@@ -38,7 +46,7 @@ def count_where(cond: Column) -> Column:
     return F.count_if(cond)
 
 
-def session_rollup(events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def session_summary(events: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """Per session: first and last event time, start date, whole-second length
     and row count, plus any ``extra`` aggregates."""
     agg = events.groupBy("session_id").agg(
@@ -62,7 +70,7 @@ def search_view_counts() -> list[Column]:
     ]
 
 
-def rounded_ratio(num: Column, den: Column) -> Column:
+def event_ratio(num: Column, den: Column) -> Column:
     """num / den rounded half away from zero to a whole number; null when den
     is 0."""
     return F.round(F.try_divide(num.cast("double"), F.nullif(den, F.lit(0)).cast("double")), 0).cast("long")
@@ -79,3 +87,17 @@ def most_frequent_per_group(df: DataFrame, group: Sequence[str], item: str,
                     F.struct((-F.col(count_name)).alias("c"), F.col(item).alias("i")))
     return counted.groupBy(*group).agg(pick.alias("_top")).select(
         *group, F.col(f"_top.{item}").alias(item), F.col(f"_top.{count_name}").alias(count_name))
+
+
+def daily_session_rollup(sessions: DataFrame, top_items: DataFrame, how: str = "inner") -> DataFrame:
+    """Roll session metrics (``session_date``, ``session_length_sec``,
+    ``ratio``) up to their start date - sessions with an id, rounded mean
+    length, rounded mean ratio (nulls skipped) - and attach the date's top item
+    (``event_date``, ``item``)."""
+    daily = sessions.groupBy("session_date").agg(
+        F.count("session_id").alias("total_unique_sessions"),
+        F.round(F.avg("session_length_sec"), 0).cast("long").alias("avg_session_length_in_sec"),
+        F.round(F.avg("ratio"), 0).cast("long").alias("avg_searches_per_recipe_view"),
+    )
+    top = top_items.select(F.col("event_date").alias("session_date"), F.col("item").alias("most_viewed_recipe_id"))
+    return daily.join(top, "session_date", how)

@@ -21,15 +21,21 @@ def active_answers(survey: DataFrame) -> DataFrame:
     return survey.where(F.col("is_active"))
 
 
+def explode_tags(df: DataFrame, array_col: str, out_col: str = "tag") -> DataFrame:
+    """One row per element of ``array_col`` with the element cleaned (double
+    quotes removed, trimmed, lower-cased) in ``out_col``. Null or empty arrays
+    give no row; null elements give a null tag."""
+    rest = [c for c in df.columns if c != array_col]
+    return df.select(*rest, F.explode(array_col).alias("_raw")).select(
+        *rest, clean_recipe_tag(F.col("_raw")).alias(out_col))
+
+
 def recipe_tag_index(recipes: DataFrame) -> DataFrame:
-    """One row per element of each recipe's tag list, with the cleaned tag.
-    Null or empty lists give no row; null elements give a null tag."""
-    return recipes.select(
-        "recipe_id", "recipe_name", F.explode("tag_list").alias("_raw")
-    ).select("recipe_id", "recipe_name", clean_recipe_tag(F.col("_raw")).alias("recipe_tag"))
+    """One row per element of each recipe's tag list, with the cleaned tag."""
+    return explode_tags(recipes.select("recipe_id", "recipe_name", "tag_list"), "tag_list", "recipe_tag")
 
 
-def first_recipe_per_tag(index: DataFrame) -> DataFrame:
+def first_item_per_tag(index: DataFrame) -> DataFrame:
     """Per cleaned tag: the least non-null recipe name in code-point order and
     the number of distinct recipes carrying it."""
     return index.groupBy("recipe_tag").agg(

@@ -6,7 +6,7 @@ and state to the deduplicated gazetteer. The gazetteer is fixed in size (tens
 of thousands of rows), so Spark's size-checked broadcast keeps the growing side
 from shuffling. Nearest suppliers are computed once per gazetteer city, not per
 customer, and without forming all city-supplier pairs (see
-``larder.operators.geo.nearest_by_grid``).
+``larder.operators.geo.nearest_neighbor``).
 """
 
 from __future__ import annotations
@@ -14,17 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.geo import miles_between, rounded_miles, whole_miles
+from larder.functions.geo import rounded_miles
 from larder.functions.text import lower_key, norm_key
-from larder.operators.dedupe import one_row_per_key
+from larder.operators.dedupe import dedupe_by_key
+from larder.operators.cleaning import filter_by_region_rules, town_match
+from larder.operators.enrich import assign_by_place, attach_count
 from larder.operators.geo import (
+    anchor_location,
     anchor_locations,
+    distance_to_anchors,
     distinct_points,
     gazetteer,
     has_coordinates,
-    nearest_by_grid,
+    nearest_neighbor,
     normalized_gazetteer,
-    place,
+    geocode,
 )
 
 KEYS = ["city_name", "state_abbr"]
@@ -83,7 +87,7 @@ def customer_addresses(customers: DataFrame, addresses: DataFrame) -> DataFrame:
 
 def customer_locations(customers: DataFrame, addresses: DataFrame, cities: DataFrame) -> DataFrame:
     """Customer addresses placed through the gazetteer, with the location."""
-    located = place(customer_addresses(customers, addresses), "customer_city", "customer_state",
+    located = geocode(customer_addresses(customers, addresses), "customer_city", "customer_state",
                     gazetteer(cities))
     return located.select("address_id", "customer_id", "first_name", "last_name", "email",
                           *KEYS, "geo_location")
@@ -91,7 +95,7 @@ def customer_locations(customers: DataFrame, addresses: DataFrame, cities: DataF
 
 def eligible_customer_count(customers: DataFrame, addresses: DataFrame, cities: DataFrame) -> DataFrame:
     """How many (customer, address) pairs the reports can place."""
-    located = place(customer_addresses(customers, addresses).select("customer_id", "customer_city",
+    located = geocode(customer_addresses(customers, addresses).select("customer_id", "customer_city",
                                                                     "customer_state"),
                     "customer_city", "customer_state", gazetteer(cities))
     return located.agg(F.count(F.lit(1)).alias("eligible_customers"))
@@ -102,7 +106,7 @@ def unlocated_customers(customers: DataFrame, addresses: DataFrame, cities: Data
     ``no_address``, ``missing_value`` (every address lacks a city or state) or
     ``unknown_place``."""
     keys = gazetteer(cities).select(*KEYS, F.lit(True).alias("_known"))
-    flagged = place(addresses.select("customer_id", "customer_city", "customer_state"),
+    flagged = geocode(addresses.select("customer_id", "customer_city", "customer_state"),
                     "customer_city", "customer_state", keys.withColumnRenamed("_known", "geo_location"),
                     "left")
     per_customer = flagged.groupBy("customer_id").agg(
@@ -125,7 +129,7 @@ def unlocated_customers(customers: DataFrame, addresses: DataFrame, cities: Data
 def supplier_locations(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     """Every supplier with the normalised key and location of its city (null
     when it cannot be placed)."""
-    placed = place(suppliers, "supplier_city", "supplier_state", gazetteer(cities), "left")
+    placed = geocode(suppliers, "supplier_city", "supplier_state", gazetteer(cities), "left")
     return placed.select("supplier_id", "supplier_name", *KEYS, "geo_location")
 
 
@@ -147,11 +151,11 @@ def nearest_supplier_per_city(cities: DataFrame, suppliers: DataFrame,
     there are no suppliers.
     """
     places = gazetteer(cities)
-    placed = place(suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state"),
+    placed = geocode(suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state"),
                    "supplier_city", "supplier_state", places)
     points = distinct_points(placed, "geo_location", "supplier_id", ["supplier_name"])
     origins = places.where(has_coordinates(F.col("geo_location"))).select(*KEYS, "geo_location")
-    best = nearest_by_grid(origins, KEYS, "geo_location", points, "supplier_id", "geo_location",
+    best = nearest_neighbor(origins, KEYS, "geo_location", points, "supplier_id", "geo_location",
                            ["supplier_name"], rank_scale)
     fallback = _lowest_supplier(suppliers)
     joined = places.select(*KEYS).join(best, KEYS, "left")
@@ -171,11 +175,11 @@ def nearest_supplier_per_city_approx(cities: DataFrame, suppliers: DataFrame) ->
     search makes the exact answer as cheap as an approximate one. No rows when
     no supplier can be placed."""
     places = gazetteer(cities)
-    placed = place(suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state"),
+    placed = geocode(suppliers.select("supplier_id", "supplier_name", "supplier_city", "supplier_state"),
                    "supplier_city", "supplier_state", places)
     points = distinct_points(placed, "geo_location", "supplier_id")
     origins = places.where(has_coordinates(F.col("geo_location"))).select(*KEYS, "geo_location")
-    best = nearest_by_grid(origins, KEYS, "geo_location", points, "supplier_id", "geo_location",
+    best = nearest_neighbor(origins, KEYS, "geo_location", points, "supplier_id", "geo_location",
                            rank_scale=None)
     return best.select(*KEYS, "supplier_id", rounded_miles(F.col("miles")).alias("distance_miles"))
 
@@ -186,7 +190,7 @@ def nearest_supplier_report(customers: DataFrame, addresses: DataFrame, cities:
     the rounded miles, sorted by last name, then first name."""
     located = customer_locations(customers, addresses, cities)
     per_city = nearest_supplier_per_city(cities, suppliers, rank_scale)
-    report = located.join(per_city, KEYS, "left").select(
+    report = assign_by_place(located, per_city, KEYS).select(
         "customer_id",
         F.col("first_name").alias("customer_first_name"),
         F.col("last_name").alias("customer_last_name"),
@@ -220,50 +224,21 @@ def supplier_customer_load(customers: DataFrame, addresses: DataFrame, cities: D
 # ---------------------------------------------------------------- anchors and rules
 
 
-def _anchor(cities: DataFrame, name: str, state: str) -> Column:
-    """Location of the gazetteer row named exactly ``name``/``state`` (the
-    lowest city id if repeated), as a scalar."""
-    rows = cities.where((F.col("city_name") == name) & (F.col("state_abbr") == state))
-    return rows.select(F.min_by("geo_location", "city_id")).scalar()
-
-
 def customer_anchor_distances(addresses: DataFrame, cities: DataFrame) -> DataFrame:
     """Whole miles from every placed address to Chicago, IL and Gary, IN."""
-    located = place(addresses.select("address_id", "customer_id", "customer_city", "customer_state"),
+    located = geocode(addresses.select("address_id", "customer_id", "customer_city", "customer_state"),
                     "customer_city", "customer_state", gazetteer(cities))
-    chicago, gary = _anchor(cities, *CHICAGO), _anchor(cities, *GARY)
-    return located.select(
-        "address_id", "customer_id",
-        whole_miles(miles_between(F.col("geo_location"), chicago)).alias("chicago_distance_miles"),
-        whole_miles(miles_between(F.col("geo_location"), gary)).alias("gary_distance_miles"),
-    )
-
-
-def _town_match(city: Column, state: Column, rules=TOWN_RULES) -> Column:
-    """First rule town contained (ignoring case) in ``city`` for the rule of
-    ``state`` (exact); null when none."""
-    low = F.lower(city)
-    out = None
-    for st, towns in rules.items():
-        for town in towns:
-            cond = (state == st) & low.contains(town)
-            out = F.when(cond, F.lit(town)) if out is None else out.when(cond, F.lit(town))
-    return out
+    anchors = {"chicago_distance_miles": anchor_location(cities, *CHICAGO),
+               "gary_distance_miles": anchor_location(cities, *GARY)}
+    return distance_to_anchors(located, "geo_location", anchors).select(
+        "address_id", "customer_id", *anchors)
 
 
 def region_rule_addresses(addresses: DataFrame, rules=TOWN_RULES) -> DataFrame:
     """Addresses whose raw state is a rule's state and whose trimmed city
     contains one of its towns, with the first matching town."""
-    matched = addresses.where(F.col("customer_state").isin(list(rules))).withColumn(
-        "matched_town", _town_match(F.trim("customer_city"), F.col("customer_state"), rules))
-    return matched.where(F.col("matched_town").isNotNull()).select(
-        "address_id", "customer_id", "customer_city", "customer_state", "matched_town")
-
-
-def active_answer_counts(survey: DataFrame) -> DataFrame:
-    """Active survey rows per customer, repeats counted."""
-    return survey.where(F.col("is_active")).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("food_pref_count"))
+    matched = filter_by_region_rules(addresses, "customer_state", "customer_city", rules, "matched_town")
+    return matched.select("address_id", "customer_id", "customer_city", "customer_state", "matched_town")
 
 
 def affected_customers_report(addresses: DataFrame, customers: DataFrame, cities: DataFrame,
@@ -281,7 +256,7 @@ def affected_customers_report(addresses: DataFrame, customers: DataFrame, cities
     all_towns = [t for towns in rules.values() for t in towns]
     gaz = cities.withColumns({"_city": lower_key("city_name"), "_state": lower_key("state_abbr")})
     if dedupe_places:
-        gaz = one_row_per_key(gaz.select("_city", "_state", "city_id", "city_name", "geo_location"),
+        gaz = dedupe_by_key(gaz.select("_city", "_state", "city_id", "city_name", "geo_location"),
                               ["_city", "_state"], "city_id")
     low_name = F.lower(F.trim("city_name"))
     name_has_town = None
@@ -293,17 +268,14 @@ def affected_customers_report(addresses: DataFrame, customers: DataFrame, cities
     addr = (addresses.where(F.col("customer_state").isin(list(rules)))
             .withColumns({"_city": lower_key("customer_city"), "_state": lower_key("customer_state")}))
     rows = (addr.join(customers, "customer_id").join(gaz, ["_city", "_state"])
-            .where(_town_match(F.trim("city_name"), F.col("customer_state"), rules).isNotNull()))
-    rows = rows.join(active_answer_counts(survey), "customer_id", "left")
-    rows = rows.withColumns({
-        "_chicago": F.explode(anchor_locations(cities, *CHICAGO)),
-    }).withColumn("_gary", F.explode(anchor_locations(cities, *GARY)))
-    return rows.select(
+            .where(town_match(F.trim("city_name"), F.col("customer_state"), rules).isNotNull()))
+    rows = attach_count(rows, survey, "customer_id", F.col("is_active"), "food_pref_count")
+    rows = (rows.withColumn("_chicago", F.explode(anchor_locations(cities, *CHICAGO)))
+            .withColumn("_gary", F.explode(anchor_locations(cities, *GARY))))
+    anchors = {"chicago_distance_miles": F.col("_chicago.loc"), "gary_distance_miles": F.col("_gary.loc")}
+    return distance_to_anchors(rows, "geo_location", anchors).select(
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
-        "customer_city", "customer_state", "food_pref_count",
-        whole_miles(miles_between(F.col("geo_location"), F.col("_chicago.loc"))).alias("chicago_distance_miles"),
-        whole_miles(miles_between(F.col("geo_location"), F.col("_gary.loc"))).alias("gary_distance_miles"),
-    )
+        "customer_city", "customer_state", "food_pref_count", *anchors)
 
 
 def duplicate_customer_emails(customers: DataFrame) -> DataFrame:

@@ -15,7 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ranking import ordered_key_list, rank_to_columns, rank_within, top_n_per_group
+from larder.operators.ranking import (
+    last_activity,
+    ordered_key_list,
+    rank_to_columns,
+    rank_within,
+    top_n_per_group,
+    top_n_summary,
+)
 
 SEGMENT = "AUTOMOBILE"
 PRIORITY = "1-URGENT"
@@ -57,18 +64,14 @@ def ranked_orders(matching: DataFrame) -> DataFrame:
 
 def last_order_dates(matching: DataFrame) -> DataFrame:
     """Latest order date and number of matching orders per customer."""
-    return matching.groupBy("c_custkey").agg(
-        F.max("o_orderdate").alias("last_order_date"), F.count(F.lit(1)).alias("orders"))
+    return last_activity(matching, "c_custkey", "o_orderdate", "last_order_date", "orders")
 
 
 def top_order_summary(matching: DataFrame, n: int = TOP_N) -> DataFrame:
     """Per customer: keys of the ``n`` dearest orders, ascending numerically and
     joined by ', ', and their summed price."""
-    top = top_n_per_group(matching, ["c_custkey"], _price_order(), n, "_rank")
-    keys = F.array_join(F.transform(F.array_sort(F.collect_list("o_orderkey")),
-                                    lambda k: k.cast("string")), ", ")
-    return top.groupBy("c_custkey").agg(keys.alias("order_numbers"),
-                                        money_sum("o_totalprice").alias("total_spent"))
+    return top_n_summary(matching, "c_custkey", "o_orderkey", money_sum("o_totalprice"), _price_order(), n,
+                         "order_numbers", "total_spent")
 
 
 def matching_lines(matching: DataFrame, lineitem: DataFrame) -> DataFrame:

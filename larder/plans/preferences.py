@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.text import lower_key
 from larder.operators.dedupe import count_copies
+from larder.operators.enrich import suggest_by_tag
 from larder.operators.ranking import ranked_pivot, top_n_per_group
 from larder.operators.tags import (
     active_answers,
-    first_recipe_per_tag,
+    first_item_per_tag,
     recipe_tag_index,
     survey_with_tags,
 )
@@ -69,7 +70,7 @@ def recipe_tags_exploded(recipes: DataFrame) -> DataFrame:
 def recipe_for_tag(recipes: DataFrame) -> DataFrame:
     """Per cleaned tag: the first recipe name in code-point order and the number
     of recipes carrying it."""
-    return first_recipe_per_tag(recipe_tag_index(recipes))
+    return first_item_per_tag(recipe_tag_index(recipes))
 
 
 def unknown_survey_tags(survey: DataFrame, tags: DataFrame) -> DataFrame:
@@ -112,10 +113,8 @@ def customer_recipe_suggestions(survey: DataFrame, tags: DataFrame, recipes: Dat
     ranked = top_n_per_group(active_tags(survey, tags), ["customer_id"], _preference_order(), n, "slot")
     filled = ranked.where(F.col("tag").isNotNull()).select(
         "customer_id", F.col("slot").cast("int").alias("slot"), F.col("tag").alias("preference"))
-    suggestions = recipe_for_tag(recipes).where(F.col("recipe_tag").isNotNull()).select(
-        F.col("recipe_tag").alias("preference"), "suggested_recipe")
-    return filled.join(suggestions, "preference", "left").select(
-        "customer_id", "slot", "preference", "suggested_recipe")
+    return suggest_by_tag(filled, "preference", recipe_tag_index(recipes), "recipe_tag", "recipe_name",
+                          "suggested_recipe").select("customer_id", "slot", "preference", "suggested_recipe")
 
 
 def preference_recipe_report(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
@@ -124,9 +123,8 @@ def preference_recipe_report(customers: DataFrame, addresses: DataFrame, cities:
     three preferences and a recipe for the first, sorted by email."""
     located = customer_locations(customers, addresses, cities).select("customer_id", "email", "first_name")
     prefs = customer_top_preferences(survey, tags)
-    suggestions = recipe_for_tag(recipes).where(F.col("recipe_tag").isNotNull()).select(
-        F.col("recipe_tag").alias("preference_1"), "suggested_recipe")
-    report = located.join(prefs, "customer_id").join(suggestions, "preference_1", "left")
+    report = suggest_by_tag(located.join(prefs, "customer_id"), "preference_1", recipe_tag_index(recipes),
+                            "recipe_tag", "recipe_name", "suggested_recipe")
     return report.select(
         "customer_id",
         F.col("email").alias("customer_email"),

@@ -18,10 +18,12 @@ from larder.functions.payload import payload_map, payload_status
 from larder.operators.dedupe import drop_repeated_events
 from larder.functions.timecols import seconds_crossed
 from larder.operators.sessions import (
+    daily_session_rollup,
     extract_events,
-    rounded_ratio,
+    most_frequent_per_group,
+    event_ratio,
     search_view_counts,
-    session_rollup,
+    session_summary as summarize_sessions,
 )
 from larder.operators.tags import recipe_tag_index
 
@@ -95,7 +97,7 @@ def payload_key_counts(activity: DataFrame) -> DataFrame:
 def session_summary(activity: DataFrame) -> DataFrame:
     """Per session id (null ids as one row): first and last time, start date,
     whole-second length and row count."""
-    s = session_rollup(activity.select("session_id", "event_timestamp"))
+    s = summarize_sessions(activity.select("session_id", "event_timestamp"))
     return s.select("session_id", "first_event_at", "last_event_at", "session_date",
                     "session_length_sec", "event_count")
 
@@ -104,7 +106,7 @@ def session_search_view_ratio(activity: DataFrame) -> DataFrame:
     """Per session: searches, recipe views and their rounded ratio."""
     ev = extract_events(activity)
     s = ev.groupBy("session_id").agg(*search_view_counts())
-    return s.withColumn("searches_per_recipe_view", rounded_ratio(F.col("searches"), F.col("recipe_views")))
+    return s.withColumn("searches_per_recipe_view", event_ratio(F.col("searches"), F.col("recipe_views")))
 
 
 def searches_before_first_view(activity: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def searches_before_first_view(activity: DataFrame) -> DataFrame:
 
 def midnight_crossing_sessions(activity: DataFrame) -> DataFrame:
     """Sessions whose first and last events fall on different dates."""
-    s = session_rollup(activity.where(F.col("session_id").isNotNull()).select("session_id", "event_timestamp"))
+    s = summarize_sessions(activity.where(F.col("session_id").isNotNull()).select("session_id", "event_timestamp"))
     s = s.withColumns({"first_date": F.to_date("first_event_at"), "last_date": F.to_date("last_event_at")})
     return s.where(F.col("first_date") != F.col("last_date")).select(
         "session_id", "first_date", "last_date",
@@ -177,17 +179,7 @@ def session_metrics(aggregates: DataFrame) -> DataFrame:
         "session_id",
         F.to_date("first_event_at").alias("session_date"),
         seconds_crossed(F.col("first_event_at"), F.col("last_event_at")).alias("session_length_sec"),
-        rounded_ratio(F.col("searches"), F.col("recipe_views")).alias("ratio"),
-    )
-
-
-def daily_session_metrics(sessions: DataFrame) -> DataFrame:
-    """Per session start date: sessions with an id, and the rounded means of
-    length and ratio over all its sessions (null ratios skipped)."""
-    return sessions.groupBy("session_date").agg(
-        F.count("session_id").alias("total_unique_sessions"),
-        F.round(F.avg("session_length_sec"), 0).cast("long").alias("avg_session_length_in_sec"),
-        F.round(F.avg("ratio"), 0).cast("long").alias("avg_searches_per_recipe_view"),
+        event_ratio(F.col("searches"), F.col("recipe_views")).alias("ratio"),
     )
 
 
@@ -202,7 +194,8 @@ def top_recipe_per_day(counts: DataFrame) -> DataFrame:
 def most_viewed_recipe_per_day(events: DataFrame) -> DataFrame:
     """Per event date: the recipe id named by the most events and that count
     (ties to the least id text)."""
-    return top_recipe_per_day(recipe_day_counts(events.select("event_date", "recipe_id")))
+    return most_frequent_per_group(events.select("event_date", "recipe_id"), ["event_date"], "recipe_id",
+                                   "total_views")
 
 
 REPORT_COLUMNS = ["session_date", "total_unique_sessions", "avg_session_length_in_sec",
@@ -212,10 +205,9 @@ REPORT_COLUMNS = ["session_date", "total_unique_sessions", "avg_session_length_i
 def report_from_aggregates(sessions: DataFrame, counts: DataFrame, keep_all_days: bool = False) -> DataFrame:
     """The daily session report from per-session aggregates and per-day recipe
     counts, unsorted."""
-    daily = daily_session_metrics(session_metrics(sessions))
-    top = top_recipe_per_day(counts).select(F.col("event_date").alias("session_date"),
-                                            F.col("recipe_id").alias("most_viewed_recipe_id"))
-    return daily.join(top, "session_date", "left" if keep_all_days else "inner").select(*REPORT_COLUMNS)
+    top = top_recipe_per_day(counts).select("event_date", F.col("recipe_id").alias("item"))
+    return daily_session_rollup(session_metrics(sessions), top,
+                                "left" if keep_all_days else "inner").select(*REPORT_COLUMNS)
 
 
 def invalid_payload_count() -> Column:
@@ -335,24 +327,27 @@ def recipe_view_totals(activity: DataFrame, recipes: DataFrame) -> DataFrame:
 
 def recipe_engagement_funnel(activity: DataFrame) -> DataFrame:
     """Per recipe id: views, saves, box additions, and sessions that viewed it
-    strictly before adding it to the box."""
+    strictly before adding it to the box.
+
+    One aggregation per (recipe, session) - the null session included, so its
+    events still count - feeds one per recipe; no join is needed.
+    """
     ev = drop_repeated_events(extract_events(activity).where(F.col("recipe_id").isNotNull())
                               .select("event_id", "recipe_id", "session_id", "event_timestamp", "event_type"))
-    counts = ev.groupBy("recipe_id").agg(
-        F.count_if(_is(VIEW)).alias("views"),
-        F.count_if(_is(SAVE)).alias("saves"),
-        F.count_if(_is(ADD)).alias("box_adds"),
-    )
-    per_session = ev.where(F.col("session_id").isNotNull() & (_is(VIEW) | _is(ADD))).groupBy(
-        "recipe_id", "session_id").agg(
+    per_session = ev.groupBy("recipe_id", "session_id").agg(
+        F.count_if(_is(VIEW)).alias("_views"),
+        F.count_if(_is(SAVE)).alias("_saves"),
+        F.count_if(_is(ADD)).alias("_adds"),
         F.min(F.when(_is(VIEW), F.col("event_timestamp"))).alias("_first_view"),
         F.max(F.when(_is(ADD), F.col("event_timestamp"))).alias("_last_add"),
     )
-    converted = per_session.where(F.col("_first_view") < F.col("_last_add")).groupBy("recipe_id").agg(
-        F.count(F.lit(1)).alias("view_then_add_sessions"))
-    out = counts.join(converted, "recipe_id", "left")
-    return out.select("recipe_id", "views", "saves", "box_adds",
-                      F.coalesce("view_then_add_sessions", F.lit(0).cast("long")).alias("view_then_add_sessions"))
+    converted = F.col("session_id").isNotNull() & (F.col("_first_view") < F.col("_last_add"))
+    return per_session.groupBy("recipe_id").agg(
+        F.sum("_views").cast("long").alias("views"),
+        F.sum("_saves").cast("long").alias("saves"),
+        F.sum("_adds").cast("long").alias("box_adds"),
+        F.count_if(converted).alias("view_then_add_sessions"),
+    )
 
 
 def tag_view_counts(activity: DataFrame, recipes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.geo import miles_between
-from larder.operators.geo import nearest_by_grid
+from larder.operators.geo import nearest_neighbor
 
 
 def _points(rng, n, clusters):
@@ -40,7 +40,7 @@ def test_grid_equals_brute_force(spark, seed, scale, clusters):
     origins = spark.createDataFrame(_points(rng, 300, clusters), "oid long, o struct<lat: double, lon: double>")
     targets = spark.createDataFrame(_points(rng, 60, clusters), "tid long, t struct<lat: double, lon: double>")
     got = {r["oid"]: (r["tid"], r["miles"]) for r in
-           nearest_by_grid(origins, ["oid"], "o", targets, "tid", "t", rank_scale=scale).collect()}
+           nearest_neighbor(origins, ["oid"], "o", targets, "tid", "t", rank_scale=scale).collect()}
     want = _brute_force(origins, targets, scale)
     assert got.keys() == want.keys()
     for k, (tid, miles) in want.items():
@@ -51,5 +51,5 @@ def test_grid_equals_brute_force(spark, seed, scale, clusters):
 def test_single_far_target_is_found(spark):
     origins = spark.createDataFrame([(1, (89.0, 0.0)), (2, (-60.0, 170.0))], "oid long, o struct<lat: double, lon: double>")
     targets = spark.createDataFrame([(9, (-89.5, -179.0))], "tid long, t struct<lat: double, lon: double>")
-    got = {r["oid"]: r["tid"] for r in nearest_by_grid(origins, ["oid"], "o", targets, "tid", "t").collect()}
+    got = {r["oid"]: r["tid"] for r in nearest_neighbor(origins, ["oid"], "o", targets, "tid", "t").collect()}
     assert got == {1: 9, 2: 9}
