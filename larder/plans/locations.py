@@ -284,3 +284,26 @@ def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
     g = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("customers"),
                                        F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
     return g.where(F.col("customers") >= 2)
+
+
+# Distance, in rounded miles, beyond which a placed address counts as poorly
+# served by its nearest supplier.
+COVERAGE_MILES = 100.0
+
+
+def supplier_coverage_gaps(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
+                           suppliers: DataFrame, max_miles: float = COVERAGE_MILES) -> DataFrame:
+    """Per state of the placed addresses: how many there are, how many lie
+    farther than ``max_miles`` from their nearest supplier (or at no known
+    distance), their distinct customers, and the farthest known distance.
+    Shows where supplier recruitment would shorten deliveries."""
+    located = customer_locations(customers, addresses, cities).select("customer_id", *KEYS)
+    per_city = nearest_supplier_per_city(cities, suppliers).select(*KEYS, "distance_miles")
+    served = assign_by_place(located, per_city, KEYS)
+    far = F.col("distance_miles").isNull() | (F.col("distance_miles") > max_miles)
+    return served.groupBy("state_abbr").agg(
+        F.count(F.lit(1)).alias("addresses"),
+        F.count_if(far).alias("far_addresses"),
+        F.count_distinct(F.when(far, F.col("customer_id"))).alias("far_customers"),
+        F.max("distance_miles").alias("max_distance_miles"),
+    )

@@ -132,3 +132,15 @@ def preference_recipe_report(customers: DataFrame, addresses: DataFrame, cities:
         *[F.col(f"preference_{i}").alias(f"customer_food_preference_{i}") for i in range(1, TOP_N + 1)],
         "suggested_recipe",
     ).orderBy(F.col("customer_email").asc_nulls_last())
+
+
+def preference_recipe_gaps(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
+                           survey: DataFrame, tags: DataFrame, recipes: DataFrame) -> DataFrame:
+    """Active preferences of placed customers for tags that no recipe carries,
+    per state: distinct customers and answers (a customer counts once per
+    state). Shows where the menu misses what customers ask for."""
+    carried = recipe_tag_index(recipes).where(F.col("recipe_tag").isNotNull()).select(
+        F.col("recipe_tag").alias("tag")).distinct()
+    demand = preference_by_state(customers, addresses, cities, survey, tags)
+    return demand.where(F.col("tag").isNotNull()).join(carried, "tag", "left_anti").select(
+        "state_abbr", "tag", "customers", "answers")

@@ -332,3 +332,14 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return _c360.customer_360(t.customer_data, t.customer_address, t.us_cities, t.supplier_info,
                               t.customer_survey, t.recipe_tags, t.recipe, t.website_activity)
+
+
+def supplier_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.supplier_coverage_gaps(t.customer_data, t.customer_address, t.us_cities, t.supplier_info)
+
+
+def preference_recipe_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _pref.preference_recipe_gaps(t.customer_data, t.customer_address, t.us_cities,
+                                        t.customer_survey, t.recipe_tags, t.recipe)
