@@ -190,7 +190,8 @@ def nearest_supplier_report(customers: DataFrame, addresses: DataFrame, cities:
     the rounded miles, sorted by last name, then first name."""
     located = customer_locations(customers, addresses, cities)
     per_city = nearest_supplier_per_city(cities, suppliers, rank_scale)
-    report = assign_by_place(located, per_city, KEYS).select(
+    # One answer per gazetteer key, so the gazetteer's row count bounds them.
+    report = assign_by_place(located, per_city, KEYS, max_answers=cities.count()).select(
         "customer_id",
         F.col("first_name").alias("customer_first_name"),
         F.col("last_name").alias("customer_last_name"),
@@ -208,7 +209,8 @@ def supplier_customer_load(customers: DataFrame, addresses: DataFrame, cities: D
     supplier, their distinct customers and the farthest rounded distance."""
     located = customer_locations(customers, addresses, cities).select("customer_id", *KEYS)
     per_city = nearest_supplier_per_city(cities, suppliers)
-    served = located.join(per_city.select(*KEYS, "supplier_id", "distance_miles"), KEYS)
+    served = assign_by_place(located, per_city.select(*KEYS, "supplier_id", "distance_miles"), KEYS,
+                             max_answers=cities.count()).where(F.col("supplier_id").isNotNull())
     load = served.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("addresses"),
         F.count_distinct("customer_id").alias("customers"),
@@ -299,7 +301,7 @@ def supplier_coverage_gaps(customers: DataFrame, addresses: DataFrame, cities: D
     Shows where supplier recruitment would shorten deliveries."""
     located = customer_locations(customers, addresses, cities).select("customer_id", *KEYS)
     per_city = nearest_supplier_per_city(cities, suppliers).select(*KEYS, "distance_miles")
-    served = assign_by_place(located, per_city, KEYS)
+    served = assign_by_place(located, per_city, KEYS, max_answers=cities.count())
     far = F.col("distance_miles").isNull() | (F.col("distance_miles") > max_miles)
     return served.groupBy("state_abbr").agg(
         F.count(F.lit(1)).alias("addresses"),
