@@ -80,3 +80,28 @@ def top_n_summary(df: DataFrame, key: str, id_col: str, measure: Column, order_b
     top = top_n_per_group(df, [key], order_by, n, "_rank")
     ids = F.array_join(F.transform(F.array_sort(F.collect_list(id_col)), lambda k: k.cast("string")), sep)
     return top.groupBy(key).agg(ids.alias(ids_name), measure.alias(total_name))
+
+
+def rank_within_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
+                      rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+    """``rank_within`` for groups too large for one task.
+
+    The rows are range-partitioned on (keys, order) and checkpointed, so a
+    group holding a large share of the table spans many partitions in order,
+    and the partition of each row is fixed. Each (partition, key) piece is
+    numbered locally, and each piece's numbers are offset by the row counts of
+    the earlier pieces of the same key. No task ever holds more than one
+    partition's rows. ``order_by`` must be a total order (end it with a unique
+    column) for the numbering to be deterministic.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    ranged = df.repartitionByRange(n, *[F.col(k).asc() for k in keys], *order_by).checkpoint()
+    pieces = ranged.withColumn("_piece", F.spark_partition_id())
+    local = rank_within(pieces, ["_piece", *keys], order_by, "_local")
+    counts = pieces.groupBy("_piece", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    out = local.join(offsets, ["_piece", *keys])
+    return out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_piece", "_local", "_offset")

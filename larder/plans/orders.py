@@ -19,7 +19,7 @@ from larder.operators.ranking import (
     last_activity,
     ordered_key_list,
     rank_to_columns,
-    rank_within,
+    rank_within_split,
     top_n_per_group,
     top_n_summary,
 )
@@ -58,8 +58,10 @@ def _line_order() -> list[F.Column]:
 
 def ranked_orders(matching: DataFrame) -> DataFrame:
     """Every matching order numbered 1, 2, 3, ... by price within its customer
-    (ties to the lower order key)."""
-    return rank_within(matching, ["c_custkey"], _price_order(), "total_order_price_rank")
+    (ties to the lower order key). Numbering every order, not just the top
+    few, needs the whole group in order; the split ranking keeps a customer
+    holding a large share of the orders from landing in one task."""
+    return rank_within_split(matching, ["c_custkey"], _price_order(), "total_order_price_rank")
 
 
 def last_order_dates(matching: DataFrame) -> DataFrame:

@@ -119,3 +119,15 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", base)
+
+
+def test_split_ranking_equals_window_ranking_with_a_hot_key(spark):
+    from larder.operators.ranking import rank_within, rank_within_split
+    # Made-up rows: key 1 holds most of them, with repeated values.
+    rows = [(1, i, float(i % 17)) for i in range(3000)] + [(k, 10000 + k, 1.0) for k in range(2, 60)] + \
+        [(k, 20000 + k, None) for k in range(2, 30)]
+    df = spark.createDataFrame(rows, "k long, id long, v double")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    want = sorted(tuple(r) for r in rank_within(df, ["k"], order, "r").collect())
+    got = sorted(tuple(r) for r in rank_within_split(df, ["k"], order, "r", partitions=7).collect())
+    assert got == want
