@@ -210,6 +210,54 @@ def report_from_aggregates(sessions: DataFrame, counts: DataFrame, keep_all_days
                                 "left" if keep_all_days else "inner").select(*REPORT_COLUMNS)
 
 
+def session_and_recipe_sets(events: DataFrame) -> DataFrame:
+    """Per-session aggregates and per-(date, recipe) counts in one
+    grouping-sets aggregation over one pass of the log. ``_set`` tells the
+    rows apart: grouping_id sets a bit for every column left out, the first
+    column highest, so (session_id) rows have 0b011 and (event_date,
+    recipe_id) rows 0b100."""
+    ev = events.select("session_id", "event_timestamp", "event_type", "event_date", "recipe_id")
+    return ev.groupingSets([["session_id"], ["event_date", "recipe_id"]],
+                           "session_id", "event_date", "recipe_id").agg(
+        F.grouping_id().alias("_set"),
+        F.min("event_timestamp").alias("first_event_at"),
+        F.max("event_timestamp").alias("last_event_at"),
+        *search_view_counts(),
+        F.count("recipe_id").alias("events"),
+    )
+
+
+SESSION_SET, RECIPE_SET = 3, 4
+
+
+def report_from_sets(both: DataFrame, keep_all_days: bool = False) -> DataFrame:
+    """The daily session report from ``session_and_recipe_sets`` in a single
+    further aggregation by date: session rows are dated by their first event,
+    recipe rows by their own date; no join."""
+    is_s = F.col("_set") == SESSION_SET
+    is_r = (F.col("_set") == RECIPE_SET) & F.col("recipe_id").isNotNull()
+    dated = both.where(is_s | is_r).select(
+        F.when(is_s, F.to_date("first_event_at")).otherwise(F.col("event_date")).alias("session_date"),
+        is_s.alias("_is_s"), "session_id", "recipe_id", "events",
+        seconds_crossed(F.col("first_event_at"), F.col("last_event_at")).alias("_len"),
+        event_ratio(F.col("searches"), F.col("recipe_views")).alias("_ratio"),
+    )
+    s = F.col("_is_s")
+    top = F.min_by(F.col("recipe_id"), F.when(~s, F.struct((-F.col("events")).alias("c"),
+                                                           F.col("recipe_id").alias("i"))))
+    daily = dated.groupBy("session_date").agg(
+        F.count(F.when(s, F.col("session_id"))).alias("total_unique_sessions"),
+        F.round(F.avg(F.when(s, F.col("_len"))), 0).cast("long").alias("avg_session_length_in_sec"),
+        F.round(F.avg(F.when(s, F.col("_ratio"))), 0).cast("long").alias("avg_searches_per_recipe_view"),
+        top.alias("most_viewed_recipe_id"),
+        F.count_if(s).alias("_starts"),
+    )
+    keep = F.col("_starts") > 0
+    if not keep_all_days:
+        keep = keep & F.col("most_viewed_recipe_id").isNotNull()
+    return daily.where(keep).select(*REPORT_COLUMNS)
+
+
 def invalid_payload_count() -> Column:
     """Aggregate counting rows whose payload is text but not valid JSON."""
     return F.count_if(payload_status(F.col("event_details")) == "invalid_json").alias("invalid_payloads")
@@ -226,9 +274,8 @@ def daily_session_report(activity: DataFrame, keep_all_days: bool = False,
     second pass over the log.
     """
     source = activity if observation is None else activity.observe(observation, invalid_payload_count())
-    sessions = session_aggregates(extract_events(source))
-    counts = recipe_day_counts(extract_events(activity))
-    return report_from_aggregates(sessions, counts, keep_all_days).orderBy("session_date")
+    both = session_and_recipe_sets(extract_events(source))
+    return report_from_sets(both, keep_all_days).orderBy("session_date")
 
 
 # ---------------------------------------------------------------- daily and hourly traffic
