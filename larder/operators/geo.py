@@ -10,6 +10,7 @@ a level coarse enough to be provably complete.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+import math
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -150,6 +151,36 @@ def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_poin
             .select(*origin_keys, *[F.col(f"_best.{c}").alias(c) for c in (target_key, *target_cols, "miles")]))
 
 
+def distance_matrix(origins: DataFrame, origin_keys: Sequence[str], origin_point: str,
+                    targets: DataFrame, target_keys: Sequence[str], target_point: str,
+                    max_miles: float, scale: int = 1) -> DataFrame:
+    """Every (origin, target) pair no more than ``max_miles`` apart, with the
+    distance rounded to ``scale`` decimals (``distance_miles``).
+
+    Both sides must carry non-null coordinates. The grid level is the finest
+    whose cell edge exceeds the chord of ``max_miles``, so the 3x3x3 block
+    around an origin holds every target within the radius; pairs outside it
+    are never formed. Nothing is capped: every target inside the radius is
+    reported.
+    """
+    if max_miles <= 0:
+        raise ValueError("max_miles must be positive")
+    chord = 2.0 * math.sin(min(max_miles * METERS_PER_MILE / EARTH_RADIUS_M, math.pi) / 2.0)
+    level = 0
+    while level < GRID_LEVELS - 1 and GRID_BASE * 2 ** level <= chord:
+        level += 1
+    lv = F.lit(level)
+    o = _with_unit_vector(origins.select(*origin_keys, F.col(origin_point).alias("_op")), "_op", "_o")
+    o = o.withColumns({"cx": _cell(F.col("_ox"), lv), "cy": _cell(F.col("_oy"), lv), "cz": _cell(F.col("_oz"), lv)})
+    t = _with_unit_vector(targets.select(*target_keys, F.col(target_point).alias("_tp")), "_tp", "_t")
+    t = t.withColumns({"cx": _cell(F.col("_tx"), lv), "cy": _cell(F.col("_ty"), lv), "cz": _cell(F.col("_tz"), lv)})
+    pairs = _neighbours(o.select(*origin_keys, "_op", "cx", "cy", "cz")).join(
+        t.select(*target_keys, "_tp", "cx", "cy", "cz"), ["cx", "cy", "cz"])
+    pairs = pairs.withColumn("_miles", miles_between(F.col("_op"), F.col("_tp")))
+    return pairs.where(F.col("_miles") <= max_miles).select(
+        *origin_keys, *target_keys, F.round("_miles", scale).alias("distance_miles"))
+
+
 def distinct_points(located: DataFrame, point: str, key: str, cols: Sequence[str] = ()) -> DataFrame:
     """Collapse rows sharing a location to the one with the least ``key``.
 
@@ -200,4 +231,5 @@ __all__ = [
     "anchor_location",
     "anchor_locations",
     "distance_to_anchors",
+    "distance_matrix",
 ]

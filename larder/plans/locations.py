@@ -20,6 +20,7 @@ from larder.operators.dedupe import dedupe_by_key
 from larder.operators.cleaning import filter_by_region_rules, town_match
 from larder.operators.enrich import assign_by_place, attach_count
 from larder.operators.geo import (
+    distance_matrix,
     anchor_location,
     anchor_locations,
     distance_to_anchors,
@@ -309,3 +310,21 @@ def supplier_coverage_gaps(customers: DataFrame, addresses: DataFrame, cities: D
         F.count_distinct(F.when(far, F.col("customer_id"))).alias("far_customers"),
         F.max("distance_miles").alias("max_distance_miles"),
     )
+
+
+# Radius, in miles, of the city-supplier distance listing.
+NEARBY_MILES = 100.0
+
+
+def city_supplier_distances_within(cities: DataFrame, suppliers: DataFrame,
+                                   max_miles: float = NEARBY_MILES) -> DataFrame:
+    """Every (gazetteer city, placed supplier) pair at most ``max_miles``
+    apart by exact great-circle distance, with the miles rounded to one
+    decimal: the candidate list a planner compares suppliers from. Pairs are
+    found on the grid, never by forming all pairs."""
+    places = gazetteer(cities)
+    placed = geocode(suppliers.select("supplier_id", "supplier_city", "supplier_state"),
+                     "supplier_city", "supplier_state", places).where(has_coordinates(F.col("geo_location")))
+    origins = places.where(has_coordinates(F.col("geo_location"))).select(*KEYS, "geo_location")
+    return distance_matrix(origins, KEYS, "geo_location", placed.select("supplier_id", "geo_location"),
+                           ["supplier_id"], "geo_location", max_miles)

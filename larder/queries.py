@@ -343,3 +343,8 @@ def preference_recipe_gaps(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return _pref.preference_recipe_gaps(t.customer_data, t.customer_address, t.us_cities,
                                         t.customer_survey, t.recipe_tags, t.recipe)
+
+
+def city_supplier_distances_within(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.city_supplier_distances_within(t.us_cities, t.supplier_info)

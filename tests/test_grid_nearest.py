@@ -53,3 +53,17 @@ def test_single_far_target_is_found(spark):
     targets = spark.createDataFrame([(9, (-89.5, -179.0))], "tid long, t struct<lat: double, lon: double>")
     got = {r["oid"]: r["tid"] for r in nearest_neighbor(origins, ["oid"], "o", targets, "tid", "t").collect()}
     assert got == {1: 9, 2: 9}
+
+
+@pytest.mark.parametrize("seed,radius", [(5, 50.0), (6, 700.0), (7, 13000.0)])
+def test_radius_pairs_equal_brute_force(spark, seed, radius):
+    from larder.operators.geo import distance_matrix
+    rng = np.random.default_rng(seed)
+    origins = spark.createDataFrame(_points(rng, 200, True), "oid long, o struct<lat: double, lon: double>")
+    targets = spark.createDataFrame(_points(rng, 80, True), "tid long, t struct<lat: double, lon: double>")
+    got = {(r["oid"], r["tid"]): r["distance_miles"] for r in
+           distance_matrix(origins, ["oid"], "o", targets, ["tid"], "t", radius).collect()}
+    pairs = origins.crossJoin(targets).withColumn("m", miles_between(F.col("o"), F.col("t")))
+    want = {(r["oid"], r["tid"]): round(r["m"], 1) for r in pairs.where(F.col("m") <= radius).collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(v, abs=0.051) for k, v in want.items())
