@@ -121,6 +121,8 @@ def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[st
 
 
 def refresh_daily_report_from_folder(spark: SparkSession, state_dir: str, folder: str) -> DataFrame:
-    """``refresh_daily_report`` over every Parquet file currently in ``folder``."""
-    files = sorted(spark.read.schema(schema_of("website_activity")).parquet(folder).inputFiles())
+    """``refresh_daily_report`` over every Parquet file currently under
+    ``folder``, subfolders included (such as one folder per delivery)."""
+    reader = spark.read.schema(schema_of("website_activity")).option("recursiveFileLookup", "true")
+    files = sorted(reader.parquet(folder).inputFiles())
     return refresh_daily_report(spark, state_dir, files)

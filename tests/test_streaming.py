@@ -78,3 +78,14 @@ def test_stream_load_drops_copies_across_batches_and_quarantines(spark, tmp_path
     assert ok, msg
     bad = events_load.read_loaded(spark, quarantine).collect()
     assert [(r["event_id"], r["reason"]) for r in bad] == [(8, "invalid_json")]
+
+
+def test_incremental_refresh_from_a_folder_skips_consumed_files(spark, tmp_path):
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    write_arrivals(spark, folder, 2)
+    first = incremental.refresh_daily_report_from_folder(spark, state, folder).toPandas()
+    files = write_arrivals(spark, folder, 3)
+    got = incremental.refresh_daily_report_from_folder(spark, state, folder).toPandas()
+    want = web.daily_session_report(all_rows(spark, files)).toPandas()
+    assert frames_match(got, want)[0]
+    assert len(first) >= 1
