@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import shared_dir
+
 
 def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
                 rank_col: str = "rank") -> DataFrame:
@@ -86,7 +88,8 @@ def rank_within_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[Col
                       rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """``rank_within`` for groups too large for one task.
 
-    The rows are range-partitioned on (keys, order) and checkpointed, so a
+    The rows are range-partitioned on (keys, order) and checkpointed to the
+    cluster's shared checkpoint folder (``spark.checkpoint.dir``), so a
     group holding a large share of the table spans many partitions in order,
     and the partition of each row is fixed. Each (partition, key) piece is
     numbered locally, and each piece's numbers are offset by the row counts of
@@ -95,6 +98,7 @@ def rank_within_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     column) for the numbering to be deterministic.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism, 1)
     ranged = df.repartitionByRange(n, *[F.col(k).asc() for k in keys], *order_by).checkpoint()
     pieces = ranged.withColumn("_piece", F.spark_partition_id())
