@@ -441,3 +441,22 @@ def approx_top_viewed_recipes(activity: DataFrame, share: float = HEAVY_HITTER_S
     counts = views.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("est_views"))
     total = counts.select(F.sum("est_views")).scalar()
     return counts.where(F.col("est_views") >= total * F.lit(share))
+
+
+def daily_session_report_by_channel(activity: DataFrame) -> DataFrame:
+    """Per session start date and channel - ``signed_in`` when any event of the
+    session carries a user id, else ``anonymous`` - the session count (ids
+    only) and the rounded mean length and searches per recipe view, as in the
+    daily session report. Every start date appears."""
+    ev = extract_events(activity)
+    s = summarize_sessions(ev.select("session_id", "user_id", "event_timestamp", "event_type"),
+                           extra=[*search_view_counts(),
+                                  F.max(F.col("user_id").isNotNull()).alias("_signed_in")])
+    s = s.select("session_date", "session_id", "session_length_sec",
+                 F.when(F.col("_signed_in"), F.lit("signed_in")).otherwise(F.lit("anonymous")).alias("channel"),
+                 event_ratio(F.col("searches"), F.col("recipe_views")).alias("ratio"))
+    return s.groupBy("session_date", "channel").agg(
+        F.count("session_id").alias("sessions"),
+        F.round(F.avg("session_length_sec"), 0).cast("long").alias("avg_session_length_in_sec"),
+        F.round(F.avg("ratio"), 0).cast("long").alias("avg_searches_per_recipe_view"),
+    )

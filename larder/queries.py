@@ -348,3 +348,7 @@ def preference_recipe_gaps(spark: SparkSession, root: str) -> DataFrame:
 def city_supplier_distances_within(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return _loc.city_supplier_distances_within(t.us_cities, t.supplier_info)
+
+
+def daily_session_report_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return _web.daily_session_report_by_channel(Tables(spark, root).website_activity)
