@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 
 from larder.functions.geo import rounded_miles
 from larder.functions.text import lower_key, norm_key
-from larder.operators.dedupe import dedupe_by_key
 from larder.operators.cleaning import filter_by_region_rules, town_match
+from larder.operators.dedupe import dedupe_by_key
 from larder.operators.enrich import assign_by_place, attach_count
 from larder.operators.geo import (
-    distance_matrix,
     anchor_location,
     anchor_locations,
+    distance_matrix,
     distance_to_anchors,
     distinct_points,
     gazetteer,
+    geocode,
     has_coordinates,
     nearest_neighbor,
     normalized_gazetteer,
-    geocode,
 )
 
 KEYS = ["city_name", "state_abbr"]
@@ -106,13 +106,14 @@ def unlocated_customers(customers: DataFrame, addresses: DataFrame, cities: Data
     """Customers none of whose addresses can be placed, with the reason:
     ``no_address``, ``missing_value`` (every address lacks a city or state) or
     ``unknown_place``."""
-    keys = gazetteer(cities).select(*KEYS, F.lit(True).alias("_known"))
-    flagged = geocode(addresses.select("customer_id", "customer_city", "customer_state"),
-                    "customer_city", "customer_state", keys.withColumnRenamed("_known", "geo_location"),
-                    "left")
+    known = gazetteer(cities).select(*KEYS, F.lit(True).alias("_known"))
+    flagged = addresses.select(
+        "customer_id", "customer_city", "customer_state",
+        norm_key("customer_city").alias("city_name"), norm_key("customer_state").alias("state_abbr"),
+    ).join(known, KEYS, "left")
     per_customer = flagged.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("addresses"),
-        F.count_if(F.col("geo_location").isNotNull()).alias("_placed"),
+        F.count_if(F.col("_known").isNotNull()).alias("_placed"),
         F.count_if(F.col("customer_city").isNotNull() & F.col("customer_state").isNotNull()).alias("_complete"),
     )
     out = customers.select("customer_id").join(per_customer, "customer_id", "left")
