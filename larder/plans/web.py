@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from larder.functions.payload import payload_map, payload_status
-from larder.operators.dedupe import drop_repeated_events
 from larder.functions.timecols import seconds_crossed
+from larder.operators.dedupe import drop_repeated_events
 from larder.operators.sessions import (
     daily_session_rollup,
+    event_ratio,
     extract_events,
     most_frequent_per_group,
-    event_ratio,
     search_view_counts,
-    session_summary as summarize_sessions,
 )
+from larder.operators.sessions import session_summary as summarize_sessions
 from larder.operators.tags import recipe_tag_index
 
 VIEW = "view_recipe"
