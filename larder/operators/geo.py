@@ -103,7 +103,8 @@ def _neighbours(df: DataFrame) -> DataFrame:
 
 def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_point: str,
                     targets: DataFrame, target_key: str, target_point: str,
-                    target_cols: Sequence[str] = (), rank_scale: int | None = 1) -> DataFrame:
+                    target_cols: Sequence[str] = (), rank_scale: int | None = 1,
+                    search_partitions: int | None = None) -> DataFrame:
     """For every origin, the target with the least distance.
 
     ``origins`` and ``targets`` must carry non-null coordinates. Targets are
@@ -117,7 +118,12 @@ def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_poin
     target lies within chord 2*sqrt(3)*h. The search runs at level l*+2 (edge
     4h), whose block contains every point nearer than chord 4h, and that covers
     the nearest target plus the rounding slack (up to one mile, so
-    ``rank_scale`` must be at least 0). Chord never exceeds arc, so the
+    ``rank_scale`` must be at least 0).
+
+    Each origin fans out to 27 cells and then to every target in them, while
+    the shuffle before that fan-out is tiny, so adaptive execution would run
+    it in very few tasks. ``search_partitions`` spreads the origins over that
+    many tasks first (size it from the number of origins). Chord never exceeds arc, so the
     bound carries over to great-circle distance.
     """
     if rank_scale is not None and rank_scale < 0:
@@ -135,6 +141,8 @@ def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_poin
                    .groupBy(*origin_keys).agg(F.min("level").alias("_found")))
     search = (o.join(first_level, list(origin_keys))
               .withColumn("level", F.least(F.col("_found") + 2, F.lit(GRID_LEVELS - 1))))
+    if search_partitions:
+        search = search.repartition(search_partitions)
     search = search.withColumns({
         "cx": _cell(F.col("_ox"), F.col("level")),
         "cy": _cell(F.col("_oy"), F.col("level")),

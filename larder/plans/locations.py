@@ -135,6 +135,18 @@ def supplier_locations(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     return placed.select("supplier_id", "supplier_name", *KEYS, "geo_location")
 
 
+# Gazetteer cities per task of the nearest-supplier search.
+CITIES_PER_SEARCH_TASK = 2000
+
+
+def search_partitions(cities: DataFrame) -> int:
+    """Tasks for the nearest-supplier search: one per
+    ``CITIES_PER_SEARCH_TASK`` gazetteer rows, at most the cluster's cores."""
+    spark = cities.sparkSession
+    rows = cities.count()
+    return max(1, min(spark.sparkContext.defaultParallelism, rows // CITIES_PER_SEARCH_TASK + 1))
+
+
 def _lowest_supplier(suppliers: DataFrame) -> Column:
     """Scalar struct (supplier_id, supplier_name) of the lowest supplier id;
     null when there are no suppliers."""
@@ -158,7 +170,7 @@ def nearest_supplier_per_city(cities: DataFrame, suppliers: DataFrame,
     points = distinct_points(placed, "geo_location", "supplier_id", ["supplier_name"])
     origins = places.where(has_coordinates(F.col("geo_location"))).select(*KEYS, "geo_location")
     best = nearest_neighbor(origins, KEYS, "geo_location", points, "supplier_id", "geo_location",
-                           ["supplier_name"], rank_scale)
+                            ["supplier_name"], rank_scale, search_partitions(cities))
     fallback = _lowest_supplier(suppliers)
     joined = places.select(*KEYS).join(best, KEYS, "left")
     found = F.col("supplier_id").isNotNull()
@@ -182,7 +194,7 @@ def nearest_supplier_per_city_approx(cities: DataFrame, suppliers: DataFrame) ->
     points = distinct_points(placed, "geo_location", "supplier_id")
     origins = places.where(has_coordinates(F.col("geo_location"))).select(*KEYS, "geo_location")
     best = nearest_neighbor(origins, KEYS, "geo_location", points, "supplier_id", "geo_location",
-                           rank_scale=None)
+                            rank_scale=None, search_partitions=search_partitions(cities))
     return best.select(*KEYS, "supplier_id", rounded_miles(F.col("miles")).alias("distance_miles"))
 
 
