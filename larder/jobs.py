@@ -69,6 +69,26 @@ def all_reports_run_query(spark: SparkSession, root: str) -> DataFrame:
     return summary.withColumn("invalid_payloads", F.lit(int(metrics["invalid_payloads"])).cast("long"))
 
 
+def daily_session_report_job(spark: SparkSession, root: str, path: str) -> int:
+    """Write the daily session report, sorted by date, to ``path``. Returns the
+    number of event payloads that are not valid JSON, counted by an
+    Observation during the same pass."""
+    observation = Observation("invalid_payloads")
+    report = web.daily_session_report(Tables(spark, root).website_activity, observation=observation)
+    write_table(report, path)
+    return int(observation.get["invalid_payloads"])
+
+
+def payload_quarantine_job(spark: SparkSession, root: str, path: str) -> int:
+    """Write the events whose payload is missing or not a JSON object to their
+    own table at ``path``. Returns how many rows were quarantined, counted
+    while writing."""
+    observation = Observation("quarantined")
+    rows = web.event_payload_validation(Tables(spark, root).website_activity)
+    write_table(rows.observe(observation, F.count(F.lit(1)).alias("rows")), path)
+    return int(observation.get["rows"])
+
+
 def write_queries(spark: SparkSession, root: str, out_dir: str, names=REPORTS) -> None:
     for name in names:
         write_table(getattr(queries, name)(spark, root), f"{out_dir}/{name}")

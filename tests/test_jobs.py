@@ -29,3 +29,13 @@ def test_written_sorted_report_keeps_its_order(spark, tiny, tmp_path):
     jobs.write_queries(spark, tiny, out, ["daily_session_report"])
     dates = [r[0] for r in spark.read.parquet(f"{out}/daily_session_report").collect()]
     assert dates == sorted(dates)
+
+
+def test_report_and_quarantine_jobs_return_their_counts(spark, tiny, tmp_path):
+    invalid = jobs.daily_session_report_job(spark, tiny, str(tmp_path / "daily"))
+    activity = Tables(spark, tiny).website_activity
+    status = payload_status(F.col("event_details"))
+    assert invalid == activity.where(status == "invalid_json").count()
+    quarantined = jobs.payload_quarantine_job(spark, tiny, str(tmp_path / "quarantine"))
+    assert quarantined == activity.where(status.isNotNull()).count()
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == quarantined
