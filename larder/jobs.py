@@ -29,8 +29,9 @@ REPORTS = ("nearest_supplier_report", "preference_recipe_report", "affected_cust
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Replace the Parquet table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table at ``path``; an existing path is an
+    error rather than something to replace."""
+    df.write.parquet(path)
 
 
 def five_reports(t: Tables, observation: Observation | None = None) -> dict[str, DataFrame]:

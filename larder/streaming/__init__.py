@@ -7,7 +7,9 @@
 * ``incremental``  - refresh the daily session report from newly arrived files,
   recomputing only the dates they touch.
 
+* ``versions``     - immutable table versions with an append-only commit log.
+
 All three keep their progress in a checkpoint or state folder under the
 cluster's shared folder, so a stopped run resumes without losing or repeating
-rows.
+rows, and none overwrites or deletes what is already there.
 """

@@ -7,8 +7,9 @@ session row, and events naming a recipe also a recipe row, tagged by ``kind``.
 There is no watermark, so no event is dropped for lateness, and a late event
 can still move a session's start date. The state lives in the checkpoint, so a
 restart neither loses nor double-counts rows. After each micro-batch the
-report is recomputed from the aggregates and the report table replaced, which
-makes a replayed batch harmless.
+report is recomputed from the aggregates and written as a new version of the
+report table (``larder.streaming.versions``); a replayed batch that was
+already committed is skipped, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.sessions import extract_events
 from larder.plans.web import REPORT_COLUMNS, report_from_aggregates
+from larder.streaming import versions
 from larder.streaming.events_load import read_activity_stream
 
 
@@ -54,14 +56,25 @@ def report_from_state(state: DataFrame, keep_all_days: bool = False) -> DataFram
 def start_daily_report_stream(spark: SparkSession, source: str, report_path: str, checkpoint: str,
                               max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start maintaining the report table at ``report_path`` from the log files
-    under ``source``."""
+    under ``source``; ``read_report`` returns its current version."""
     state = report_state(extract_events(read_activity_stream(spark, source, max_files_per_trigger)))
 
     def write_report(batch: DataFrame, batch_id: int) -> None:
-        report_from_state(batch).orderBy("session_date").select(*REPORT_COLUMNS) \
-            .write.mode("overwrite").parquet(report_path)
+        if batch_id in versions.committed(batch.sparkSession, report_path):
+            return
+        folder = versions.new_folder(report_path, f"report-b{batch_id}")
+        report_from_state(batch).orderBy("session_date").select(*REPORT_COLUMNS).write.parquet(folder)
+        versions.commit(batch.sparkSession, report_path, batch_id, {"report": [folder]})
 
     writer = (state.writeStream.outputMode("complete").foreachBatch(write_report)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_report(spark: SparkSession, report_path: str) -> DataFrame:
+    """The current version of the report table maintained at ``report_path``."""
+    folder = versions.latest(spark, report_path, "report")
+    if folder is None:
+        raise ValueError(f"no report has been written under {report_path}")
+    return spark.read.parquet(folder)

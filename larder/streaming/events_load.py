@@ -3,9 +3,10 @@
 Re-delivered copies share an ``event_id``; ``dropDuplicates`` keeps the ids
 already seen in the checkpointed state store, so a copy arriving late, in a
 later batch or after a restart, is still dropped. There is deliberately no
-watermark: a copy may arrive any time after the original. Each micro-batch is
-written to a folder named by its batch id, so replaying a batch after a failure
-overwrites its own output instead of appending twice.
+watermark: a copy may arrive any time after the original. Two queries read the
+log: one appends the clean events, one the quarantined payloads. Both write
+through Spark's Parquet file sink, whose own commit log makes each batch
+appear exactly once, even when a batch is replayed after a failure.
 """
 
 from __future__ import annotations
@@ -32,32 +33,26 @@ def read_activity_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 
 def start_events_load(spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str,
-                      max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                      max_files_per_trigger: int = 1, available_now: bool = True) -> list[StreamingQuery]:
     """Start the load. ``target`` receives one row per distinct event id with
-    the extracted fields; ``quarantine`` receives the rows whose payload is
-    null or not a JSON object, with the reason. ``checkpoint`` holds progress
-    and the seen-id state."""
-    unique = read_activity_stream(spark, source, max_files_per_trigger).dropDuplicates(["event_id"])
-    flagged = unique.select(
-        "event_id", "session_id", "user_id", "event_timestamp", "event_details",
-        payload_status(F.col("event_details")).alias("reason"))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            extract_events(batch).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(
-                f"{target}/batch_id={batch_id}")
-            batch.where(F.col("reason").isNotNull()).select(
-                "event_id", "session_id", "event_timestamp", "event_details", "reason"
-            ).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    writer = flagged.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    the extracted fields; ``quarantine`` receives the distinct events whose
+    payload is null or not a JSON object, with the reason. ``checkpoint`` holds
+    both queries' progress and seen-id state."""
+    def unique() -> DataFrame:
+        return read_activity_stream(spark, source, max_files_per_trigger).dropDuplicates(["event_id"])
+
+    clean = extract_events(unique()).select(*CLEAN_COLUMNS)
+    bad = unique().select("event_id", "session_id", "event_timestamp", "event_details",
+                          payload_status(F.col("event_details")).alias("reason")).where(F.col("reason").isNotNull())
+    started = []
+    for df, path, name in ((clean, target, "clean"), (bad, quarantine, "quarantine")):
+        writer = (df.writeStream.format("parquet").outputMode("append").option("path", path)
+                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        started.append(writer.start())
+    return started
 
 
 def read_loaded(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by the load, without its batch-id folder column."""
-    return spark.read.parquet(path).drop("batch_id")
+    """A table written by the load (only files its commit log names)."""
+    return spark.read.parquet(path)

@@ -1,19 +1,17 @@
 """Incremental refresh of the daily session report from newly arrived files.
 
-State folder layout, one version per run ``n``:
-
-* ``sessions/v=n``  per-session aggregates (first, last, searches, views)
-* ``recipes/v=n``   per (date, recipe id) event counts
-* ``report/v=n``    the report
-* ``log/version=n`` the input files the run consumed; written last, it
-  commits the version.
-
-A run reads only files not named in any committed log, merges their partial
-aggregates into the state, finds the dates they touch (the old and new start
-dates of every touched session and the dates of new recipe events), recomputes
-the report rows of those dates and keeps every other date as it was. Dates that
-no longer qualify drop out. A run stopped before its log is written leaves an
-uncommitted version that the next run overwrites, so nothing is repeated.
+Each run ``n`` writes three new folders - per-session aggregates (first,
+last, searches, views), per (date, recipe id) event counts, and the report -
+and then commits them, together with the input files it consumed, by
+appending to the state folder's log (``larder.streaming.versions``).
+
+A run reads only files not named in any committed version, merges their
+partial aggregates into the state, finds the dates they touch (the old and new
+start dates of every touched session and the dates of new recipe events),
+recomputes the report rows of those dates and keeps every other date as it
+was. Dates that no longer qualify drop out. A run stopped before its commit
+leaves folders no version names; the rerun writes new ones, so nothing is
+repeated and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -22,7 +20,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from larder.operators.sessions import extract_events
 from larder.plans.web import (
@@ -34,38 +31,19 @@ from larder.plans.web import (
     session_aggregates,
 )
 from larder.sources.schemas import schema_of
-
-
-def _committed(spark: SparkSession, state_dir: str) -> dict[int, list[str]]:
-    """Committed versions and the files each consumed, from the log table."""
-    try:
-        rows = spark.read.parquet(f"{state_dir}/log").select("version", "file").collect()
-    except AnalysisException:
-        return {}
-    out: dict[int, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["version"], []).append(r["file"])
-    return out
-
-
-def _commit(spark: SparkSession, state_dir: str, version: int, files: Sequence[str]) -> None:
-    """Record the files consumed by ``version``; this write commits it."""
-    log = spark.createDataFrame([(f,) for f in files], "file string")
-    log.coalesce(1).write.mode("overwrite").parquet(f"{state_dir}/log/version={version}")
+from larder.streaming import versions
 
 
 def current_report(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    done = _committed(spark, state_dir)
-    if not done:
-        return None
-    return spark.read.parquet(f"{state_dir}/report/v={max(done)}")
+    path = versions.latest(spark, state_dir, "report")
+    return None if path is None else spark.read.parquet(path)
 
 
 def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[str]) -> DataFrame:
     """Bring the report in ``state_dir`` up to date with every file in
     ``files`` (already-consumed files are skipped) and return it."""
-    done = _committed(spark, state_dir)
-    seen = {f for consumed in done.values() for f in consumed}
+    done = versions.committed(spark, state_dir)
+    seen = {f for entry in done.values() for f in entry.get("file", [])}
     new = [f for f in files if f not in seen]
     if not new:
         report = current_report(spark, state_dir)
@@ -84,19 +62,20 @@ def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[st
         old_report = None
         touched_old = None
     else:
-        old_sessions = spark.read.parquet(f"{state_dir}/sessions/v={prev}")
-        old_counts = spark.read.parquet(f"{state_dir}/recipes/v={prev}")
-        old_report = spark.read.parquet(f"{state_dir}/report/v={prev}")
+        old_sessions = spark.read.parquet(done[prev]["sessions"][0])
+        old_counts = spark.read.parquet(done[prev]["recipes"][0])
+        old_report = spark.read.parquet(done[prev]["report"][0])
         sessions = merge_session_aggregates(old_sessions.unionByName(batch_sessions))
         counts = merge_recipe_day_counts(old_counts.unionByName(batch_counts))
         touched_ids = batch_sessions.select("session_id")
         touched_old = old_sessions.join(touched_ids, old_sessions["session_id"].eqNullSafe(
             touched_ids["session_id"]), "left_semi").select(F.to_date("first_event_at").alias("session_date"))
 
-    sessions.write.mode("overwrite").parquet(f"{state_dir}/sessions/v={version}")
-    counts.write.mode("overwrite").parquet(f"{state_dir}/recipes/v={version}")
-    sessions = spark.read.parquet(f"{state_dir}/sessions/v={version}")
-    counts = spark.read.parquet(f"{state_dir}/recipes/v={version}")
+    paths = {kind: versions.new_folder(state_dir, f"{kind}-v{version}") for kind in ("sessions", "recipes", "report")}
+    sessions.write.parquet(paths["sessions"])
+    counts.write.parquet(paths["recipes"])
+    sessions = spark.read.parquet(paths["sessions"])
+    counts = spark.read.parquet(paths["recipes"])
 
     if old_report is None:
         report = report_from_aggregates(sessions, counts)
@@ -114,10 +93,9 @@ def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[st
         refreshed = report_from_aggregates(affected_sessions, affected_counts)
         kept = old_report.join(touched, "session_date", "left_anti")
         report = kept.unionByName(refreshed)
-    report.select(*REPORT_COLUMNS).orderBy("session_date").write.mode("overwrite").parquet(
-        f"{state_dir}/report/v={version}")
-    _commit(spark, state_dir, version, new)
-    return spark.read.parquet(f"{state_dir}/report/v={version}")
+    report.select(*REPORT_COLUMNS).orderBy("session_date").write.parquet(paths["report"])
+    versions.commit(spark, state_dir, version, {**{k: [v] for k, v in paths.items()}, "file": new})
+    return spark.read.parquet(paths["report"])
 
 
 def refresh_daily_report_from_folder(spark: SparkSession, state_dir: str, folder: str) -> DataFrame:

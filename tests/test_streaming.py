@@ -4,6 +4,7 @@ over all rows received, across batches, late rows, copies and restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from larder.compare import frames_match
 from larder.plans import web
@@ -28,12 +29,15 @@ ARRIVALS = [
 
 
 def write_arrivals(spark, folder, upto):
+    """Write the first ``upto`` arrival files (each only once) and return all
+    their paths in arrival order."""
     files = []
     for i, rows in enumerate(ARRIVALS[:upto]):
         path = f"{folder}/arrival-{i}"
-        parsed = [(e, s, u, dt.datetime.fromisoformat(t), p) for e, s, u, t, p in rows]
-        spark.createDataFrame(parsed, schema_of("website_activity")).coalesce(1).write.mode("overwrite").parquet(path)
-        files += spark.read.parquet(path).inputFiles()
+        if not os.path.exists(path):
+            parsed = [(e, s, u, dt.datetime.fromisoformat(t), p) for e, s, u, t, p in rows]
+            spark.createDataFrame(parsed, schema_of("website_activity")).coalesce(1).write.parquet(path)
+        files += sorted(spark.read.parquet(path).inputFiles())
     return files
 
 
@@ -59,7 +63,7 @@ def test_stream_report_survives_restart(spark, tmp_path):
     daily_report.start_daily_report_stream(spark, source, report, ckpt).awaitTermination()
     files = write_arrivals(spark, source, 3)
     daily_report.start_daily_report_stream(spark, source, report, ckpt).awaitTermination()
-    got = spark.read.parquet(report).toPandas()
+    got = daily_report.read_report(spark, report).toPandas()
     want = web.daily_session_report(all_rows(spark, files)).toPandas()
     ok, msg = frames_match(got, want)
     assert ok, msg
@@ -69,9 +73,11 @@ def test_stream_load_drops_copies_across_batches_and_quarantines(spark, tmp_path
     source = str(tmp_path / "in")
     target, quarantine, ckpt = (str(tmp_path / x) for x in ("clean", "quarantine", "ckpt"))
     write_arrivals(spark, source, 2)
-    events_load.start_events_load(spark, source, target, quarantine, ckpt).awaitTermination()
+    for q in events_load.start_events_load(spark, source, target, quarantine, ckpt):
+        q.awaitTermination()
     files = write_arrivals(spark, source, 3)
-    events_load.start_events_load(spark, source, target, quarantine, ckpt).awaitTermination()
+    for q in events_load.start_events_load(spark, source, target, quarantine, ckpt):
+        q.awaitTermination()
     got = events_load.read_loaded(spark, target).toPandas()
     want = web.website_events_extracted(all_rows(spark, files)).dropDuplicates(["event_id"]).toPandas()
     ok, msg = frames_match(got, want)
