@@ -1,16 +1,20 @@
 """Incremental refresh of the daily session report from newly arrived files.
 
-Each run ``n`` writes three new folders - per-session aggregates (first,
-last, searches, views), per (date, recipe id) event counts, and the report -
-and then commits them, together with the input files it consumed, by
-appending to the state folder's log (``larder.streaming.versions``).
-
-A run reads only files not named in any committed version, merges their
-partial aggregates into the state, finds the dates they touch (the old and new
-start dates of every touched session and the dates of new recipe events),
-recomputes the report rows of those dates and keeps every other date as it
-was. Dates that no longer qualify drop out. A run stopped before its commit
-leaves folders no version names; the rerun writes new ones, so nothing is
+State is kept per date: per-session aggregates (first, last, searches,
+views) in one folder per session start date, and per (date, recipe id) event
+counts in one folder per event date. Each run ``n`` commits, by appending to
+the state folder's log (``larder.streaming.versions``), the list of date
+folders that make up version ``n``, a new report folder, and the input files
+it consumed.
+
+A run reads only files not named in any committed version. It looks up the
+sessions those files touch (reading just the ``session_id`` column of the
+state), merges their new events in, and rewrites only the date folders that
+change: the old and new start dates of the touched sessions, and the dates of
+new recipe events. Every other date folder is carried into the new version by
+reference. The report rows of the touched dates are recomputed and all others
+kept; dates that no longer qualify drop out. A run stopped before its commit
+leaves folders no version names, and the rerun writes new ones, so nothing is
 repeated and nothing is overwritten.
 """
 
@@ -39,6 +43,28 @@ def current_report(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return None if path is None else spark.read.parquet(path)
 
 
+def _write_by_date(df: DataFrame, date_col: str, state_dir: str, name: str) -> dict[str, str]:
+    """Write ``df`` as one folder per value of ``date_col`` (the column stays
+    in the files) and return date text -> folder."""
+    folder = versions.new_folder(state_dir, name)
+    df.withColumn("_d", F.col(date_col).cast("string")).write.partitionBy("_d").parquet(folder)
+    dates = [r[0] for r in df.select(F.col(date_col).cast("string")).distinct().collect()]
+    return {d: f"{folder}/_d={d}" for d in dates}
+
+
+def _by_date(paths: list[str]) -> dict[str, str]:
+    return {p.rsplit("_d=", 1)[1]: p for p in paths}
+
+
+def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+SESSION_STATE = ("session_id string, first_event_at timestamp_ntz, last_event_at timestamp_ntz, "
+                 "searches bigint, recipe_views bigint, session_date date")
+COUNT_STATE = "event_date date, recipe_id string, events bigint"
+
+
 def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[str]) -> DataFrame:
     """Bring the report in ``state_dir`` up to date with every file in
     ``files`` (already-consumed files are skipped) and return it."""
@@ -52,50 +78,51 @@ def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[st
         return report
     prev = max(done) if done else None
     version = 0 if prev is None else prev + 1
+    old_sessions = _by_date(done[prev]["sessions"]) if prev is not None else {}
+    old_counts = _by_date(done[prev]["recipes"]) if prev is not None else {}
 
     events = extract_events(spark.read.schema(schema_of("website_activity")).parquet(*new))
     batch_sessions = session_aggregates(events)
     batch_counts = recipe_day_counts(events)
 
-    if prev is None:
-        sessions, counts = batch_sessions, batch_counts
-        old_report = None
-        touched_old = None
-    else:
-        old_sessions = spark.read.parquet(done[prev]["sessions"][0])
-        old_counts = spark.read.parquet(done[prev]["recipes"][0])
+    # Sessions: find the touched ones and their current start dates.
+    touched_ids = batch_sessions.select("session_id")
+    known = _read(spark, list(old_sessions.values()), SESSION_STATE).select("session_id", "session_date")
+    old_dates = {str(r[0]) for r in known.join(touched_ids, known["session_id"].eqNullSafe(
+        touched_ids["session_id"]), "left_semi").select("session_date").distinct().collect()}
+    old_rows = _read(spark, [old_sessions[d] for d in sorted(old_dates)], SESSION_STATE)
+    old_touched = old_rows.join(touched_ids, old_rows["session_id"].eqNullSafe(touched_ids["session_id"]),
+                                "left_semi")
+    merged = merge_session_aggregates(old_touched.drop("session_date").unionByName(batch_sessions))
+    merged = merged.withColumn("session_date", F.to_date("first_event_at"))
+    new_dates = {str(r[0]) for r in merged.select("session_date").distinct().collect()}
+    rewrite = sorted(old_dates | new_dates)
+    kept = _read(spark, [old_sessions[d] for d in rewrite if d in old_sessions], SESSION_STATE)
+    kept = kept.join(touched_ids, kept["session_id"].eqNullSafe(touched_ids["session_id"]), "left_anti")
+    written = _write_by_date(kept.unionByName(merged), "session_date", state_dir, f"sessions-v{version}")
+    sessions = {**{d: p for d, p in old_sessions.items() if d not in rewrite}, **written}
+
+    # Recipe counts: merge the batch into the dates it names.
+    count_dates = sorted({str(r[0]) for r in batch_counts.select("event_date").distinct().collect()})
+    prior = _read(spark, [old_counts[d] for d in count_dates if d in old_counts], COUNT_STATE)
+    written = _write_by_date(merge_recipe_day_counts(prior.unionByName(batch_counts)), "event_date", state_dir,
+                             f"recipes-v{version}")
+    counts = {**{d: p for d, p in old_counts.items() if d not in count_dates}, **written}
+
+    # Report: recompute the touched dates, keep the rest.
+    touched = sorted(set(rewrite) | set(count_dates))
+    day_sessions = _read(spark, [sessions[d] for d in touched if d in sessions], SESSION_STATE).drop("session_date")
+    day_counts = _read(spark, [counts[d] for d in touched if d in counts], COUNT_STATE)
+    refreshed = report_from_aggregates(day_sessions, day_counts)
+    if prev is not None:
         old_report = spark.read.parquet(done[prev]["report"][0])
-        sessions = merge_session_aggregates(old_sessions.unionByName(batch_sessions))
-        counts = merge_recipe_day_counts(old_counts.unionByName(batch_counts))
-        touched_ids = batch_sessions.select("session_id")
-        touched_old = old_sessions.join(touched_ids, old_sessions["session_id"].eqNullSafe(
-            touched_ids["session_id"]), "left_semi").select(F.to_date("first_event_at").alias("session_date"))
-
-    paths = {kind: versions.new_folder(state_dir, f"{kind}-v{version}") for kind in ("sessions", "recipes", "report")}
-    sessions.write.parquet(paths["sessions"])
-    counts.write.parquet(paths["recipes"])
-    sessions = spark.read.parquet(paths["sessions"])
-    counts = spark.read.parquet(paths["recipes"])
-
-    if old_report is None:
-        report = report_from_aggregates(sessions, counts)
-    else:
-        touched_ids = batch_sessions.select("session_id")
-        touched_new = sessions.join(touched_ids, sessions["session_id"].eqNullSafe(touched_ids["session_id"]),
-                                    "left_semi").select(F.to_date("first_event_at").alias("session_date"))
-        touched = (touched_old.unionByName(touched_new)
-                   .unionByName(batch_counts.select(F.col("event_date").alias("session_date")))
-                   .distinct())
-        affected_sessions = sessions.withColumn("session_date", F.to_date("first_event_at")).join(
-            touched, "session_date", "left_semi").drop("session_date")
-        affected_counts = counts.join(touched.withColumnRenamed("session_date", "event_date"),
-                                      "event_date", "left_semi")
-        refreshed = report_from_aggregates(affected_sessions, affected_counts)
-        kept = old_report.join(touched, "session_date", "left_anti")
-        report = kept.unionByName(refreshed)
-    report.select(*REPORT_COLUMNS).orderBy("session_date").write.parquet(paths["report"])
-    versions.commit(spark, state_dir, version, {**{k: [v] for k, v in paths.items()}, "file": new})
-    return spark.read.parquet(paths["report"])
+        refreshed = old_report.where(~F.col("session_date").cast("string").isin(touched)).unionByName(refreshed)
+    report_path = versions.new_folder(state_dir, f"report-v{version}")
+    refreshed.select(*REPORT_COLUMNS).orderBy("session_date").write.parquet(report_path)
+    versions.commit(spark, state_dir, version, {"sessions": list(sessions.values()),
+                                                "recipes": list(counts.values()),
+                                                "report": [report_path], "file": new})
+    return spark.read.parquet(report_path)
 
 
 def refresh_daily_report_from_folder(spark: SparkSession, state_dir: str, folder: str) -> DataFrame:
