@@ -3,7 +3,7 @@
 * ``events_load``  - stream the log into the clean events table, dropping
   re-delivered copies across batches and restarts and quarantining bad payloads.
 * ``daily_report`` - keep the daily session report current over the log read
-  as a stream.
+  as a stream, merging each micro-batch like the incremental refresh.
 * ``incremental``  - refresh the daily session report from newly arrived files,
   recomputing only the dates they touch.
 

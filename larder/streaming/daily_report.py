@@ -1,80 +1,44 @@
 """The daily session report maintained over the website log read as a stream.
 
-The report is a function of two mergeable aggregates: per session (first and
-last time, searches, recipe views) and per (date, recipe id) event counts. Both
-are kept by one stateful streaming aggregation: every event contributes a
-session row, and events naming a recipe also a recipe row, tagged by ``kind``.
-There is no watermark, so no event is dropped for lateness, and a late event
-can still move a session's start date. The state lives in the checkpoint, so a
-restart neither loses nor double-counts rows. After each micro-batch the
-report is recomputed from the aggregates and written as a new version of the
-report table (``larder.streaming.versions``); a replayed batch that was
-already committed is skipped, and nothing is overwritten.
+The file stream source tracks which log files have been read, in its
+checkpoint. Each micro-batch is merged into per-date state by the same code
+as the incremental refresh (``larder.streaming.incremental``): the sessions
+the batch touches are looked up, their start dates' folders and the dates of
+new recipe events are rewritten, the report rows of those dates recomputed,
+and the new version committed with the batch id. There is no watermark, so no
+event is dropped for lateness, and a late event can still move a session's
+start date. A batch replayed after a failure is found in the commit log and
+skipped, so a restart neither loses nor double-counts rows; each trigger
+costs the dates it touches, not the whole state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.operators.sessions import extract_events
-from larder.plans.web import REPORT_COLUMNS, report_from_aggregates
-from larder.streaming import versions
+from larder.streaming import incremental
 from larder.streaming.events_load import read_activity_stream
 
 
-def report_state(events: DataFrame) -> DataFrame:
-    """One aggregation holding both kinds of state: ``kind = 's'`` rows per
-    session id, ``kind = 'r'`` rows per (event date, recipe id)."""
-    def row(kind: str, session, date, recipe):
-        return F.struct(F.lit(kind).alias("kind"), session.alias("session_id"), date.alias("event_date"),
-                        recipe.alias("recipe_id"))
-    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("date")
-    keyed = events.withColumn("_k", F.explode(F.filter(
-        F.array(row("s", F.col("session_id"), null_d, null_s),
-                row("r", null_s, F.col("event_date"), F.col("recipe_id"))),
-        lambda k: (k["kind"] == "s") | k["recipe_id"].isNotNull())))
-    return keyed.groupBy(F.col("_k.kind").alias("kind"), F.col("_k.session_id").alias("session_id"),
-                         F.col("_k.event_date").alias("event_date"),
-                         F.col("_k.recipe_id").alias("recipe_id")).agg(
-        F.min("event_timestamp").alias("first_event_at"),
-        F.max("event_timestamp").alias("last_event_at"),
-        F.count_if(F.col("event_type") == "search").alias("searches"),
-        F.count_if(F.col("event_type") == "view_recipe").alias("recipe_views"),
-        F.count(F.lit(1)).alias("events"),
-    )
-
-
-def report_from_state(state: DataFrame, keep_all_days: bool = False) -> DataFrame:
-    sessions = state.where(F.col("kind") == "s").select(
-        "session_id", "first_event_at", "last_event_at", "searches", "recipe_views")
-    counts = state.where(F.col("kind") == "r").select("event_date", "recipe_id", "events")
-    return report_from_aggregates(sessions, counts, keep_all_days)
-
-
 def start_daily_report_stream(spark: SparkSession, source: str, report_path: str, checkpoint: str,
                               max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start maintaining the report table at ``report_path`` from the log files
-    under ``source``; ``read_report`` returns its current version."""
-    state = report_state(extract_events(read_activity_stream(spark, source, max_files_per_trigger)))
+    """Start maintaining the report (and its state) under ``report_path`` from
+    the log files under ``source``; ``read_report`` returns its current
+    version."""
+    stream = read_activity_stream(spark, source, max_files_per_trigger)
 
-    def write_report(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in versions.committed(batch.sparkSession, report_path):
-            return
-        folder = versions.new_folder(report_path, f"report-b{batch_id}")
-        report_from_state(batch).orderBy("session_date").select(*REPORT_COLUMNS).write.parquet(folder)
-        versions.commit(batch.sparkSession, report_path, batch_id, {"report": [folder]})
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        incremental.merge_batch(batch.sparkSession, report_path, batch, batch_id)
 
-    writer = (state.writeStream.outputMode("complete").foreachBatch(write_report)
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """The current version of the report table maintained at ``report_path``."""
-    folder = versions.latest(spark, report_path, "report")
-    if folder is None:
+    """The current version of the report maintained under ``report_path``."""
+    report = incremental.current_report(spark, report_path)
+    if report is None:
         raise ValueError(f"no report has been written under {report_path}")
-    return spark.read.parquet(folder)
+    return report

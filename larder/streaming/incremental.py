@@ -76,12 +76,23 @@ def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[st
         if report is None:
             raise ValueError("no input files")
         return report
+    rows = spark.read.schema(schema_of("website_activity")).parquet(*new)
+    return merge_rows(spark, state_dir, rows, new, done)
+
+
+def merge_rows(spark: SparkSession, state_dir: str, rows: DataFrame, inputs: Sequence[str],
+               done: dict[int, dict[str, list[str]]] | None = None) -> DataFrame:
+    """Merge new website-log ``rows`` into the state and report in
+    ``state_dir`` and commit them under the names ``inputs`` (file paths or
+    batch markers), which later runs skip. Returns the new report."""
+    done = versions.committed(spark, state_dir) if done is None else done
+    new = list(inputs)
     prev = max(done) if done else None
     version = 0 if prev is None else prev + 1
     old_sessions = _by_date(done[prev]["sessions"]) if prev is not None else {}
     old_counts = _by_date(done[prev]["recipes"]) if prev is not None else {}
 
-    events = extract_events(spark.read.schema(schema_of("website_activity")).parquet(*new))
+    events = extract_events(rows)
     batch_sessions = session_aggregates(events)
     batch_counts = recipe_day_counts(events)
 
@@ -125,6 +136,21 @@ def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[st
     return spark.read.parquet(report_path)
 
 
+def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch of the log (as ``foreachBatch`` hands it over);
+    a batch already committed under its id is skipped, so a replay after a
+    failure changes nothing."""
+    marker = f"batch:{batch_id}"
+    done = versions.committed(spark, state_dir)
+    if any(marker in entry.get("file", []) for entry in done.values()) or batch.isEmpty():
+        return
+    batch.persist()
+    try:
+        merge_rows(spark, state_dir, batch, [marker], done)
+    finally:
+        batch.unpersist()
+
+
 def refresh_daily_report_from_folder(spark: SparkSession, state_dir: str, folder: str) -> DataFrame:
     """``refresh_daily_report`` over every Parquet file currently under
     ``folder``, subfolders included (such as one folder per delivery)."""

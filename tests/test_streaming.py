@@ -95,3 +95,15 @@ def test_incremental_refresh_from_a_folder_skips_consumed_files(spark, tmp_path)
     want = web.daily_session_report(all_rows(spark, files)).toPandas()
     assert frames_match(got, want)[0]
     assert len(first) >= 1
+
+
+def test_replayed_micro_batch_is_skipped(spark, tmp_path):
+    state = str(tmp_path / "state")
+    files = write_arrivals(spark, str(tmp_path / "in"), 3)
+    for i, f in enumerate(files):
+        incremental.merge_batch(spark, state, all_rows(spark, [f]), i)
+    incremental.merge_batch(spark, state, all_rows(spark, [files[1]]), 1)
+    got = incremental.current_report(spark, state).toPandas()
+    want = web.daily_session_report(all_rows(spark, files)).toPandas()
+    ok, msg = frames_match(got, want)
+    assert ok, msg
