@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from larder.functions.payload import payload_map, payload_status
 from larder.functions.timecols import seconds_crossed
 from larder.operators.dedupe import drop_repeated_events
+from larder.operators.ranking import rank_within_split
 from larder.operators.sessions import (
     daily_session_rollup,
     event_ratio,
@@ -460,3 +461,28 @@ def daily_session_report_by_channel(activity: DataFrame) -> DataFrame:
         F.round(F.avg("session_length_sec"), 0).cast("long").alias("avg_session_length_in_sec"),
         F.round(F.avg("ratio"), 0).cast("long").alias("avg_searches_per_recipe_view"),
     )
+
+
+# Events per row of a chunked session path.
+PATH_CHUNK = 100
+
+
+def session_event_path_chunks(activity: DataFrame, chunk: int = PATH_CHUNK) -> DataFrame:
+    """Each session's event types in time order (then event id), over
+    deduplicated events with a session id, cut into numbered chunks of at most
+    ``chunk`` events: (session_id, chunk, chunk_start_at, events, path).
+    Positions come from the split ranking, so a session holding a large share
+    of the log is numbered across many tasks, and no row holds more than
+    ``chunk`` entries. Null event types stay in the path."""
+    ev = drop_repeated_events(
+        extract_events(activity.where(F.col("session_id").isNotNull()))
+        .select("event_id", "session_id", "event_timestamp", "event_type"))
+    ranked = rank_within_split(ev, ["session_id"], [F.col("event_timestamp").asc(), F.col("event_id").asc()],
+                               "_pos")
+    chunked = ranked.withColumn("chunk", F.floor((F.col("_pos") - 1) / chunk).cast("int"))
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("_pos", "event_type"))), lambda e: e["event_type"])
+    return chunked.groupBy("session_id", "chunk").agg(
+        F.min("event_timestamp").alias("chunk_start_at"),
+        F.count(F.lit(1)).alias("events"),
+        ordered.alias("path"),
+    )

@@ -352,3 +352,7 @@ def city_supplier_distances_within(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_session_report_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return _web.daily_session_report_by_channel(Tables(spark, root).website_activity)
+
+
+def session_event_path_chunks(spark: SparkSession, root: str) -> DataFrame:
+    return _web.session_event_path_chunks(Tables(spark, root).website_activity)
