@@ -48,3 +48,21 @@ def test_heavy_hitters_bounds(spark, small):
     got = {r["recipe_id"]: r["est_views"] for r in queries.approx_top_viewed_recipes(spark, small).collect()}
     assert {k for k, c in counts.items() if c >= 0.002 * n} <= set(got)
     assert all(counts[k] >= 0.001 * n and abs(v - counts[k]) <= 0.0005 * n for k, v in got.items())
+
+
+def test_approx_distinct_is_exact_for_small_sets(spark):
+    import datetime as dt
+    from larder.plans.web import approx_daily_unique_sessions
+    # Made-up events: day k has k distinct sessions and users, each seen twice.
+    rows = []
+    for k in range(1, 100):
+        day = dt.datetime(2024, 1, 1) + dt.timedelta(days=k)
+        for i in range(k):
+            for _ in range(2):
+                rows.append((len(rows), f"s-{k}-{i}", k * 1000 + i, day, None))
+    df = spark.createDataFrame(rows, "event_id long, session_id string, user_id long, "
+                                     "event_timestamp timestamp_ntz, event_details string")
+    got = approx_daily_unique_sessions(df).collect()
+    assert len(got) == 99
+    assert all(r["approx_sessions"] == r["event_date"].toordinal() - dt.date(2024, 1, 1).toordinal()
+               and r["approx_users"] == r["approx_sessions"] for r in got)
