@@ -118,13 +118,14 @@ def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_poin
     target lies within chord 2*sqrt(3)*h. The search runs at level l*+2 (edge
     4h), whose block contains every point nearer than chord 4h, and that covers
     the nearest target plus the rounding slack (up to one mile, so
-    ``rank_scale`` must be at least 0).
+    ``rank_scale`` must be at least 0). Chord never exceeds arc, so the bound
+    carries over to great-circle distance. Where l*+2 would pass the top level,
+    the top level is used; its block covers the whole sphere.
 
     Each origin fans out to 27 cells and then to every target in them, while
     the shuffle before that fan-out is tiny, so adaptive execution would run
     it in very few tasks. ``search_partitions`` spreads the origins over that
-    many tasks first (size it from the number of origins). Chord never exceeds arc, so the
-    bound carries over to great-circle distance.
+    many tasks first (size it from the number of origins).
     """
     if rank_scale is not None and rank_scale < 0:
         raise ValueError("rank_scale must be None or at least 0")
