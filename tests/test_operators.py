@@ -131,3 +131,18 @@ def test_split_ranking_equals_window_ranking_with_a_hot_key(spark):
     want = sorted(tuple(r) for r in rank_within(df, ["k"], order, "r").collect())
     got = sorted(tuple(r) for r in rank_within_split(df, ["k"], order, "r", partitions=7).collect())
     assert got == want
+
+
+def test_time_queries_do_not_depend_on_the_session_time_zone(spark, tiny):
+    names = ("session_summary", "hourly_event_counts", "daily_session_report", "midnight_crossing_sessions",
+             "top_orders_full", "daily_unique_sessions")
+    base = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append({n: sorted(map(tuple, getattr(queries, n)(spark, tiny).collect()), key=repr)
+                            for n in names})
+        assert results[0] == results[1] == results[2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", base)
