@@ -1,6 +1,9 @@
 """Hand-made rows for the cases the generated tables rarely or never hit:
 ties, nulls, rounding, anchors, JSON dirt, session boundaries and the
-order-report rules."""
+order-report rules.
+
+Every name, email, payload (including the deliberately cut-off JSON) and
+order below is made up for these tests."""
 
 from __future__ import annotations
 

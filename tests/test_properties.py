@@ -54,6 +54,7 @@ def reference(text, key):
 
 
 def test_payload_fields_match_the_json_module(spark):
+    # Random made-up payloads; some are deliberately cut off or not objects.
     rng = random.Random(7)
     rows = []
     for i in range(600):
