@@ -57,3 +57,41 @@ def test_hot_session_results_match_sql(spark, hot_root, name):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     ok, msg = frames_match(got, duckdb_result(statements()[name], hot_root))
     assert ok, msg
+
+
+ORDER_QUERIES = ["urgent_auto_orders_ranked", "last_urgent_order_date", "top_order_summary", "top_line_items",
+                 "top_line_items_columns", "top_orders_full", "top_orders_report", "customer_order_key_list"]
+SURVEY_QUERIES = ["customer_top_preferences", "customer_recipe_suggestions", "tag_popularity",
+                  "active_preference_counts", "dedupe_survey_answers", "unknown_survey_tags"]
+
+
+@pytest.fixture(scope="module")
+def hot_orders_root(spark, tmp_path_factory):
+    # Made-up orders: customer 1 holds a third of all urgent automobile orders.
+    rng = random.Random(5)
+    root = tmp_path_factory.mktemp("hot_orders")
+    customers = [(k, f"c{k}", 0, 0.0, "AUTOMOBILE" if k % 2 else "BUILDING") for k in range(1, 200)]
+    orders, lines = [], []
+    for o in range(6000):
+        cust = 1 if o % 3 == 0 else rng.randrange(1, 200)
+        orders.append((o, cust, "O", round(rng.uniform(10, 1000), 2), dt.datetime(1995, 1, 1) +
+                       dt.timedelta(days=rng.randrange(2000)), rng.choice(["1-URGENT", "2-HIGH"])))
+        for n in range(rng.randrange(0, 4)):
+            lines.append((o, rng.randrange(100), 1, n + 1, float(rng.randrange(1, 50)),
+                          round(rng.uniform(1, 900), 2), 0.0, 0.0, "N", "O", dt.datetime(1995, 1, 1)))
+    # Made-up survey: customer 1 gives a third of all answers.
+    survey = [(1 if i % 3 == 0 else rng.randrange(2, 300), rng.randrange(0, 20), rng.choice([True, False, None]))
+              for i in range(6000)]
+    tags = [(t, f" Tag{t % 12} ") for t in range(16)]
+    recipes = [(r, f"R{r}", [f'"TAG{r % 12}"', None]) for r in range(40)]
+    for name, data in (("customer", customers), ("orders", orders), ("lineitem", lines),
+                       ("customer_survey", survey), ("recipe_tags", tags), ("recipe", recipes)):
+        spark.createDataFrame(data, schema_of(name)).repartition(4).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("name", ORDER_QUERIES + SURVEY_QUERIES)
+def test_hot_customer_results_match_sql(spark, hot_orders_root, name):
+    got = getattr(queries, name)(spark, hot_orders_root).toPandas()
+    ok, msg = frames_match(got, duckdb_result(statements()[name], hot_orders_root))
+    assert ok, msg
