@@ -95,3 +95,41 @@ def test_hot_customer_results_match_sql(spark, hot_orders_root, name):
     got = getattr(queries, name)(spark, hot_orders_root).toPandas()
     ok, msg = frames_match(got, duckdb_result(statements()[name], hot_orders_root))
     assert ok, msg
+
+
+PLACE_QUERIES = ["nearest_supplier_report", "nearest_supplier_report_unrounded", "supplier_customer_load",
+                 "nearest_supplier_per_city", "customer_locations", "city_supplier_distances_within",
+                 "supplier_coverage_gaps", "unlocated_customers", "customer_anchor_distances"]
+
+
+@pytest.fixture(scope="module")
+def hot_places_root(spark, tmp_path_factory):
+    # Made-up gazetteer, customers and suppliers: a third of the addresses and
+    # of the suppliers sit in one town, HUBTON, TX.
+    rng = random.Random(9)
+    root = tmp_path_factory.mktemp("hot_places")
+    cities = [(1, "HUBTON", "TEXAS", "TX", (31.0, -97.0)), (2, "CHICAGO", "ILLINOIS", "IL", (41.8781, -87.6298)),
+              (3, "GARY", "INDIANA", "IN", (41.5934, -87.3464))]
+    cities += [(k, f"TOWN{k}", "S", rng.choice(["TX", "OK", "KS"]),
+                (rng.uniform(29, 40), rng.uniform(-104, -94))) for k in range(4, 300)]
+    names = [(c[1], c[3]) for c in cities]
+    customers = [(k, f"F{k % 7}", f"L{k % 11}", f"c{k}@example.test") for k in range(3000)]
+    addresses = []
+    for a in range(3000):
+        town, state = ("hubton ", "tx") if a % 3 == 0 else rng.choice(names + [("NOWHERE", "TX")])
+        addresses.append((a, rng.randrange(3000), town, state))
+    suppliers = []
+    for s in range(300):
+        town, state = ("HUBTON", "TX") if s % 3 == 0 else rng.choice(names)
+        suppliers.append((s, f"Supplier {s}", town, state))
+    for name, data in (("us_cities", cities), ("customer_data", customers), ("customer_address", addresses),
+                       ("supplier_info", suppliers)):
+        spark.createDataFrame(data, schema_of(name)).repartition(3).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("name", PLACE_QUERIES)
+def test_hot_town_results_match_sql(spark, hot_places_root, name):
+    got = getattr(queries, name)(spark, hot_places_root).toPandas()
+    ok, msg = frames_match(got, duckdb_result(statements()[name], hot_places_root))
+    assert ok, msg
