@@ -1,9 +1,14 @@
 """Toxicity scores: gradient-boosted trees over dense features of a text, with
-isotonic calibration, so that a score is a probability."""
+isotonic calibration, so that a score is a probability.
+
+One lexicon is fixed. A second one is learned from the labelled texts: word
+beginnings that toxic texts have far more often than others. It covers insults of
+languages, forums and fashions that the fixed one does not know."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -31,6 +36,14 @@ THREATS = "kill hurt hate destroy beat burn hang strangle stab shoot".split()
 PROFANITY = "fuck fucking fucked shit bullshit bitch bastard asshole cunt crap damn merde putain scheisse scheiße mierda puta".split()
 SECOND_PERSON = "you your yours yourself u ur tu toi vous votre du dich dir dein euch ihr usted ustedes tú vosotros".split()
 
+#: Lengths in characters of the word beginnings that can be learned; whole words
+#: count as well.
+BEGINNINGS = (4, 5, 6, 7)
+#: Log-likelihood ratio from which one is learned (12: odds of chance of about 1
+#: in 160,000), how much likelier than others a text with it must be toxic, and
+#: how many are learned at most.
+LEARN_FROM, LEARN_RATIO, LEARNED = 12.0, 3.0, 20_000
+
 #: Words between an insult and a form of address that count as close.
 NEAR = 5
 
@@ -43,7 +56,41 @@ _PLAIN = bytes.maketrans(b"@$!013457", b"asioieast")
 _UPPER, _PUNCTUATION = bytes(range(65, 91)), b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
-def features(text: bytes | None) -> list[float]:
+def beginnings(word: bytes) -> set[bytes]:
+    """The word and its beginnings, in UTF-8."""
+    if word.isascii():
+        return {word, *(word[:n] for n in BEGINNINGS)}
+    chars = word.decode("utf-8")
+    return {word, *(chars[:n].encode() for n in BEGINNINGS)}
+
+
+def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> frozenset[bytes]:
+    """Beginnings of words that mark toxic texts among the labelled ones."""
+
+    def count(batches):
+        n = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for label, text in zip(batch.label, batch.text):
+                n[label].update({b for w in set(words(text)) for b in beginnings(w)})
+        for label, counts in n.items():
+            yield pd.DataFrame({"term": list(counts), "label": label, "n": list(counts.values())})
+
+    rows = labelled.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("string").cast("binary").alias("text"))
+    texts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    if not texts.get(0) or not texts.get(1):
+        return frozenset()
+    share = F.lit(texts[1] / (texts[0] + texts[1]))
+    counts = rows.mapInPandas(count, "term binary, label int, n long").groupBy("term").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("p"), F.sum("n").alias("n"))
+    q = F.col("n") - F.col("p")
+    ratio = (F.col("p") * F.ln(F.col("p") / F.col("n") / share)
+             + F.when(q > 0, q * F.ln(q / F.col("n") / (1 - share))).otherwise(0.0))
+    found = (counts.where((F.col("p") > LEARN_RATIO * share * F.col("n")) & (ratio >= LEARN_FROM))
+             .orderBy(ratio.desc(), "term").limit(LEARNED).collect())
+    return frozenset(bytes(r.term) for r in found)
+
+
+def features(text: bytes | None, learned: frozenset[bytes] = frozenset()) -> list[float]:
     """Dense features of a whole UTF-8 text. Null counts as empty."""
     text = text or b""
     found = words(text)
@@ -53,48 +100,60 @@ def features(text: bytes | None) -> list[float]:
     disguised = _DISGUISED.findall(text)
     hidden = sum(w.translate(_PLAIN).lower() in _ANY for w in disguised)
     counts = [sum(w in s for _, w in held) for s in _SETS]
-    return [*(float(c) for c in counts), *(1000 * c / n for c in counts), float(len({w for _, w in held})), float(close),
+    different = set(found)
+    marked = sum(not learned.isdisjoint(beginnings(w)) for w in different) if learned else 0
+    return [float(marked), 1000 * marked / max(1, len(different)), *(float(c) for c in counts), *(1000 * c / n for c in counts), float(len({w for _, w in held})), float(close),
             1000 * len(disguised) / n, float(hidden), (size - len(text.translate(None, _UPPER))) / size if text else 0.0,
             (size - len(text.translate(None, _PUNCTUATION))) / size if text else 0.0, 1000 * text.count(b"!") / size,
             float(np.log1p(len(found)))]
 
 
-def features_column(text: Column) -> Column:
+def features_column(text: Column, learned: frozenset[bytes] = frozenset()) -> Column:
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t) for t in texts], dtype=object)
+        return pd.Series([features(t, learned) for t in texts], dtype=object)
 
     return of(text.cast("string").cast("binary"))
 
 
 class ToxicityModel:
-    """Trees and their calibration. Without labelled rows every score is 0."""
+    """A learned lexicon, trees and their calibration. Without labelled texts of
+    both kinds every score is 0."""
 
-    def __init__(self, trees=None, calibration=None) -> None:
-        self.trees, self.calibration = trees, calibration
+    def __init__(self, learned: frozenset[bytes] = frozenset(), trees=None, calibration=None) -> None:
+        self.learned, self.trees, self.calibration = learned, trees, calibration
 
     def score(self, df: DataFrame, features_col: str, score_col: str) -> DataFrame:
         """Replace the array ``features_col`` by ``score_col``."""
         if self.trees is None:
             return df.withColumn(score_col, F.lit(0.0)).drop(features_col)
-        raw = self.trees.getOrDefault("rawPredictionCol")
         vector, plain = self.trees.getOrDefault("featuresCol"), self.calibration.getOrDefault("featuresCol")
         out = self.trees.transform(df.withColumn(vector, array_to_vector(features_col)))
-        out = self.calibration.transform(out.withColumn(plain, vector_to_array(raw)[1]))
+        out = self.calibration.transform(out.withColumn(plain, vector_to_array(self.trees.getOrDefault("rawPredictionCol"))[1]))
         score = F.least(F.greatest(F.col(self.calibration.getOrDefault("predictionCol")), F.lit(0.0)), F.lit(1.0))
         return out.withColumn(score_col, score).select(*[c for c in df.columns if c != features_col], score_col)
 
 
-def train(labelled: DataFrame, features_col: str = "features", label_col: str = "toxic", key_col: str = "doc_id",
-          rows: int = TRAIN_ROWS, seed: int = 7) -> ToxicityModel:
-    """Fit on at most ``rows`` rows, chosen by a hash of their key. Three in
-    four of them grow the trees, the others calibrate. Rows without a label
-    teach nothing."""
-    chosen = (labelled.where(F.col(label_col).isin(0, 1)).withColumn("_order", F.xxhash64(key_col, F.lit(seed)))
-              .orderBy("_order", key_col).limit(rows)
-              .select(array_to_vector(features_col).alias("_tox_features"), F.col(label_col).cast("double").alias("label"),
-                      (F.pmod("_order", F.lit(4)) == 0).alias("held"))).checkpoint()
-    grow, calibrate = chosen.where(~F.col("held")), chosen.where("held")
+def held_out(key: Column) -> Column:
+    """True for the quarter of keys whose labels no model learns from."""
+    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, seed: int = 7) -> ToxicityModel:
+    """Fit on at most ``rows`` labelled documents that are not held out, chosen
+    by a hash of their id. Three in four of them give the lexicon and grow the
+    trees, the others calibrate. An id labelled several times counts as toxic if
+    any label says so; rows without an id or a label teach nothing."""
+    order = F.xxhash64("id", F.lit(seed))
+    known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+             .groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").alias("toxic")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    known = known.join(texts.select("id").distinct(), "id", "left_semi").orderBy(order, "id").limit(rows).checkpoint()
+    chosen = texts.join(known, "id").withColumn("held", F.pmod(order, F.lit(4)) == 0).checkpoint()
+    learned = learn_lexicon(chosen.where(~F.col("held")))
+    cases = chosen.select(array_to_vector(features_column(F.col("text"), learned)).alias("_tox_features"),
+                          F.col("toxic").cast("double").alias("label"), "held").checkpoint()
+    grow, calibrate = cases.where(~F.col("held")), cases.where("held")
     if grow.select("label").distinct().count() < 2 or calibrate.isEmpty():
         return ToxicityModel()
     trees = (GBTClassifier(featuresCol="_tox_features", labelCol="label", predictionCol="_tox_class", maxDepth=3, maxIter=20,
@@ -102,30 +161,17 @@ def train(labelled: DataFrame, features_col: str = "features", label_col: str =
              .setRawPredictionCol("_tox_raw").setProbabilityCol("_tox_probability").fit(grow))
     margin = trees.transform(calibrate).withColumn("_tox_margin", vector_to_array("_tox_raw")[1])
     calibration = IsotonicRegression(featuresCol="_tox_margin", labelCol="label", predictionCol="_tox_calibrated").fit(margin)
-    return ToxicityModel(trees, calibration)
-
-
-def held_out(key: Column) -> Column:
-    """True for the quarter of keys whose labels no model learns from."""
-    return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 4 == 2, F.lit(False))
-
-
-def fit_on_documents(featured: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Train on the labelled rows of ``featured`` (``doc_id``, ``features``)
-    that are not held out. An id labelled several times counts as toxic if any
-    label says so."""
-    known = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return train(featured.where(~held_out(F.col("doc_id"))).join(known, "doc_id"))
+    return ToxicityModel(learned, trees, calibration)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``held_out``, ``score``
     (0 to 1) and ``predicted``. A null text is scored as an empty one."""
     shared_dir(docs.sparkSession)
-    featured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), features_column(F.col("text")).alias("features")).checkpoint()
-    scored = fit_on_documents(featured, labels).score(featured, "features", "score")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
-                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    model = train(docs, labels)
+    featured = docs.select(F.col("doc_id").cast("long").alias("doc_id"), features_column(F.col("text"), model.learned).alias("features"))
+    return model.score(featured, "features", "score").select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -133,6 +179,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     rows."""
     shared_dir(docs.sparkSession)
     column, score = free_name(docs, "_features"), free_name(docs, "_score")
-    text = features_column(F.col("text"))
-    model = fit_on_documents(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("features")), labels)
-    return model.score(docs.withColumn(column, text), column, score).where(F.col(score) < THRESHOLD).select(*docs.columns)
+    model = train(docs, labels)
+    scored = model.score(docs.withColumn(column, features_column(F.col("text"), model.learned)), column, score)
+    return scored.where(F.col(score) < THRESHOLD).select(*docs.columns)

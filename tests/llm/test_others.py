@@ -115,11 +115,11 @@ def test_languages_of_held_out_texts(spark, small):
 
 
 def test_evidence_beside_the_text_decides_short_texts(spark):
-    """Made-up hosts: one German, one English; ``no`` is written in neither."""
+    """Made-up hosts: one German, one English."""
     rows = [("the cat and the dog", "en", "a.uk", "uk")] * 30 + [("der hund und die katze", "de", "b.de", "de")] * 30
     rows += [("xyz", None, "b.de", "de"), ("xyz", None, "a.uk", "uk"), ("xyz", "de-AT", None, None), ("123", "de", "b.de", "de"), (None, None, None, None)]
     df = spark.createDataFrame(rows, "text string, lang string, host string, suffix string")
-    found = language.identify(df, language.train_text_model(df), "text", "lang", "host", "suffix").where("text is null or text in ('xyz', '123')").collect()
+    found = language.identify(df, language.train_text_model(df.where("text like '% %'")), "text", "lang", "host", "suffix").where("text is null or text in ('xyz', '123')").collect()
     got = {(r.text, r.lang, r.host): r.language for r in found}
     assert got == {("xyz", None, "b.de"): "de", ("xyz", None, "a.uk"): "en", ("xyz", "de-AT", None): "de", ("123", "de", "b.de"): None, (None, None, None): None}
     empty = df.limit(0)
