@@ -97,6 +97,10 @@ def _forest(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
     return links
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def close_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` between the distinct ``fp`` of ``fingerprints`` such
     that links connect exactly what pairs within ``distance`` bits connect."""
@@ -106,7 +110,9 @@ def close_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
             links = {x for m in batch.members for x in _forest(np.asarray(m, np.int64), distance)}
             yield pd.DataFrame(sorted(links), columns=["a", "b"], dtype=np.int64)
 
-    keyed = fingerprints.select("fp", F.explode(_keys(F.col("fp"), distance)).alias("key"))
+    # Each fingerprint becomes many rows, so spread them first.
+    spread = fingerprints.select("fp").repartition(_partitions(fingerprints), "fp")
+    keyed = spread.select("fp", F.explode(_keys(F.col("fp"), distance)).alias("key"))
     groups = (keyed.groupBy("key.choice", "key.rest").agg(F.collect_list("fp").alias("members"))
               .where(F.size("members") > 1).select("members"))
     return groups.mapInPandas(verify, "a long, b long").distinct()
