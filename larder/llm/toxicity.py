@@ -149,7 +149,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, seed: int
              .groupBy(F.col("doc_id").cast("long").alias("id")).agg(F.max("toxic").alias("toxic")))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     known = known.join(texts.select("id").distinct(), "id", "left_semi").orderBy(order, "id").limit(rows).checkpoint()
-    chosen = texts.join(known, "id").withColumn("held", F.pmod(order, F.lit(4)) == 0).checkpoint()
+    # At most ``rows`` ids and labels, so every task can hold them.
+    chosen = texts.join(F.broadcast(known), "id").withColumn("held", F.pmod(order, F.lit(4)) == 0).checkpoint()
     learned = learn_lexicon(chosen.where(~F.col("held")))
     cases = chosen.select(array_to_vector(features_column(F.col("text"), learned)).alias("_tox_features"),
                           F.col("toxic").cast("double").alias("label"), "held").checkpoint()
