@@ -12,13 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, VariantType
 
 # JSON keys of an event payload that the reports read.
 PAYLOAD_FIELDS = ("event", "page", "recipe_id")
 
-_TEXT_MAP = MapType(StringType(), StringType())
-
 
 def with_payload_fields(df: DataFrame, payload: str = "event_details", fields: Sequence[str] = PAYLOAD_FIELDS,
                         names: Sequence[str] | None = None) -> DataFrame:
@@ -27,9 +25,11 @@ def with_payload_fields(df: DataFrame, payload: str = "event_details", fields: S
 
     ``json_tuple`` parses the text once for every key. A struct-typed
     ``from_json`` would read the same values, but the optimizer splits it into
-    one parse per referenced field.
+    one parse per referenced field. It also reads texts that merely start with
+    an object, so those that are no valid JSON are nulled first.
     """
-    return df.select("*", F.json_tuple(F.col(payload), *fields).alias(*(names or fields)))
+    valid = F.when(is_json_object(F.col(payload)), F.col(payload))
+    return df.select("*", F.json_tuple(valid, *fields).alias(*(names or fields)))
 
 
 def strip_stars(c: Column) -> Column:
@@ -38,9 +38,21 @@ def strip_stars(c: Column) -> Column:
 
 
 def payload_map(payload: Column) -> Column:
-    """All top-level keys of a JSON object as a text map; null unless the text
-    parses as a JSON object."""
-    return F.from_json(payload, _TEXT_MAP)
+    """All top-level keys of a JSON object as a text map; null unless the whole
+    text is one valid JSON object."""
+    return _only(payload, MapType(StringType(), StringType()))
+
+
+def payload_values(payload: Column) -> Column:
+    """Like ``payload_map``, with typed (variant) values."""
+    return _only(payload, MapType(StringType(), VariantType()))
+
+
+def _only(payload: Column, kind: DataType) -> Column:
+    """The text as one JSON value of type ``kind``, else null. Inside an array,
+    text behind the value makes the whole invalid instead of being ignored."""
+    inside = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(kind), {"allowSingleQuotes": "false"})
+    return F.when(F.size(inside) == 1, inside[0])
 
 
 def is_json_object(payload: Column) -> Column:
@@ -54,6 +66,6 @@ def payload_status(payload: Column) -> Column:
     return (
         F.when(payload.isNull(), F.lit("null_payload"))
         .when(is_json_object(payload), F.lit(None).cast("string"))
-        .when(F.try_parse_json(payload).isNotNull(), F.lit("not_object"))
+        .when(_only(payload, VariantType()).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("invalid_json"))
     )

@@ -12,21 +12,37 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _by_character(c: Column, whole: Column, one) -> Column:
+    """``whole`` for ASCII text, else ``one`` of each character."""
+    return F.when(c.rlike(r"^[\x00-\x7F]*$"), whole).otherwise(F.array_join(F.transform(F.split(c, ""), one), ""))
+
+
+def simple_upper(c: Column) -> Column:
+    """Upper case character by character; one whose upper case is longer stays,
+    such as ``ß``."""
+    return _by_character(c, F.upper(c), lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x))
+
+
+def simple_lower(c: Column) -> Column:
+    """Lower case character by character, regardless of its neighbours."""
+    return _by_character(c, F.lower(c), lambda x: F.substring(F.lower(x), 1, 1))
+
+
 def norm_key(c: ColumnOrName) -> Column:
     """Strip leading and trailing U+0020 spaces and upper-case; null stays null.
 
     Spark's ``trim`` removes only the ASCII space, so tabs and no-break spaces
     survive and still distinguish keys.
     """
-    return F.upper(F.trim(_col(c)))
+    return simple_upper(F.trim(_col(c)))
 
 
 def lower_key(c: ColumnOrName) -> Column:
     """Strip leading and trailing U+0020 spaces and lower-case; null stays null."""
-    return F.lower(F.trim(_col(c)))
+    return simple_lower(F.trim(_col(c)))
 
 
 def clean_recipe_tag(c: ColumnOrName) -> Column:
     """A recipe tag as recipes and surveys compare it: every double quote
     removed, then outer spaces trimmed, then lower-cased."""
-    return F.lower(F.trim(F.replace(_col(c), F.lit('"'), F.lit(""))))
+    return simple_lower(F.trim(F.replace(_col(c), F.lit('"'), F.lit(""))))

@@ -18,23 +18,11 @@ def attach_count(df: DataFrame, facts: DataFrame, key: str, where: Column | None
     return df.join(counts, key, "left")
 
 
-# Largest number of per-place answers that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def assign_by_place(entities: DataFrame, per_place: DataFrame, on: Sequence[str],
-                    max_answers: int | None = None) -> DataFrame:
+def assign_by_place(entities: DataFrame, per_place: DataFrame, on: Sequence[str]) -> DataFrame:
     """Give every entity the answer computed once for its place; entities of a
-    place without an answer keep nulls.
-
-    ``max_answers`` is a proven upper bound on the rows of ``per_place`` (for
-    example the row count of the gazetteer it was computed from). When it is
-    at most ``BROADCAST_ROW_LIMIT`` the answers are broadcast: they are then
-    computed once, and later passes over the entities, such as the sampling of
-    a final sort, do not recompute them. Otherwise both sides are shuffled.
-    """
-    small = max_answers is not None and max_answers <= BROADCAST_ROW_LIMIT
-    return entities.join(F.broadcast(per_place) if small else per_place, list(on), "left")
+    place without an answer keep nulls. Spark broadcasts the answers if their
+    bytes allow it."""
+    return entities.join(per_place, list(on), "left")
 
 
 def suggest_by_tag(df: DataFrame, tag_col: str, tagged_items: DataFrame, item_tag_col: str,

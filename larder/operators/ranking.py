@@ -8,6 +8,8 @@ most n rows per group; a hot group costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,13 +101,15 @@ def rank_within_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *[F.col(k).asc() for k in keys], *order_by).checkpoint()
     pieces = ranged.withColumn("_piece", F.spark_partition_id())
     local = rank_within(pieces, ["_piece", *keys], order_by, "_local")
     counts = pieces.groupBy("_piece", *keys).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    out = local.join(offsets, ["_piece", *keys])
+    # Null keys form a group too.
+    same = reduce(and_, [local[k].eqNullSafe(offsets[k]) for k in keys], local["_piece"] == offsets["_piece"])
+    out = local.join(offsets, same).select(*[local[c] for c in local.columns], "_offset")
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_piece", "_local", "_offset")

@@ -22,7 +22,7 @@ def customer_360(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
     best = F.min_by(F.struct("supplier_id", "distance_miles"),
                     F.struct(F.col("distance_miles").isNull().alias("n"), F.col("distance_miles").alias("d"),
                              F.col("supplier_id").alias("s")))
-    places = assign_by_place(located, per_city, KEYS, max_answers=cities.count()).groupBy("customer_id").agg(
+    places = assign_by_place(located, per_city, KEYS).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("located_addresses"), best.alias("_best"))
     prefs = customer_top_preferences(survey, tags).select("customer_id", "preference_1")
     sugg = recipe_for_tag(recipes).where(F.col("recipe_tag").isNotNull()).select(

@@ -135,16 +135,9 @@ def supplier_locations(suppliers: DataFrame, cities: DataFrame) -> DataFrame:
     return placed.select("supplier_id", "supplier_name", *KEYS, "geo_location")
 
 
-# Gazetteer cities per task of the nearest-supplier search.
-CITIES_PER_SEARCH_TASK = 2000
-
-
 def search_partitions(cities: DataFrame) -> int:
-    """Tasks for the nearest-supplier search: one per
-    ``CITIES_PER_SEARCH_TASK`` gazetteer rows, at most the cluster's cores."""
-    spark = cities.sparkSession
-    rows = cities.count()
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // CITIES_PER_SEARCH_TASK + 1))
+    """Tasks for the nearest-supplier search: as many as shuffles have."""
+    return int(cities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _lowest_supplier(suppliers: DataFrame) -> Column:
@@ -201,11 +194,11 @@ def nearest_supplier_per_city_approx(cities: DataFrame, suppliers: DataFrame) ->
 def nearest_supplier_report(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
                             suppliers: DataFrame, rank_scale: int | None = 1) -> DataFrame:
     """One row per placed customer address with its city's nearest supplier and
-    the rounded miles, sorted by last name, then first name."""
+    the rounded miles, sorted by last name, first name and customer id. The id
+    lets a sort split the rows of a common or missing name."""
     located = customer_locations(customers, addresses, cities)
     per_city = nearest_supplier_per_city(cities, suppliers, rank_scale)
-    # One answer per gazetteer key, so the gazetteer's row count bounds them.
-    report = assign_by_place(located, per_city, KEYS, max_answers=cities.count()).select(
+    report = assign_by_place(located, per_city, KEYS).select(
         "customer_id",
         F.col("first_name").alias("customer_first_name"),
         F.col("last_name").alias("customer_last_name"),
@@ -214,7 +207,7 @@ def nearest_supplier_report(customers: DataFrame, addresses: DataFrame, cities:
         F.col("distance_miles").alias("distance_to_supplier_miles"),
     )
     return report.orderBy(F.col("customer_last_name").asc_nulls_last(),
-                          F.col("customer_first_name").asc_nulls_last())
+                          F.col("customer_first_name").asc_nulls_last(), "customer_id")
 
 
 def supplier_customer_load(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
@@ -223,8 +216,7 @@ def supplier_customer_load(customers: DataFrame, addresses: DataFrame, cities: D
     supplier, their distinct customers and the farthest rounded distance."""
     located = customer_locations(customers, addresses, cities).select("customer_id", *KEYS)
     per_city = nearest_supplier_per_city(cities, suppliers)
-    served = assign_by_place(located, per_city.select(*KEYS, "supplier_id", "distance_miles"), KEYS,
-                             max_answers=cities.count()).where(F.col("supplier_id").isNotNull())
+    served = assign_by_place(located, per_city.select(*KEYS, "supplier_id", "distance_miles"), KEYS).where(F.col("supplier_id").isNotNull())
     load = served.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("addresses"),
         F.count_distinct("customer_id").alias("customers"),
@@ -315,7 +307,7 @@ def supplier_coverage_gaps(customers: DataFrame, addresses: DataFrame, cities: D
     Shows where supplier recruitment would shorten deliveries."""
     located = customer_locations(customers, addresses, cities).select("customer_id", *KEYS)
     per_city = nearest_supplier_per_city(cities, suppliers).select(*KEYS, "distance_miles")
-    served = assign_by_place(located, per_city, KEYS, max_answers=cities.count())
+    served = assign_by_place(located, per_city, KEYS)
     far = F.col("distance_miles").isNull() | (F.col("distance_miles") > max_miles)
     return served.groupBy("state_abbr").agg(
         F.count(F.lit(1)).alias("addresses"),

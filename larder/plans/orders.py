@@ -40,11 +40,20 @@ def matching_orders(customer: DataFrame, orders: DataFrame, segment: str = SEGME
                     priority: str = PRIORITY) -> DataFrame:
     """Orders of customers in ``segment`` with priority ``priority`` (exact,
     case-sensitive, untrimmed), with the order date as a calendar date."""
-    seg = customer.where(F.col("c_mktsegment") == segment).select("c_custkey")
-    urgent = orders.where(F.col("o_orderpriority") == priority).select(
-        "o_orderkey", "o_custkey", "o_totalprice", F.to_date("o_orderdate").alias("o_orderdate"))
-    return urgent.join(seg, urgent["o_custkey"] == seg["c_custkey"]).select(
-        "c_custkey", "o_orderkey", "o_totalprice", "o_orderdate")
+    return in_segment(orders_of_priority(orders, priority), customer, segment)
+
+
+def orders_of_priority(orders: DataFrame, priority: str = PRIORITY) -> DataFrame:
+    """Orders with priority ``priority`` under their customer's key."""
+    return orders.where(F.col("o_orderpriority") == priority).select(
+        F.col("o_custkey").alias("c_custkey"), "o_orderkey", "o_totalprice", F.to_date("o_orderdate").alias("o_orderdate"))
+
+
+def in_segment(df: DataFrame, customer: DataFrame, segment: str = SEGMENT) -> DataFrame:
+    """Rows of ``df`` whose ``c_custkey`` is a customer in ``segment``. Figures
+    per customer are computed first and joined here at one row each, so a
+    customer with many orders is combined before any shuffle."""
+    return df.join(customer.where(F.col("c_mktsegment") == segment).select("c_custkey"), "c_custkey")
 
 
 def _price_order() -> list[F.Column]:
@@ -99,30 +108,35 @@ def top_line_columns(top_lines: DataFrame, item_key: str = "l_orderkey", n: int
                            extra=[F.count(F.lit(1)).alias("_lines")])
 
 
-REPORT_COLUMNS = ["c_custkey", "last_order_date", "order_numbers", "total_spent"] + [
-    f"part_{i}_{m}" for i in range(1, TOP_N + 1) for m in ("key", "quantity", "total_spent")]
+def report_columns(n: int = TOP_N) -> list[str]:
+    return ["c_custkey", "last_order_date", "order_numbers", "total_spent"] + [
+        f"part_{i}_{m}" for i in range(1, n + 1) for m in ("key", "quantity", "total_spent")]
 
 
 def top_orders_full(customer: DataFrame, orders: DataFrame, lineitem: DataFrame,
-                    item_key: str = "l_orderkey", min_lines: int = 1) -> DataFrame:
-    """The urgent-orders report for every customer with a matching order that
-    has a line item, unsorted. ``item_key`` picks what identifies a top line;
+                    item_key: str = "l_orderkey", min_lines: int = 1, segment: str = SEGMENT,
+                    priority: str = PRIORITY, n: int = TOP_N) -> DataFrame:
+    """The urgent-orders report for every customer in ``segment`` with an order
+    of ``priority`` that has a line item, unsorted, with the ``n`` dearest
+    orders and lines. ``item_key`` picks what identifies a top line;
     ``min_lines`` keeps only customers with at least that many lines."""
-    matching = matching_orders(customer, orders)
-    lines_wide = top_line_columns(top_line_items(matching_lines(matching, lineitem)), item_key)
+    chosen = orders_of_priority(orders, priority)
+    lines_wide = top_line_columns(top_line_items(matching_lines(in_segment(chosen, customer, segment), lineitem), n),
+                                  item_key, n)
     if min_lines > 1:
         lines_wide = lines_wide.where(F.col("_lines") >= min_lines)
-    report = (last_order_dates(matching).join(top_order_summary(matching), "c_custkey")
+    report = (last_order_dates(chosen).join(top_order_summary(chosen, n), "c_custkey")
               .join(lines_wide, "c_custkey"))
-    return report.select(*REPORT_COLUMNS)
+    return report.select(*report_columns(n))
 
 
 def top_orders_report(customer: DataFrame, orders: DataFrame, lineitem: DataFrame,
                       item_key: str = "l_orderkey", min_lines: int = 1,
-                      rows: int = REPORT_ROWS) -> DataFrame:
+                      rows: int = REPORT_ROWS, segment: str = SEGMENT, priority: str = PRIORITY,
+                      n: int = TOP_N) -> DataFrame:
     """The first ``rows`` customers of the full report by last order date
     (newest first), then customer key."""
-    full = top_orders_full(customer, orders, lineitem, item_key, min_lines)
+    full = top_orders_full(customer, orders, lineitem, item_key, min_lines, segment, priority, n)
     return full.orderBy(F.col("last_order_date").desc_nulls_last(), F.col("c_custkey").asc()).limit(rows)
 
 

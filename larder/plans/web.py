@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.payload import payload_map, payload_status
+from larder.functions.payload import payload_map, payload_status, payload_values
 from larder.functions.timecols import seconds_crossed
 from larder.operators.dedupe import drop_repeated_events
 from larder.operators.ranking import rank_within_split
@@ -82,12 +82,12 @@ def event_payload_keys_lenient(activity: DataFrame) -> DataFrame:
 def payload_key_counts(activity: DataFrame) -> DataFrame:
     """Per top-level key: rows holding it, rows where it is JSON null and rows
     where it is a nested object or array."""
-    kv = activity.select(F.explode(payload_map(F.col("event_details"))))
-    nested = (F.col("value").startswith("{") | F.col("value").startswith("[")) & \
-        F.try_parse_json(F.col("value")).isNotNull()
+    kv = activity.select(F.explode(payload_values(F.col("event_details"))))
+    kind = F.schema_of_variant("value")
+    nested = kind.startswith("OBJECT") | kind.startswith("ARRAY")
     return kv.groupBy("key").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(F.col("value").isNull() | (kind == "VOID")).alias("null_values"),
         F.count_if(nested).alias("object_values"),
     )
 

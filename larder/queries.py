@@ -28,12 +28,12 @@ def urgent_auto_orders_ranked(spark: SparkSession, root: str) -> DataFrame:
 
 def last_urgent_order_date(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _orders.last_order_dates(_orders.matching_orders(t.customer, t.orders))
+    return _orders.in_segment(_orders.last_order_dates(_orders.orders_of_priority(t.orders)), t.customer)
 
 
 def top_order_summary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return _orders.top_order_summary(_orders.matching_orders(t.customer, t.orders))
+    return _orders.in_segment(_orders.top_order_summary(_orders.orders_of_priority(t.orders)), t.customer)
 
 
 def top_line_items(spark: SparkSession, root: str) -> DataFrame:

@@ -68,29 +68,25 @@ COUNT_STATE = "event_date date, recipe_id string, events bigint"
 def refresh_daily_report(spark: SparkSession, state_dir: str, files: Sequence[str]) -> DataFrame:
     """Bring the report in ``state_dir`` up to date with every file in
     ``files`` (already-consumed files are skipped) and return it."""
-    done = versions.committed(spark, state_dir)
-    seen = {f for entry in done.values() for f in entry.get("file", [])}
-    new = [f for f in files if f not in seen]
+    new = versions.not_committed(spark, state_dir, files)
     if not new:
         report = current_report(spark, state_dir)
         if report is None:
             raise ValueError("no input files")
         return report
     rows = spark.read.schema(schema_of("website_activity")).parquet(*new)
-    return merge_rows(spark, state_dir, rows, new, done)
+    return merge_rows(spark, state_dir, rows, new)
 
 
-def merge_rows(spark: SparkSession, state_dir: str, rows: DataFrame, inputs: Sequence[str],
-               done: dict[int, dict[str, list[str]]] | None = None) -> DataFrame:
+def merge_rows(spark: SparkSession, state_dir: str, rows: DataFrame, files: Sequence[str]) -> DataFrame:
     """Merge new website-log ``rows`` into the state and report in
-    ``state_dir`` and commit them under the names ``inputs`` (file paths or
-    batch markers), which later runs skip. Returns the new report."""
-    done = versions.committed(spark, state_dir) if done is None else done
-    new = list(inputs)
-    prev = max(done) if done else None
-    version = 0 if prev is None else prev + 1
-    old_sessions = _by_date(done[prev]["sessions"]) if prev is not None else {}
-    old_counts = _by_date(done[prev]["recipes"]) if prev is not None else {}
+    ``state_dir`` and commit the ``files`` they came from, which later runs
+    skip. Returns the new report."""
+    prev, state = versions.newest(spark, state_dir)
+    version = prev + 1
+    # A kind is missing as long as no row of it has arrived.
+    old_sessions = _by_date(state.get("sessions", []))
+    old_counts = _by_date(state.get("recipes", []))
 
     events = extract_events(rows)
     batch_sessions = session_aggregates(events)
@@ -125,28 +121,32 @@ def merge_rows(spark: SparkSession, state_dir: str, rows: DataFrame, inputs: Seq
     day_sessions = _read(spark, [sessions[d] for d in touched if d in sessions], SESSION_STATE).drop("session_date")
     day_counts = _read(spark, [counts[d] for d in touched if d in counts], COUNT_STATE)
     refreshed = report_from_aggregates(day_sessions, day_counts)
-    if prev is not None:
-        old_report = spark.read.parquet(done[prev]["report"][0])
+    if "report" in state:
+        old_report = spark.read.parquet(state["report"][0])
         refreshed = old_report.where(~F.col("session_date").cast("string").isin(touched)).unionByName(refreshed)
     report_path = versions.new_folder(state_dir, f"report-v{version}")
     refreshed.select(*REPORT_COLUMNS).orderBy("session_date").write.parquet(report_path)
     versions.commit(spark, state_dir, version, {"sessions": list(sessions.values()),
                                                 "recipes": list(counts.values()),
-                                                "report": [report_path], "file": new})
+                                                "report": [report_path], versions.INPUT: list(files)})
     return spark.read.parquet(report_path)
 
 
-def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of the log (as ``foreachBatch`` hands it over);
-    a batch already committed under its id is skipped, so a replay after a
-    failure changes nothing."""
-    marker = f"batch:{batch_id}"
-    done = versions.committed(spark, state_dir)
-    if any(marker in entry.get("file", []) for entry in done.values()) or batch.isEmpty():
-        return
+# Column of a micro-batch that names the file a row came from.
+SOURCE_FILE = "source_file"
+
+
+def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> None:
+    """Merge one micro-batch of the log, as ``foreachBatch`` hands it over, with
+    each row's file in ``SOURCE_FILE``. Rows of files that are committed already
+    are skipped, so neither a replay after a failure nor a new checkpoint with
+    other batches loses or repeats a row."""
     batch.persist()
     try:
-        merge_rows(spark, state_dir, batch, [marker], done)
+        files = [r[0] for r in batch.select(SOURCE_FILE).distinct().orderBy(SOURCE_FILE).collect()]
+        new = versions.not_committed(spark, state_dir, files)
+        if new:
+            merge_rows(spark, state_dir, batch.where(F.col(SOURCE_FILE).isin(new)).drop(SOURCE_FILE), new)
     finally:
         batch.unpersist()
 

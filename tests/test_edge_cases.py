@@ -14,6 +14,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_M, great_circle_m
+from larder.functions.payload import payload_status, with_payload_fields
+from larder.functions.text import lower_key, norm_key
+from larder.operators.ranking import rank_within_split
 from larder.plans import locations, orders, preferences, web
 from larder.sources.schemas import schema_of
 
@@ -40,8 +43,8 @@ def test_dedupe_keeps_one_row_per_normalised_key(spark):
                                         city(3, "Salem", "MA", 42.5, -70.9)])
     got = sorted(r["city_id"] for r in locations.dedupe_cities(cities).collect())
     assert got == [1, 3]
-    again = locations.dedupe_cities(cities)
-    assert again.count() == locations.dedupe_cities(cities).count()
+    reversed_rows = cities.orderBy(F.desc("city_id"))
+    assert sorted(r["city_id"] for r in locations.dedupe_cities(reversed_rows).collect()) == [1, 3]
 
 
 def test_great_circle_values(spark):
@@ -291,3 +294,37 @@ def test_order_report_variants(spark):
     assert by_part["part_1_key"] == 7
     ordered = [r["c_custkey"] for r in orders.top_orders_report(*world).collect()]
     assert ordered == [1, 2]
+
+
+# Made-up payloads, most of them deliberately malformed.
+PAYLOADS = [
+    ('{"event":"search"}', "search", None), (' {"event":"view_page"} ', "view_page", None), ('{"event":null}', None, None),
+    ('{"event":"search"} junk', None, "invalid_json"), ('{"event":"search"}}', None, "invalid_json"),
+    ("{'event':'search'}", None, "invalid_json"), ('{"event":"a\tb"}', None, "invalid_json"),
+    ('{"event":1},{"event":2}', None, "invalid_json"), ("", None, "invalid_json"), ('{"event":"sea', None, "invalid_json"),
+    ("[1]", None, "not_object"), ("5", None, "not_object"), ("null", None, "not_object"), (None, None, "null_payload"),
+]
+
+
+def test_only_valid_json_objects_are_read(spark):
+    df = spark.createDataFrame([(i, p) for i, (p, _, _) in enumerate(PAYLOADS)], "i int, p string")
+    read = with_payload_fields(df, "p", ["event"]).withColumn("status", payload_status(F.col("p"))).orderBy("i").collect()
+    assert [(r["p"], r["event"], r["status"]) for r in read] == PAYLOADS
+
+
+def test_text_that_looks_like_json_is_no_nested_value(spark):
+    df = spark.createDataFrame([('{"a":"[1]","b":[1],"c":{},"d":null}',), ('{"a":"{}","b":"x"}',)], "event_details string")
+    got = {r["key"]: (r["events"], r["null_values"], r["object_values"]) for r in web.payload_key_counts(df).collect()}
+    assert got == {"a": (2, 0, 0), "b": (2, 0, 1), "c": (1, 0, 1), "d": (1, 1, 0)}
+
+
+def test_case_is_mapped_character_by_character(spark):
+    df = spark.createDataFrame([(" Straße ",), ("ñandú",), ("İSΣ",), (None,)], "t string")
+    got = [tuple(r) for r in df.select(norm_key("t"), lower_key("t")).collect()]
+    assert got == [("STRAßE", "straße"), ("ÑANDÚ", "ñandú"), ("İSΣ", "isσ"), (None, None)]
+
+
+def test_split_ranking_keeps_null_keys(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), (7, 2)], "k int, v int")
+    got = {(r["k"], r["v"], r["rank"]) for r in rank_within_split(df, ["k"], [F.col("v").asc()]).collect()}
+    assert got == {(None, 1, 1), (None, 3, 2), (7, 2, 1)}

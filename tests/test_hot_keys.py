@@ -11,7 +11,7 @@ import random
 import pytest
 
 import larder.queries as queries
-from larder.compare import duckdb_result, frames_match
+from tests.compare import duckdb_result, frames_match
 from larder.plans.sql import statements
 from larder.sources.schemas import schema_of
 

@@ -4,7 +4,7 @@ keeps the sorted reports in order, and counts unreadable payloads."""
 from __future__ import annotations
 
 from larder import jobs, queries
-from larder.compare import frames_match
+from tests.compare import frames_match
 from larder.functions.payload import payload_status
 from larder.sources.tables import Tables
 from pyspark.sql import functions as F

@@ -7,7 +7,7 @@ from __future__ import annotations
 import pytest
 
 import larder.queries as queries
-from larder.compare import duckdb_result, frames_match
+from tests.compare import duckdb_result, frames_match
 from larder.plans.sql import statements
 
 SQL = statements()

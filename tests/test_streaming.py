@@ -6,10 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from larder.compare import frames_match
+import pytest
+from pyspark.sql import functions as F
+
 from larder.plans import web
 from larder.sources.schemas import schema_of
-from larder.streaming import daily_report, events_load, incremental
+from larder.streaming import daily_report, events_load, incremental, versions
+from tests.compare import frames_match
 
 # Made-up website events: three arrival files. The last file holds a copy of
 # event 2, an event that moves session "a" to an earlier start date, a bad
@@ -97,13 +100,57 @@ def test_incremental_refresh_from_a_folder_skips_consumed_files(spark, tmp_path)
     assert len(first) >= 1
 
 
+def batch_of(spark, files):
+    return all_rows(spark, files).select("*", F.col("_metadata.file_path").alias(incremental.SOURCE_FILE))
+
+
+def assert_report(spark, got, files):
+    ok, msg = frames_match(got.toPandas(), web.daily_session_report(all_rows(spark, files)).toPandas())
+    assert ok, msg
+
+
 def test_replayed_micro_batch_is_skipped(spark, tmp_path):
     state = str(tmp_path / "state")
     files = write_arrivals(spark, str(tmp_path / "in"), 3)
-    for i, f in enumerate(files):
-        incremental.merge_batch(spark, state, all_rows(spark, [f]), i)
-    incremental.merge_batch(spark, state, all_rows(spark, [files[1]]), 1)
-    got = incremental.current_report(spark, state).toPandas()
-    want = web.daily_session_report(all_rows(spark, files)).toPandas()
-    ok, msg = frames_match(got, want)
-    assert ok, msg
+    for f in files:
+        incremental.merge_batch(spark, state, batch_of(spark, [f]))
+    incremental.merge_batch(spark, state, batch_of(spark, [files[1]]))
+    assert_report(spark, incremental.current_report(spark, state), files)
+
+
+def test_new_checkpoint_with_other_batches_loses_nothing(spark, tmp_path):
+    source, report = str(tmp_path / "in"), str(tmp_path / "report")
+    write_arrivals(spark, source, 2)
+    daily_report.start_daily_report_stream(spark, source, report, str(tmp_path / "first")).awaitTermination()
+    files = write_arrivals(spark, source, 3)
+    daily_report.start_daily_report_stream(spark, source, report, str(tmp_path / "second"),
+                                           max_files_per_trigger=2).awaitTermination()
+    assert_report(spark, daily_report.read_report(spark, report), files)
+
+
+def test_first_batch_without_recipe_events(spark, tmp_path):
+    """Made-up events: only a search arrives before the first commit."""
+    folder, state = str(tmp_path / "in"), str(tmp_path / "state")
+    row = (9, "z", None, dt.datetime(2024, 3, 1, 8), '{"event": "search"}')
+    spark.createDataFrame([row], schema_of("website_activity")).coalesce(1).write.parquet(f"{folder}/arrival-0-search")
+    first = sorted(spark.read.parquet(f"{folder}/arrival-0-search").inputFiles())
+    incremental.refresh_daily_report(spark, state, first)
+    files = first + write_arrivals(spark, folder, 3)
+    assert_report(spark, incremental.refresh_daily_report(spark, state, files), files)
+
+
+def test_unreadable_commit_log_is_an_error(spark, tmp_path):
+    """The log file is deliberately corrupt."""
+    state, files = tmp_path / "state", write_arrivals(spark, str(tmp_path / "in"), 1)
+    (state / "log").mkdir(parents=True)
+    (state / "log" / "part-0.parquet").write_bytes(b"no parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        incremental.refresh_daily_report(spark, str(state), files)
+
+
+def test_only_the_newest_version_reaches_the_driver(spark, tmp_path):
+    state = str(tmp_path / "state")
+    for n in range(5):
+        versions.commit(spark, state, n, {"report": [f"r{n}"], versions.INPUT: [f"f{n}"]})
+    assert versions.newest(spark, state) == (4, {"report": ["r4"]})
+    assert versions.not_committed(spark, state, ["f9", "f0", "f7", "f4"]) == ["f9", "f7"]
