@@ -111,7 +111,7 @@ def close_links(fingerprints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
             yield pd.DataFrame(sorted(links), columns=["a", "b"], dtype=np.int64)
 
     # Each fingerprint becomes many rows, so spread them first.
-    spread = fingerprints.select("fp").repartition(_partitions(fingerprints), "fp")
+    spread = fingerprints.select("fp").repartition(_partitions(fingerprints))
     keyed = spread.select("fp", F.explode(_keys(F.col("fp"), distance)).alias("key"))
     groups = (keyed.groupBy("key.choice", "key.rest").agg(F.collect_list("fp").alias("members"))
               .where(F.size("members") > 1).select("members"))

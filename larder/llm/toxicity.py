@@ -40,9 +40,9 @@ SECOND_PERSON = "you your yours yourself u ur tu toi vous votre du dich dir dein
 #: count as well.
 BEGINNINGS = (4, 5, 6, 7)
 #: Log-likelihood ratio from which one is learned (12: odds of chance of about 1
-#: in 160,000), how much likelier than others a text with it must be toxic, and
-#: how many are learned at most.
-LEARN_FROM, LEARN_RATIO, LEARNED = 12.0, 3.0, 20_000
+#: in 160,000), the share of toxic texts among those that have it, and how many
+#: are learned at most.
+LEARN_FROM, LEARN_SHARE, LEARNED = 12.0, 0.9, 20_000
 
 #: Words between an insult and a form of address that count as close.
 NEAR = 5
@@ -85,13 +85,14 @@ def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str =
     q = F.col("n") - F.col("p")
     ratio = (F.col("p") * F.ln(F.col("p") / F.col("n") / share)
              + F.when(q > 0, q * F.ln(q / F.col("n") / (1 - share))).otherwise(0.0))
-    found = (counts.where((F.col("p") > LEARN_RATIO * share * F.col("n")) & (ratio >= LEARN_FROM))
+    found = (counts.where((F.col("p") >= LEARN_SHARE * F.col("n")) & (ratio >= LEARN_FROM))
              .orderBy(ratio.desc(), "term").limit(LEARNED).collect())
     return frozenset(bytes(r.term) for r in found)
 
 
-def features(text: bytes | None, learned: frozenset[bytes] = frozenset()) -> list[float]:
-    """Dense features of a whole UTF-8 text. Null counts as empty."""
+def features(text: bytes | None, learned: frozenset[bytes] = frozenset(), seen: dict[bytes, bool] | None = None) -> list[float]:
+    """Dense features of a whole UTF-8 text. Null counts as empty. ``seen``
+    remembers which words begin as a ``learned`` one does."""
     text = text or b""
     found = words(text)
     n, size = max(1, len(found)), max(1, len(text))
@@ -101,7 +102,9 @@ def features(text: bytes | None, learned: frozenset[bytes] = frozenset()) -> lis
     hidden = sum(w.translate(_PLAIN).lower() in _ANY for w in disguised)
     counts = [sum(w in s for _, w in held) for s in _SETS]
     different = set(found)
-    marked = sum(not learned.isdisjoint(beginnings(w)) for w in different) if learned else 0
+    seen = {} if seen is None else seen
+    seen.update({w: not learned.isdisjoint(beginnings(w)) for w in different - seen.keys()})
+    marked = sum(map(seen.__getitem__, different))
     return [float(marked), 1000 * marked / max(1, len(different)), *(float(c) for c in counts), *(1000 * c / n for c in counts), float(len({w for _, w in held})), float(close),
             1000 * len(disguised) / n, float(hidden), (size - len(text.translate(None, _UPPER))) / size if text else 0.0,
             (size - len(text.translate(None, _PUNCTUATION))) / size if text else 0.0, 1000 * text.count(b"!") / size,
@@ -111,7 +114,8 @@ def features(text: bytes | None, learned: frozenset[bytes] = frozenset()) -> lis
 def features_column(text: Column, learned: frozenset[bytes] = frozenset()) -> Column:
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t, learned) for t in texts], dtype=object)
+        seen: dict[bytes, bool] = {}
+        return pd.Series([features(t, learned, seen) for t in texts], dtype=object)
 
     return of(text.cast("string").cast("binary"))
 
