@@ -31,7 +31,7 @@ from larder.llm.common import tokenizer_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words that a worker remembers, and words in one query.
-KNOWN_WORDS, QUERY_WORDS = 400_000, 50_000
+KNOWN_WORDS, QUERY_WORDS = 400_000, 20_000
 #: Characters of text handled together.
 _CHARS = 4_000_000
 
