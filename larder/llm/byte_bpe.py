@@ -31,9 +31,9 @@ from larder.llm.common import tokenizer_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words that a worker remembers, and words in one query.
-KNOWN_WORDS, QUERY_WORDS = 400_000, 20_000
+KNOWN_WORDS, QUERY_WORDS = 200_000, 10_000
 #: Characters of text handled together.
-_CHARS = 4_000_000
+_CHARS = 2_000_000
 
 # Runs between white space with the one space before them, and white space. The
 # pattern never joins text across these borders, so each distinct run is cut
@@ -51,7 +51,7 @@ with recursive parts(word, pos, token, done) as (
             select l.word, min((m.token::bigint << 32) | l.pos) as pair
             from live l
             join live r on r.word = l.word and r.pos = l.pos + 1
-            join merges m on m.a = l.token and m.b = r.token
+            join merges m on m.pair = (l.token::bigint << 32 | r.token)
             group by l.word)
         select p.word,
                case when p.pos > (pair & 4294967295) then p.pos - 1 else p.pos end,
@@ -74,10 +74,10 @@ class Codec:
 
     def __init__(self, file: bytes, pattern: str = PATTERN) -> None:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file.splitlines()) if a}
-        merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
+        merges = [(ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
-        self._table("merges", {c: [m[i] for m in merges] for i, c in enumerate(("a", "b", "token"))})
+        self._table("merges", {"pair": np.array([m[0] for m in merges], np.int64), "token": [m[1] for m in merges]})
         self._table("vocabulary", {"token": list(ranks.values()), "spelling": [t.hex() for t in ranks]})
         self.byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.opens = np.zeros(max(ranks.values()) + 1, bool)  # tokens that start with a space
