@@ -103,7 +103,7 @@ def features(text: bytes | None, learned: frozenset[bytes] = frozenset(), seen:
     counts = [sum(w in s for _, w in held) for s in _SETS]
     different = set(found)
     seen = {} if seen is None else seen
-    seen.update({w: not learned.isdisjoint(beginnings(w)) for w in different - seen.keys()})
+    seen.update({w: not learned.isdisjoint(beginnings(w)) for w in different if w not in seen})
     marked = sum(map(seen.__getitem__, different))
     return [float(marked), 1000 * marked / max(1, len(different)), *(float(c) for c in counts), *(1000 * c / n for c in counts), float(len({w for _, w in held})), float(close),
             1000 * len(disguised) / n, float(hidden), (size - len(text.translate(None, _UPPER))) / size if text else 0.0,
