@@ -21,6 +21,7 @@ from itertools import islice
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Words that a worker remembers, and words in one query.
 KNOWN_WORDS, QUERY_WORDS = 200_000, 10_000
-#: Characters of text handled together.
-_CHARS = 2_000_000
+#: Bytes of text handled together.
+_BYTES = 2_000_000
 
 # Runs between white space with the one space before them, and white space. The
 # pattern never joins text across these borders, so each distinct run is cut
@@ -153,9 +154,9 @@ def codec(file: bytes, pattern: str = PATTERN) -> Codec:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids and texts of a few million characters at a time."""
+    """Ids and texts of a few million bytes at a time."""
     for batch in batches:
-        size = np.cumsum([len(t) for t in batch.column(1).to_pylist()]) // _CHARS
+        size = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // _BYTES
         cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
