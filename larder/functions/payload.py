@@ -60,6 +60,12 @@ def is_json_object(payload: Column) -> Column:
     return payload_map(payload).isNotNull()
 
 
+def require_json(payload: Column) -> Column:
+    """The payload itself; text that is not valid JSON fails the job."""
+    wrong = F.raise_error(F.concat(F.lit("event payload is not valid JSON: "), F.left(payload, F.lit(200))))
+    return F.when(payload_status(payload) == "invalid_json", wrong).otherwise(payload)
+
+
 def payload_status(payload: Column) -> Column:
     """``None`` for a JSON object, else ``null_payload``, ``invalid_json`` or
     ``not_object``."""

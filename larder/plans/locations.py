@@ -38,6 +38,8 @@ KEYS = ["city_name", "state_abbr"]
 # the gazetteer: (city_name, state_abbr).
 CHICAGO = ("CHICAGO", "IL")
 GARY = ("GARY", "IN")
+# Output column of each anchor city's distance.
+ANCHORS = {"chicago_distance_miles": CHICAGO, "gary_distance_miles": GARY}
 
 # Regional town rules of the affected-customers report: state code -> town
 # names searched for in the city name, in the order they are tried.
@@ -194,8 +196,8 @@ def nearest_supplier_per_city_approx(cities: DataFrame, suppliers: DataFrame) ->
 def nearest_supplier_report(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
                             suppliers: DataFrame, rank_scale: int | None = 1) -> DataFrame:
     """One row per placed customer address with its city's nearest supplier and
-    the rounded miles, sorted by last name, first name and customer id. The id
-    lets a sort split the rows of a common or missing name."""
+    the rounded miles, sorted by last name, first name, customer id and address
+    id. The ids let a sort split the rows of a common or missing name."""
     located = customer_locations(customers, addresses, cities)
     per_city = nearest_supplier_per_city(cities, suppliers, rank_scale)
     report = assign_by_place(located, per_city, KEYS).select(
@@ -205,9 +207,10 @@ def nearest_supplier_report(customers: DataFrame, addresses: DataFrame, cities:
         F.col("email").alias("customer_email"),
         "supplier_id", "supplier_name",
         F.col("distance_miles").alias("distance_to_supplier_miles"),
+        "address_id",
     )
     return report.orderBy(F.col("customer_last_name").asc_nulls_last(),
-                          F.col("customer_first_name").asc_nulls_last(), "customer_id")
+                          F.col("customer_first_name").asc_nulls_last(), "customer_id", "address_id").drop("address_id")
 
 
 def supplier_customer_load(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
@@ -232,13 +235,13 @@ def supplier_customer_load(customers: DataFrame, addresses: DataFrame, cities: D
 # ---------------------------------------------------------------- anchors and rules
 
 
-def customer_anchor_distances(addresses: DataFrame, cities: DataFrame) -> DataFrame:
-    """Whole miles from every placed address to Chicago, IL and Gary, IN."""
+def customer_anchor_distances(addresses: DataFrame, cities: DataFrame, anchors=ANCHORS) -> DataFrame:
+    """Whole miles from every placed address to each of ``anchors``: output
+    column to (city, state)."""
     located = geocode(addresses.select("address_id", "customer_id", "customer_city", "customer_state"),
                     "customer_city", "customer_state", gazetteer(cities))
-    anchors = {"chicago_distance_miles": anchor_location(cities, *CHICAGO),
-               "gary_distance_miles": anchor_location(cities, *GARY)}
-    return distance_to_anchors(located, "geo_location", anchors).select(
+    places = {name: anchor_location(cities, *place) for name, place in anchors.items()}
+    return distance_to_anchors(located, "geo_location", places).select(
         "address_id", "customer_id", *anchors)
 
 
@@ -251,9 +254,10 @@ def region_rule_addresses(addresses: DataFrame, rules=TOWN_RULES) -> DataFrame:
 
 def affected_customers_report(addresses: DataFrame, customers: DataFrame, cities: DataFrame,
                               survey: DataFrame, dedupe_places: bool = False,
-                              rules=TOWN_RULES) -> DataFrame:
+                              rules=TOWN_RULES, anchors=ANCHORS) -> DataFrame:
     """Customers with addresses in the rule towns, with their active preference
-    count and whole miles to Chicago and Gary.
+    count and whole miles to each of ``anchors`` (output column to city and
+    state).
 
     Addresses match gazetteer rows on lower-cased, trimmed city and state; with
     ``dedupe_places`` repeated gazetteer rows count once, otherwise each repeat
@@ -278,10 +282,11 @@ def affected_customers_report(addresses: DataFrame, customers: DataFrame, cities
     rows = (addr.join(customers, "customer_id").join(gaz, ["_city", "_state"])
             .where(town_match(F.trim("city_name"), F.col("customer_state"), rules).isNotNull()))
     rows = attach_count(rows, survey, "customer_id", F.col("is_active"), "food_pref_count")
-    rows = (rows.withColumn("_chicago", F.explode(anchor_locations(cities, *CHICAGO)))
-            .withColumn("_gary", F.explode(anchor_locations(cities, *GARY))))
-    anchors = {"chicago_distance_miles": F.col("_chicago.loc"), "gary_distance_miles": F.col("_gary.loc")}
-    return distance_to_anchors(rows, "geo_location", anchors).select(
+    places = {}
+    for i, (name, place) in enumerate(anchors.items()):
+        rows = rows.withColumn(f"_anchor{i}", F.explode(anchor_locations(cities, *place)))
+        places[name] = F.col(f"_anchor{i}.loc")
+    return distance_to_anchors(rows, "geo_location", places).select(
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("customer_name"),
         "customer_city", "customer_state", "food_pref_count", *anchors)
 

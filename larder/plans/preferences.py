@@ -120,8 +120,8 @@ def customer_recipe_suggestions(survey: DataFrame, tags: DataFrame, recipes: Dat
 def preference_recipe_report(customers: DataFrame, addresses: DataFrame, cities: DataFrame,
                              survey: DataFrame, tags: DataFrame, recipes: DataFrame) -> DataFrame:
     """Placed customer addresses of customers with an active answer: the first
-    three preferences and a recipe for the first, sorted by email and id."""
-    located = customer_locations(customers, addresses, cities).select("customer_id", "email", "first_name")
+    three preferences and a recipe for the first, sorted by email and ids."""
+    located = customer_locations(customers, addresses, cities).select("customer_id", "address_id", "email", "first_name")
     prefs = customer_top_preferences(survey, tags)
     report = suggest_by_tag(located.join(prefs, "customer_id"), "preference_1", recipe_tag_index(recipes),
                             "recipe_tag", "recipe_name", "suggested_recipe")
@@ -130,8 +130,8 @@ def preference_recipe_report(customers: DataFrame, addresses: DataFrame, cities:
         F.col("email").alias("customer_email"),
         F.col("first_name").alias("customer_first_name"),
         *[F.col(f"preference_{i}").alias(f"customer_food_preference_{i}") for i in range(1, TOP_N + 1)],
-        "suggested_recipe",
-    ).orderBy(F.col("customer_email").asc_nulls_last(), "customer_id")
+        "suggested_recipe", "address_id",
+    ).orderBy(F.col("customer_email").asc_nulls_last(), "customer_id", "address_id").drop("address_id")
 
 
 def preference_recipe_gaps(customers: DataFrame, addresses: DataFrame, cities: DataFrame,

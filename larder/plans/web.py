@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from larder.functions.payload import payload_map, payload_status, payload_values
+from larder.functions.payload import payload_map, payload_status, payload_values, require_json
 from larder.functions.timecols import seconds_crossed
 from larder.operators.dedupe import drop_repeated_events
 from larder.operators.ranking import rank_within_split
@@ -265,15 +265,17 @@ def invalid_payload_count() -> Column:
 
 
 def daily_session_report(activity: DataFrame, keep_all_days: bool = False,
-                         observation: Observation | None = None) -> DataFrame:
+                         observation: Observation | None = None, strict: bool = False) -> DataFrame:
     """Per session start date: sessions, mean length, mean searches per recipe
     view and the day's most viewed recipe, sorted by date.
 
     Only dates with both a session start and a recipe event appear, unless
     ``keep_all_days``. With ``observation``, the run also records
     ``invalid_payloads``, the rows whose payload is not valid JSON, without a
-    second pass over the log.
+    second pass over the log. With ``strict``, such a payload fails the run.
     """
+    if strict:
+        activity = activity.withColumn("event_details", require_json(F.col("event_details")))
     source = activity if observation is None else activity.observe(observation, invalid_payload_count())
     both = session_and_recipe_sets(extract_events(source))
     return report_from_sets(both, keep_all_days).orderBy("session_date")

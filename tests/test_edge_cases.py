@@ -138,6 +138,17 @@ def test_affected_rules_use_raw_state_and_keep_customers_without_answers(spark):
         [(None, "East Concord", None)]
 
 
+def test_other_anchor_cities(spark):
+    anchors = {"miles_to_reno": ("RENO", "NV")}
+    addresses, customers, cities, survey = _affected_world(spark, [city(10, "RENO", "NV", 39.53, -119.81)])
+    row = locations.affected_customers_report(addresses, customers, cities, survey, anchors=anchors).first()
+    assert row.asDict().keys() == {"customer_name", "customer_city", "customer_state", "food_pref_count", *anchors}
+    assert 1800 < row["miles_to_reno"] < 2000
+    miles = {r["address_id"]: r["miles_to_reno"]
+             for r in locations.customer_anchor_distances(addresses, cities, anchors).collect()}
+    assert 150 < miles[3] < 180 and miles[1] == row["miles_to_reno"]
+
+
 def test_anchor_rows_repeat_or_empty_the_report(spark):
     doubled = [city(10, "CHICAGO", "IL", 41.8781, -87.6298), city(12, "CHICAGO", "IL", 41.8781, -87.6298),
                city(11, "GARY", "IN", 41.5934, -87.3464)]
@@ -328,3 +339,14 @@ def test_split_ranking_keeps_null_keys(spark):
     df = spark.createDataFrame([(None, 3), (None, 1), (7, 2)], "k int, v int")
     got = {(r["k"], r["v"], r["rank"]) for r in rank_within_split(df, ["k"], [F.col("v").asc()]).collect()}
     assert got == {(None, 1, 1), (None, 3, 2), (7, 2, 1)}
+
+
+def test_strict_daily_report_fails_on_invalid_json_only(spark):
+    at = dt.datetime(2024, 1, 1, 9)
+    good = [(1, "s", None, at, '{"event":"view_recipe","recipe_id":"r1"}'), (2, "s", None, at, None), (3, "s", None, at, "[1]")]
+    activity = table(spark, "website_activity", good)
+    assert web.daily_session_report(activity, strict=True).collect() == web.daily_session_report(activity).collect() != []
+    cut = table(spark, "website_activity", [*good, (4, "s", None, at, '{"event":"sea')])
+    assert len(web.daily_session_report(cut).collect()) == 1
+    with pytest.raises(Exception, match="not valid JSON"):
+        web.daily_session_report(cut, strict=True).collect()
