@@ -11,12 +11,14 @@ rarest first, which allows three exact filters before any sets are compared:
 - length: it has as many distinct template words as are needed;
 - position: those that follow the first common word must suffice.
 
-Beside that, the places of a few set phrases are counted.
+A label counts only if the block also holds the words that set it apart, in
+their order: its mark. Beside that, the places of a few set phrases are counted.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -51,9 +53,17 @@ TEMPLATES = [
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("all-rights-reserved", "All rights reserved. No part of this publication may be reproduced without prior written permission"),
+    ("all-rights-reserved", "All rights reserved"),
+    ("all-rights-reserved", "No part of this publication may be reproduced without prior written permission"),
 ]
 
+#: What a matching block must hold for a label to count: a regular expression
+#: over whole lower-case words with one space between them. Labels without one
+#: need no more than the match.
+MARKS = {
+    "all-rights-reserved": "all rights reserved|no part",
+}
+
 #: Least share of a template's distinct words that a matching block contains.
 CONTAINMENT = 0.8
 #: Words of a block; the next one starts half a block later.
@@ -64,7 +74,9 @@ class Matcher:
     """Templates prepared for the filters. ``counts`` has the corpus count of
     their words."""
 
-    def __init__(self, templates: list[tuple[str, str]], counts: dict[bytes, int], containment: float) -> None:
+    def __init__(self, templates: list[tuple[str, str]], counts: dict[bytes, int], containment: float,
+                 marks: dict[str, str]) -> None:
+        self.marks = {label: re.compile(f" (?:{mark}) ".encode()) for label, mark in marks.items()}
         sets = [(label, set(words(text.encode()))) for label, text in templates]
         order = sorted({w for _, s in sets for w in s}, key=lambda w: (counts.get(w, 0), w))
         self.code = {w: i for i, w in enumerate(order)}
@@ -95,8 +107,9 @@ class Matcher:
                 found.append((label, common / len(codes)))
         return found
 
-    def text(self, found: list[bytes]) -> list[tuple[int, str, float]]:
-        """Start word, label and containment of every match of a text's blocks."""
+    def text(self, found: list[bytes]) -> list[tuple[int, str, float, bool]]:
+        """Start word, label and containment of every match of a text's blocks,
+        and whether the block holds the label's mark."""
         absent = len(self.code)
         codes = np.fromiter((self.code.get(w, absent) for w in found), np.int32, len(found))
         half = BLOCK_WORDS // 2
@@ -104,7 +117,10 @@ class Matcher:
         out = []
         for b in np.unique(np.concatenate([at, np.maximum(at - 1, 0)])).tolist():
             held = np.unique(codes[b * half:b * half + BLOCK_WORDS]).tolist()
-            out += [(b * half, *m) for m in self.block([c for c in held if c < absent])]
+            if matches := self.block([c for c in held if c < absent]):
+                block = b" " + b" ".join(found[b * half:b * half + BLOCK_WORDS]) + b" "
+                out += [(b * half, label, share, label not in self.marks or bool(self.marks[label].search(block)))
+                        for label, share in matches]
         return out
 
 
@@ -139,14 +155,14 @@ def word_counts(docs: DataFrame, text_col: str, wanted: set[bytes]) -> dict[byte
 
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
-                 containment: float = CONTAINMENT) -> DataFrame:
+                 containment: float = CONTAINMENT, marks: dict[str, str] = MARKS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_words``, the phrase
     places (``n_base``, ``first_word``, ``last_word``, ``base_labels``), all
     ``labels`` (sorted, comma-joined), ``score`` (best containment, 1 with a
     phrase) and ``matches`` (first word, label and containment of each matching
-    block). A null or empty text has no words and score 0."""
+    block, and whether it is ``marked``; the others give no label or score). A null or empty text has no words and score 0."""
     wanted = {w for _, text in templates for w in words(text.encode())}
-    matcher = Matcher(templates, word_counts(docs, text_col, wanted), containment)
+    matcher = Matcher(templates, word_counts(docs, text_col, wanted), containment, marks)
 
     def scan(batches):
         for batch in batches:
@@ -154,15 +170,15 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             for doc_id, text in zip(batch.doc_id, batch.text):
                 found = words(text)
                 base, matches = phrase_places(found, phrases), matcher.text(found)
-                own = {label for _, label in base}
+                own, marked = {label for _, label in base}, [m for m in matches if m[3]]
                 rows.append((None if pd.isna(doc_id) else int(doc_id), len(found), len(base),
                              base[0][0] if base else None, base[-1][0] if base else None, ",".join(sorted(own)),
-                             ",".join(sorted(own | {m[1] for m in matches})),
-                             1.0 if base else max((m[2] for m in matches), default=0.0),
-                             [{"word": w, "label": label, "containment": c} for w, label, c in matches]))
+                             ",".join(sorted(own | {m[1] for m in marked})),
+                             1.0 if base else max((m[2] for m in marked), default=0.0),
+                             [{"word": w, "label": label, "containment": c, "marked": m} for w, label, c, m in matches]))
             yield pd.DataFrame(rows, columns=columns, dtype=object)
 
     columns = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "matches"]
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").cast("binary").alias("text")).mapInPandas(
         scan, "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
-              "labels string, score double, matches array<struct<word:long,label:string,containment:double>>")
+              "labels string, score double, matches array<struct<word:long,label:string,containment:double,marked:boolean>>")

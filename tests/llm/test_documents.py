@@ -180,6 +180,17 @@ def test_license_filters_lose_no_match(spark, small):
     assert seen
 
 
+def license_labels(spark, texts):
+    found = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    return [r.labels for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_reserved_rights_need_no_second_sentence(spark):
+    texts = ["A short story.\nAll rights reserved.", "No part of this publication may be reproduced without prior written permission.",
+             "All seats are reserved for those who know their rights."]
+    assert license_labels(spark, texts) == ["all-rights-reserved", "all-rights-reserved", ""]
+
+
 def test_token_counts_equal_the_library(spark, small, docs):
     library = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
     for df in (table(spark, small, "documents"), docs):
