@@ -57,10 +57,21 @@ TEMPLATES = [
     ("all-rights-reserved", "No part of this publication may be reproduced without prior written permission"),
 ]
 
+#: Words that may stand between a license's name and its version number.
+_TO = "(?:(?:the|gnu|international|public|software|licen[cs]e|version|v) ){0,6}v?"
 #: What a matching block must hold for a label to count: a regular expression
 #: over whole lower-case words with one space between them. Labels without one
 #: need no more than the match.
 MARKS = {
+    # Other licenses use the sentence too, after "(the "License")".
+    "apache-2.0": f"apache {_TO}2|version 2(?: 0)? of the apache|(?<! license )you may not use this file",
+    "mit": r"mit (?:\S+ )?licen[cs]e|deal in the software",
+    "gpl-3.0": r"gnu general public licen[cs]e (?:[a-z]+ ){0,10}v?3|version 3 of the gnu general public licen[cs]e",
+    "gpl": "gnu general public licen[cs]e",
+    "cc-by-4.0": f"attribution {_TO}4|cc by {_TO}4",
+    "cc-by-sa-4.0": f"attribution share ?alike {_TO}4|cc by sa {_TO}4",
+    "cc-by-nc-4.0": f"attribution non ?commercial {_TO}4|cc by nc {_TO}4",
+    "mpl-2.0": f"mozilla {_TO}2|mpl {_TO}2",
     "all-rights-reserved": "all rights reserved|no part",
 }
 
@@ -109,7 +120,7 @@ class Matcher:
 
     def text(self, found: list[bytes]) -> list[tuple[int, str, float, bool]]:
         """Start word, label and containment of every match of a text's blocks,
-        and whether the block holds the label's mark."""
+        and whether the block, with the word before it, holds the label's mark."""
         absent = len(self.code)
         codes = np.fromiter((self.code.get(w, absent) for w in found), np.int32, len(found))
         half = BLOCK_WORDS // 2
@@ -118,7 +129,7 @@ class Matcher:
         for b in np.unique(np.concatenate([at, np.maximum(at - 1, 0)])).tolist():
             held = np.unique(codes[b * half:b * half + BLOCK_WORDS]).tolist()
             if matches := self.block([c for c in held if c < absent]):
-                block = b" " + b" ".join(found[b * half:b * half + BLOCK_WORDS]) + b" "
+                block = b" " + b" ".join(found[max(b * half - 1, 0):b * half + BLOCK_WORDS]) + b" "
                 out += [(b * half, label, share, label not in self.marks or bool(self.marks[label].search(block)))
                         for label, share in matches]
         return out

@@ -191,6 +191,27 @@ def test_reserved_rights_need_no_second_sentence(spark):
     assert license_labels(spark, texts) == ["all-rights-reserved", "all-rights-reserved", ""]
 
 
+def test_similar_notices_keep_their_own_labels(spark):
+    creative = "This work is licensed under a Creative Commons {} International License"
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+           "License as published by the Free Software Foundation, either version {} of the License")
+    terms = "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
+    want = {
+        "Licensed under CC BY 4.0": "cc-by", "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by", "Licensed under CC BY-NC 3.0": "cc-by",
+        creative.format("Attribution 4.0"): "cc-by-4.0", creative.format("Attribution-ShareAlike 4.0"): "cc-by-sa-4.0",
+        creative.format("Attribution-NonCommercial-ShareAlike 4.0"): "",
+        "This work is licensed under the GNU General Public License, version 2": "gpl",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        gpl.format("", 3): "gpl,gpl-3.0", gpl.format("", 2): "gpl", gpl.format("Lesser ", 3): "",
+        "Released under the MIT License": "mit", "Released under the BSD License": "",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0",
+        "Licensed under the Mozilla Public License, Version 2.0": "", terms: "apache-2.0",
+        f'Licensed under the Educational Community License, Version 2.0 (the "License"); {terms}': "",
+    }
+    assert dict(zip(want, license_labels(spark, list(want)))) == want
+
+
 def test_token_counts_equal_the_library(spark, small, docs):
     library = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
     for df in (table(spark, small, "documents"), docs):
