@@ -8,6 +8,11 @@ Three kinds of evidence are multiplied for every text:
 - the languages of its host. A host's prior is smoothed towards that of its
   address suffix (``de`` of ``example.de``), and that towards the whole corpus.
 
+Beside the learned languages, a text may be in an unknown one, or no language at
+all. There every trigram is equally likely. The learned languages keep a small
+share for such trigrams, so a few odd words do not make a text unknown, whatever
+the size of the corpus.
+
 All counts come from grouped aggregations over every row.
 """
 
@@ -29,6 +34,10 @@ BUCKETS = 1 << 14
 CERTAIN_AFTER = 60
 #: Imaginary rows of the level above that smooth a host's or a suffix's counts.
 SMOOTHING = 20.0
+#: Share of a learned language's trigrams that may be any.
+ANY_TRIGRAM = 0.03
+#: Prior of a text in none of the learned languages.
+UNKNOWN = 0.01
 #: Least posterior of an accepted language.
 CONFIDENCE = 0.5
 
@@ -56,7 +65,8 @@ def _tag(column: Column) -> Column:
 
 @dataclass
 class TextModel:
-    """Log-likelihood of each trigram bucket in each language."""
+    """Log-likelihood of each trigram bucket in each language, and last in an
+    unknown one."""
 
     languages: list[str]
     table: np.ndarray
@@ -92,14 +102,16 @@ def train_text_model(texts: DataFrame, text_col: str = "text", lang_col: str = "
             .agg(F.sum("n").alias("n")))
     for r in rows.toLocalIterator():
         counts[r.bucket, languages.index(r.lang)] = r.n
-    return TextModel(languages, np.log((counts + 0.1) / (counts.sum(0) + 0.1 * BUCKETS)))
+    learned = (1 - ANY_TRIGRAM) * (counts + 0.1) / (counts.sum(0) + 0.1 * BUCKETS) + ANY_TRIGRAM / BUCKETS
+    return TextModel(languages, np.log(np.hstack([learned, np.full((BUCKETS, 1), 1 / BUCKETS)])))
 
 
 def identify(texts: DataFrame, model: TextModel, text: str = "text", declared: str | None = None, host: str | None = None,
              suffix: str | None = None) -> DataFrame:
     """``texts`` with two more columns, ``language`` and ``confidence`` (its
-    posterior); they replace columns of these names. A text without letters has
-    no language and confidence 0. A missing declaration, host or suffix is no
+    posterior); they replace columns of these names. ``language`` is the likeliest
+    learned one; below ``CONFIDENCE`` the text is rather in another language or
+    letter junk. A text without letters has no language and confidence 0. A missing declaration, host or suffix is no
     evidence, and one that the corpus does not have elsewhere is weak evidence.
     ``declared`` names a column with language tags such as ``en`` or ``en-GB``."""
     langs = model.languages
@@ -125,10 +137,11 @@ def identify(texts: DataFrame, model: TextModel, text: str = "text", declared: s
     # How languages are declared: at most (languages + 1) rows.
     declarations = {r[tag]: vector(r) for r in counts.where(F.col(tag).isNotNull()).groupBy(tag).agg(*again).collect()}
     per_language = sum(declarations.values(), np.zeros(len(langs)))
-    weight = F.array(*[F.lit(0.0)] * len(langs))
+    any_tag = float(-np.log(len(langs) + 1))  # an unknown language may be declared as any
+    weight = F.array(*[F.lit(0.0)] * (len(langs) + 1))
     for name, n in declarations.items():
         logs = np.log((n + 1) / (per_language + len(langs) + 1))
-        weight = F.when(F.col(tag) == name, F.array(*[F.lit(float(x)) for x in logs])).otherwise(weight)
+        weight = F.when(F.col(tag) == name, F.array(*[F.lit(float(x)) for x in [*logs, any_tag]])).otherwise(weight)
 
     whole = vector(counts.agg(*again).first()) + 1
     whole /= whole.sum()
@@ -137,10 +150,10 @@ def identify(texts: DataFrame, model: TextModel, text: str = "text", declared: s
     suffixes = counts.groupBy(end).agg(*again)
     suffixes = suffixes.select(end, *[p.alias(f"p{i}") for i, p in enumerate(smooth("n", [F.lit(float(x)) for x in whole]))])
     hosts = counts.groupBy(site, end).agg(*again).join(suffixes, end)
-    hosts = hosts.select(site, end, F.array(*smooth("n", [F.col(f"p{i}") for i in range(len(langs))])).alias(prior))
+    hosts = hosts.select(site, end, F.array(*smooth("n", [F.col(f"p{i}") for i in range(len(langs))]), F.lit(UNKNOWN)).alias(prior))
 
     logs = F.zip_with(F.zip_with(score, weight, lambda a, b: a + b), prior, lambda a, p: a + F.ln(p))
-    top = F.array_max(score)
+    top = F.array_max(F.slice(score, 1, len(langs)))
     out = rows.join(hosts, [site, end]).withColumn(score, logs)
     total = F.aggregate(F.transform(score, lambda x: F.exp(x - top)), F.lit(0.0), lambda a, x: a + x)
     names = F.array(*[F.lit(x) for x in langs])

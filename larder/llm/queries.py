@@ -44,7 +44,7 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def text_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every text: documents, with their source as host, and
     web pages. One of ``doc_id`` and ``page_id`` is set. ``accepted`` is false
-    for texts without a certain language."""
+    for texts without a certain language, and ``language`` null."""
     shared_dir(spark)
     docs, pages = _table(spark, root, "documents"), _table(spark, root, "pages")
     none = lambda kind: F.lit(None).cast(kind)
@@ -56,8 +56,9 @@ def text_languages(spark: SparkSession, root: str) -> DataFrame:
         language.declared_in_markup(F.col("html")).alias("declared"), host.alias("host"),
         F.regexp_extract(host, r"\.([^.:]+)(?::\d+)?$", 1).alias("suffix")))
     found = language.identify(texts, language.train_text_model(docs), "text", "declared", "host", "suffix")
-    return found.select("doc_id", "page_id", "declared", "host", "language", "confidence",
-                        (F.col("confidence") >= language.CONFIDENCE).alias("accepted"))
+    accepted = F.col("confidence") >= language.CONFIDENCE
+    return found.select("doc_id", "page_id", "declared", "host", F.when(accepted, F.col("language")).alias("language"),
+                        "confidence", accepted.alias("accepted"))
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -126,6 +126,20 @@ def test_evidence_beside_the_text_decides_short_texts(spark):
     assert language.identify(empty, language.train_text_model(empty), "text", "lang", "host", "suffix").count() == 0
 
 
+def test_texts_in_no_learned_language_are_rejected(spark, small):
+    """The letter junk is made up; declarations and hosts of these texts are wrong."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    other = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "人人生而自由，在尊严和权利上一律平等。",
+             "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             "xkqj zvwp qqhr ttzb wvxk jjqp zzrf kxkv bnqw plkj hgfd qwrt zxcv mnbv lkjh"]
+    texts = docs.where("doc_id % 2 = 1 and text rlike '[a-z]'").select("text", "lang", "source")
+    texts = texts.unionByName(spark.createDataFrame([(t, lang, "src1") for t in other for lang in ("en", None)], texts.schema))
+    found = language.identify(texts, language.train_text_model(docs.where("doc_id % 2 = 0")), "text", "lang", "source").collect()
+    rejected = [r.text for r in found if r.confidence < language.CONFIDENCE]
+    assert sorted(rejected) == sorted(other * 2)
+
+
 def test_toxicity_of_held_out_documents(spark, small):
     root = small.replace("sf0.01", "sf0.1")
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
