@@ -40,9 +40,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def not_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that hold no passage of a benchmark item."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    leaked = found.where("n_hit > 0 and doc_id is not null").select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs.doc_id == leaked.leaked_id, "left_anti")
+    key = free_name(docs, "_row")
+    marked = docs.withColumn(key, F.xxhash64("doc_id", "text"))  # ids may be missing
+    found = decontamination.contamination(marked, spark.read.parquet(f"{root}/benchmark.parquet"), key)
+    leaked = found.where("n_hit > 0").select(F.col("doc_id").alias(key)).distinct()
+    return marked.join(leaked, key, "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from larder.llm import byte_bpe, decontamination, licenses, queries, simhash, token_counts
 from larder.llm.common import tokenizer_file
 
@@ -140,6 +141,15 @@ def test_near_duplicates_of_odd_rows(spark, docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_leaked_documents_without_an_id_go(spark, tmp_path):
+    passage = "which of these ten made up words stands in the benchmark item"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"so {passage} then"), (None, "clean"), (None, None), (1, passage), (2, "clean"), (1, "clean too")],
+                                 "doc_id long, text string")
+    kept = corpus_pipeline.not_leaked(spark, docs, str(tmp_path))
+    assert rows(kept, "doc_id", "text") == sorted([(None, "clean"), (None, None), (2, "clean"), (1, "clean too")], key=repr)
+
+
 def test_chain_of_links_is_one_component(spark):
     """A made-up chain in random order; each link joins two neighbours only."""
     order = sorted(range(300), key=lambda i: i * 7919 % 301)
