@@ -21,12 +21,11 @@ from itertools import islice
 import duckdb
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import tokenizer_file
+from larder.llm.common import slices, tokenizer_file
 
 #: The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -153,16 +152,6 @@ def codec(file: bytes, pattern: str = PATTERN) -> Codec:
     return Codec(file, pattern)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
-    """Ids and texts of a few million bytes at a time."""
-    for batch in batches:
-        size = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // _BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                yield batch.column(0)[a:b], batch.column(1)[a:b].to_pylist()
-
-
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
     return pa.ListArray.from_arrays(ends, np.concatenate(arrays).astype(np.int32))
@@ -181,7 +170,7 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", voca
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(file)
-        for ids, texts in _slices(batches):
+        for ids, texts in slices(batches, _BYTES):
             tokens = own.encode(texts)
             columns = {"doc_id": ids, "tokens": _lists(tokens)}
             if decoded:

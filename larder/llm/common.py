@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Maps a byte of UTF-8 text to itself if words hold it (digits, letters, every
@@ -31,3 +35,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     that the environment variable ``TOKENIZER_DIR`` names)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Ids (first column) and texts (second) of about ``size`` bytes of text at
+    a time. A longer text comes alone."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(cuts, cuts[1:]):
+            if b > a:
+                yield batch.column(0)[a:b], batch.column(1)[a:b].to_pylist()

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import (byte_bpe, decontamination, language, licenses, neighbours, simhash, token_counts, toxicity,
-                        url_filter)
+from larder.llm import (alignment, byte_bpe, decontamination, language, licenses, line_dedup, neighbours, simhash,
+                        token_counts, toxicity, url_filter)
 from larder.session import shared_dir
 
 
@@ -79,3 +79,15 @@ def document_token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, and which rule decided."""
     return url_filter.judge_urls(_table(spark, root, "pages")).drop("weight")
+
+
+def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each document, how many of them go because many documents
+    share them, and a check sum of the rest."""
+    left = line_dedup.drop_shared_lines(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document."""
+    return alignment.alignment_report(_table(spark, root, "documents"))
