@@ -15,6 +15,7 @@ from larder.functions.geo import (
 )
 from larder.functions.payload import (
     PAYLOAD_FIELDS,
+    is_json,
     is_json_object,
     payload_status,
     strip_stars,
@@ -32,6 +33,7 @@ __all__ = [
     "unit_vector",
     "whole_miles",
     "PAYLOAD_FIELDS",
+    "is_json",
     "is_json_object",
     "with_payload_fields",
     "payload_status",

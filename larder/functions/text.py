@@ -12,20 +12,29 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _by_character(c: Column, whole: Column, one) -> Column:
-    """``whole`` for ASCII text, else ``one`` of each character."""
-    return F.when(c.rlike(r"^[\x00-\x7F]*$"), whole).otherwise(F.array_join(F.transform(F.split(c, ""), one), ""))
+# Letters whose upper case is several characters (ß, ŉ, ᾳ, ...), and what each
+# becomes on its own: its title case if that is one character, else itself.
+_LONGER = [c for c in map(chr, range(0x80, 0x110000)) if len(c.upper()) > 1]
+_ALONE = [c.title() if len(c.title()) == 1 else c for c in _LONGER]
+# Characters for private use that stand for them while the rest is upper-cased.
+_STAND_INS = "".join(chr(0xF0000 + i) for i in range(len(_LONGER)))
+
+
+def _is_ascii(c: Column) -> Column:
+    return F.octet_length(c) == F.length(c)
 
 
 def simple_upper(c: Column) -> Column:
-    """Upper case character by character; one whose upper case is longer stays,
-    such as ``ß``."""
-    return _by_character(c, F.upper(c), lambda x: F.when(F.length(F.upper(x)) == 1, F.upper(x)).otherwise(x))
+    """Upper case character by character, which never changes the length:
+    ``ß`` stays."""
+    rest = F.upper(F.translate(c, "".join(_LONGER), _STAND_INS))
+    return F.when(_is_ascii(c), F.upper(c)).otherwise(F.translate(rest, _STAND_INS, "".join(_ALONE)))
 
 
 def simple_lower(c: Column) -> Column:
     """Lower case character by character, regardless of its neighbours."""
-    return _by_character(c, F.lower(c), lambda x: F.substring(F.lower(x), 1, 1))
+    # Of these two, the first depends on its place and the second becomes two characters.
+    return F.when(_is_ascii(c), F.lower(c)).otherwise(F.lower(F.translate(c, "Σİ", "σi")))
 
 
 def norm_key(c: ColumnOrName) -> Column:

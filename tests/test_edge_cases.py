@@ -313,6 +313,10 @@ PAYLOADS = [
     ('{"event":"search"} junk', None, "invalid_json"), ('{"event":"search"}}', None, "invalid_json"),
     ("{'event':'search'}", None, "invalid_json"), ('{"event":"a\tb"}', None, "invalid_json"),
     ('{"event":1},{"event":2}', None, "invalid_json"), ("", None, "invalid_json"), ('{"event":"sea', None, "invalid_json"),
+    ('{"event":"search"}]', None, "invalid_json"), ('{"event":"search"}] junk', None, "invalid_json"), ('{"event":NaN}', None, "invalid_json"),
+    ('{"event":"sea}', None, "invalid_json"), ('{"page":{"event":"x"}', None, "invalid_json"), ('{"event":"x",}', None, "invalid_json"), ("{}", None, None),
+    ('{"event":1.50}', "1.50", None), ('{"x":{"event":2.0},"event":-1E3}', "-1E3", None), ('{"event":"a 1.50 \\" 2.50","x":0.10}', 'a 1.50 " 2.50', None),
+    ('{"event":"don\'t"}', "don't", None), ('{\n"event":"x"\n}\n', "x", None), ('{"event":"x","event_":"x"} {}', None, "invalid_json"),
     ("[1]", None, "not_object"), ("5", None, "not_object"), ("null", None, "not_object"), (None, None, "null_payload"),
 ]
 
@@ -330,9 +334,9 @@ def test_text_that_looks_like_json_is_no_nested_value(spark):
 
 
 def test_case_is_mapped_character_by_character(spark):
-    df = spark.createDataFrame([(" Straße ",), ("ñandú",), ("İSΣ",), (None,)], "t string")
+    df = spark.createDataFrame([(" Straße ",), ("ñandú",), ("İSΣ",), ("ᾳŉΑΣ",), (None,)], "t string")
     got = [tuple(r) for r in df.select(norm_key("t"), lower_key("t")).collect()]
-    assert got == [("STRAßE", "straße"), ("ÑANDÚ", "ñandú"), ("İSΣ", "isσ"), (None, None)]
+    assert got == [("STRAßE", "straße"), ("ÑANDÚ", "ñandú"), ("İSΣ", "isσ"), ("ᾼŉΑΣ", "ᾳŉασ"), (None, None)]
 
 
 def test_split_ranking_keeps_null_keys(spark):

@@ -1,6 +1,7 @@
 """Queries stay exact when one session holds a third of the log: the rows are
 made up for the test, written as a table folder, and every website query
-with a SQL statement is compared with DuckDB over it."""
+with a SQL statement is compared with DuckDB over it, and the reports with
+their plain versions."""
 
 from __future__ import annotations
 
@@ -8,9 +9,11 @@ import datetime as dt
 import json
 import random
 
+import pandas as pd
 import pytest
 
 import larder.queries as queries
+from tests import plain
 from tests.compare import duckdb_result, frames_match
 from larder.plans.sql import statements
 from larder.sources.schemas import schema_of
@@ -59,6 +62,12 @@ def test_hot_session_results_match_sql(spark, hot_root, name):
     assert ok, msg
 
 
+def expected(name, root, got):
+    if name in plain.REPORTS:
+        return pd.DataFrame(plain.REPORTS[name](root), columns=got.columns, dtype=object)
+    return duckdb_result(statements()[name], root)
+
+
 ORDER_QUERIES = ["urgent_auto_orders_ranked", "last_urgent_order_date", "top_order_summary", "top_line_items",
                  "top_line_items_columns", "top_orders_full", "top_orders_report", "customer_order_key_list"]
 SURVEY_QUERIES = ["customer_top_preferences", "customer_recipe_suggestions", "tag_popularity",
@@ -93,7 +102,7 @@ def hot_orders_root(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", ORDER_QUERIES + SURVEY_QUERIES)
 def test_hot_customer_results_match_sql(spark, hot_orders_root, name):
     got = getattr(queries, name)(spark, hot_orders_root).toPandas()
-    ok, msg = frames_match(got, duckdb_result(statements()[name], hot_orders_root))
+    ok, msg = frames_match(got, expected(name, hot_orders_root, got))
     assert ok, msg
 
 
@@ -131,5 +140,5 @@ def hot_places_root(spark, tmp_path_factory):
 @pytest.mark.parametrize("name", PLACE_QUERIES)
 def test_hot_town_results_match_sql(spark, hot_places_root, name):
     got = getattr(queries, name)(spark, hot_places_root).toPandas()
-    ok, msg = frames_match(got, duckdb_result(statements()[name], hot_places_root))
+    ok, msg = frames_match(got, expected(name, hot_places_root, got))
     assert ok, msg
