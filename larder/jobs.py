@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder import queries
+from larder.functions.payload import is_json
 from larder.plans import locations, orders, preferences, web
 from larder.session import fresh_dir
 from larder.sources.tables import Tables
+from larder.streaming import versions
 
 REPORTS = ("nearest_supplier_report", "preference_recipe_report", "affected_customers_report",
            "daily_session_report", "top_orders_report")
@@ -90,6 +92,40 @@ def payload_quarantine_job(spark: SparkSession, root: str, path: str) -> int:
     return int(observation.get["rows"])
 
 
+def strict_event_load(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Extract the website events and publish them as the newest version of the
+    table ``target``, but only if every payload is valid JSON. One pass writes
+    the rows to a new folder and checks these same rows; the version log names
+    the folder only after that. A bad payload, or a stop at any time, leaves the
+    published table as it was.
+
+    Returns one row: ``rows_read``, ``invalid_payloads``,
+    ``first_invalid_event_id`` and ``published``."""
+    observation = Observation("strict_event_load")
+    wrong = ~is_json(F.col("event_details"))
+    activity = Tables(spark, root).website_activity.observe(
+        observation, F.count(F.lit(1)).alias("rows"), F.count_if(wrong).alias("invalid"), F.min(F.when(wrong, F.col("event_id"))).alias("first"))
+    folder = versions.new_folder(target, "events")
+    write_table(web.website_events_extracted(activity), folder)
+    found = observation.get
+    valid = found["invalid"] == 0
+    if valid:
+        versions.commit(spark, target, versions.newest(spark, target)[0] + 1, {"events": [folder]})
+    return spark.createDataFrame([(found["rows"], found["invalid"], found["first"], valid)],
+                                 "rows_read bigint, invalid_payloads bigint, first_invalid_event_id bigint, published boolean")
+
+
+def published_events(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table that ``strict_event_load`` published last; None before that."""
+    folder = versions.latest(spark, target, "events")
+    return None if folder is None else spark.read.parquet(folder)
+
+
+def strict_event_load_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``strict_event_load`` into a new table under the shared folder."""
+    return strict_event_load(spark, root, fresh_dir(spark, "strict-events"))
+
+
 def write_queries(spark: SparkSession, root: str, out_dir: str, names=REPORTS) -> None:
     for name in names:
         write_table(getattr(queries, name)(spark, root), f"{out_dir}/{name}")

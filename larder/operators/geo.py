@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from larder.functions.geo import EARTH_RADIUS_M, METERS_PER_MILE, miles_between, unit_vector, whole_miles
 from larder.functions.text import norm_key
 from larder.operators.dedupe import dedupe_by_key
+from larder.operators.ranking import top_n_per_group
 
 # Edge of a grid cell on the unit sphere at the finest level (about 6.4 km).
 GRID_BASE = 0.001
@@ -160,6 +161,37 @@ def nearest_neighbor(origins: DataFrame, origin_keys: Sequence[str], origin_poin
             .select(*origin_keys, *[F.col(f"_best.{c}").alias(c) for c in (target_key, *target_cols, "miles")]))
 
 
+def nearest_several(origins: DataFrame, origin_keys: Sequence[str], origin_point: str,
+                    targets: DataFrame, target_key: str, target_point: str, n: int,
+                    rank_scale: int = 1, search_partitions: int | None = None) -> DataFrame:
+    """For every origin, its ``n`` nearest targets: ``origin_keys``, ``place``
+    from 1, ``target_key`` and ``miles`` rounded to ``rank_scale`` decimals, by
+    which they are ranked. Ties go to the least ``target_key``. Fewer than ``n``
+    rows come back only if there are fewer targets.
+
+    The search is that of ``nearest_neighbor``, with one change to its bound: l*
+    is the finest level whose block around the origin holds ``n`` targets. The
+    n-th nearest then lies within the same chord, so level l*+2 holds all n. Of
+    the targets at one point only the first ``n`` can matter."""
+    few = top_n_per_group(targets.select(F.col(target_key), F.col(target_point).alias("_tp")), ["_tp"],
+                          [F.col(target_key).asc()], n, "_same").drop("_same")
+    cell = ["level", "cx", "cy", "cz"]
+    o = _with_unit_vector(origins.select(*origin_keys, F.col(origin_point).alias("_op")), "_op", "_o")
+    t_cells = _cells_at_levels(_with_unit_vector(few, "_tp", "_t"), "_t").select(*cell, target_key, "_tp")
+    full = (_neighbours(t_cells.groupBy(*cell).agg(F.count(F.lit(1)).alias("_held")))
+            .groupBy(*cell).agg(F.sum("_held").alias("_held")).where(F.col("_held") >= n))
+    found = _cells_at_levels(o, "_o").join(full, cell, "left_semi").groupBy(*origin_keys).agg(F.min("level").alias("_found"))
+    top = F.lit(GRID_LEVELS - 1)
+    search = o.join(found, list(origin_keys), "left").withColumn("level", F.coalesce(F.least(F.col("_found") + 2, top), top))
+    if search_partitions:
+        search = search.repartition(search_partitions)
+    search = search.withColumns({f"c{x}": _cell(F.col(f"_o{x}"), F.col("level")) for x in "xyz"})
+    near = _neighbours(search).join(t_cells, cell).select(
+        *origin_keys, target_key, F.round(miles_between(F.col("_op"), F.col("_tp")), rank_scale).alias("miles"))
+    ranked = top_n_per_group(near, origin_keys, [F.col("miles").asc(), F.col(target_key).asc()], n, "place")
+    return ranked.select(*origin_keys, "place", target_key, "miles")
+
+
 def distance_matrix(origins: DataFrame, origin_keys: Sequence[str], origin_point: str,
                     targets: DataFrame, target_keys: Sequence[str], target_point: str,
                     max_miles: float, scale: int = 1) -> DataFrame:
@@ -236,6 +268,7 @@ __all__ = [
     "geocode",
     "has_coordinates",
     "nearest_neighbor",
+    "nearest_several",
     "distinct_points",
     "anchor_location",
     "anchor_locations",

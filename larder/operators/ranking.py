@@ -113,3 +113,25 @@ def rank_within_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     out = local.join(offsets, same).select(*[local[c] for c in local.columns], "_offset")
     return out.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")).drop(
         "_piece", "_local", "_offset")
+
+
+def next_within_split(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: str,
+                      name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``: ``value`` of the next row in the same group, null after the
+    last one. Groups may be too large for one task.
+
+    Rows are range-partitioned and checkpointed as in ``rank_within_split``. A
+    partition finds the next row of all but its last one of each group; that
+    one gets the first of the following partition. ``order_by`` (ascending) must
+    be a total order."""
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pieces = df.repartitionByRange(n, *keys, *order_by).checkpoint().withColumn("_piece", F.spark_partition_id())
+    held = F.struct(F.col(value).alias("value"))  # tells a null value from no next row
+    local = pieces.withColumn("_next", F.lead(held).over(Window.partitionBy("_piece", *keys).orderBy(*order_by)))
+    first = pieces.groupBy("_piece", *keys).agg(F.min_by(held, F.struct(*order_by)).alias("_first"))
+    after = first.select("_piece", *keys, F.lead("_first").over(Window.partitionBy(*keys).orderBy("_piece")).alias("_after"))
+    same = reduce(and_, [local[k].eqNullSafe(after[k]) for k in keys], local["_piece"] == after["_piece"])
+    found = F.coalesce(local["_next"], after["_after"])["value"]
+    return local.join(after, same).select(*[local[c] for c in df.columns], found.alias(name))

@@ -29,8 +29,10 @@ from larder.operators.geo import (
     geocode,
     has_coordinates,
     nearest_neighbor,
+    nearest_several,
     normalized_gazetteer,
 )
+from larder.operators.spelling import closest_names
 
 KEYS = ["city_name", "state_abbr"]
 
@@ -338,3 +340,52 @@ def city_supplier_distances_within(cities: DataFrame, suppliers: DataFrame,
     origins = places.where(has_coordinates(F.col("geo_location"))).select(*KEYS, "geo_location")
     return distance_matrix(origins, KEYS, "geo_location", placed.select("supplier_id", "geo_location"),
                            ["supplier_id"], "geo_location", max_miles)
+
+
+#: Characters in which a misspelt town may differ from the one meant.
+TOWN_TYPOS = 2
+
+
+def address_place_suggestions(addresses: DataFrame, cities: DataFrame, typos: int = TOWN_TYPOS) -> DataFrame:
+    """Addresses with a city that the gazetteer lacks, and the town probably
+    meant: the closest spelling in the same state (``spelling``), else the only
+    state that has a town of this name (``state``), else none (``unknown``).
+    Each distinct town is looked up once, however many addresses share it."""
+    known = gazetteer(cities).select(*KEYS)
+    keyed = addresses.where(F.col("customer_city").isNotNull()).select(
+        "address_id", "customer_city", "customer_state", norm_key("customer_city").alias("city_name"), norm_key("customer_state").alias("state_abbr"))
+    lost = keyed.join(known, KEYS, "left_anti")
+    towns = lost.select(*KEYS).distinct()
+    spelt = closest_names(towns, known, "state_abbr", "city_name", typos)
+    placed = known.groupBy("city_name").agg(F.min("state_abbr").alias("_only"), F.max("state_abbr").alias("_last")).where("_only = _last").drop("_last")
+    answers = towns.join(spelt, KEYS, "left").join(placed, "city_name", "left").select(
+        F.col("city_name").alias("_city"), F.col("state_abbr").alias("_state"),
+        F.coalesce("closest", F.when(F.col("_only").isNotNull(), F.col("city_name"))).alias("suggested_city"),
+        F.when(F.col("closest").isNotNull(), F.col("state_abbr")).otherwise(F.col("_only")).alias("suggested_state"),
+        F.when(F.col("closest").isNotNull(), "spelling").when(F.col("_only").isNotNull(), "state").otherwise("unknown").alias("reason"))
+    same = (F.col("city_name") == F.col("_city")) & F.col("state_abbr").eqNullSafe(F.col("_state"))
+    return lost.join(answers, same).select("address_id", "customer_city", "customer_state", "suggested_city", "suggested_state", "reason")
+
+
+def supplier_outage_impact(customers: DataFrame, addresses: DataFrame, cities: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """What closing each supplier would mean: the placed addresses it serves as
+    the nearest supplier, those of them that no other supplier could serve, and
+    for the rest the mean extra miles and the farthest distance to the next
+    nearest one. Miles are rounded to one decimal; addresses are summed up by
+    city first."""
+    places = gazetteer(cities)
+    known = has_coordinates(F.col("geo_location"))
+    placed = geocode(suppliers.select("supplier_id", "supplier_city", "supplier_state"), "supplier_city", "supplier_state", places).where(known)
+    towns = customer_locations(customers, addresses, cities).where(known).groupBy(*KEYS, "geo_location").agg(F.count(F.lit(1)).alias("n"))
+    near = nearest_several(towns, KEYS, "geo_location", placed, "supplier_id", "geo_location", 2, search_partitions=search_partitions(cities))
+    of = lambda place, column: F.max(F.when(F.col("place") == place, F.col(column)))
+    served = near.groupBy(*KEYS).agg(of(1, "supplier_id").alias("supplier_id"), of(1, "miles").alias("own"), of(2, "miles").alias("backup"))
+    extra = (F.col("backup") - F.col("own")).cast("decimal(18,1)") * F.col("n")
+    has_backup = F.when(F.col("backup").isNotNull(), F.col("n"))
+    impact = served.join(towns, KEYS).groupBy("supplier_id").agg(
+        F.sum("n").alias("addresses"), F.sum(has_backup).alias("_backed"),
+        (F.sum(extra).cast("double") / F.sum(has_backup)).alias("mean_extra_miles"), F.max("backup").alias("max_backup_miles"))
+    count = lambda c: F.coalesce(c, F.lit(0))
+    return suppliers.select("supplier_id", "supplier_name").join(impact, "supplier_id", "left").select(
+        "supplier_id", "supplier_name", count(F.col("addresses")).alias("addresses"),
+        (count(F.col("addresses")) - count(F.col("_backed"))).alias("without_backup"), "mean_extra_miles", "max_backup_miles")

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import customer360 as _c360
+from larder.plans import customers as _cust
 from larder.plans import locations as _loc
 from larder.plans import orders as _orders
 from larder.plans import preferences as _pref
+from larder.plans import sites as _sites
+from larder.plans import visits as _visits
 from larder.plans import web as _web
 from larder.operators.sessions import extract_events
 from larder.sources.tables import Tables
@@ -356,3 +359,42 @@ def daily_session_report_by_channel(spark: SparkSession, root: str) -> DataFrame
 
 def session_event_path_chunks(spark: SparkSession, root: str) -> DataFrame:
     return _web.session_event_path_chunks(Tables(spark, root).website_activity)
+
+
+# ---------------------------------------------------------------- customers and visits
+
+
+def customer_recipe_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return _cust.customer_recipe_recommendations(Tables(spark, root).website_activity)
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _cust.customer_identity_groups(t.customer_data, t.customer_address)
+
+
+def weekly_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return _cust.weekly_customer_retention(Tables(spark, root).website_activity)
+
+
+def address_place_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.address_place_suggestions(t.customer_address, t.us_cities)
+
+
+def supplier_outage_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _loc.supplier_outage_impact(t.customer_data, t.customer_address, t.us_cities, t.supplier_info)
+
+
+def warehouse_site_selection(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _sites.warehouse_site_selection(t.customer_address, t.us_cities)
+
+
+def website_visits(spark: SparkSession, root: str) -> DataFrame:
+    return _visits.website_visits(Tables(spark, root).website_activity)
+
+
+def search_term_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return _visits.search_term_outcomes(Tables(spark, root).website_activity)
