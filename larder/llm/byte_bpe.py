@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding in SQL, run by DuckDB in each partition.
 
 A text is cut into words by the tokenizer's pattern. Each distinct word becomes
-rows of (word, position, token), one for each byte at first. A recursive query
-joins neighbouring tokens to the merge table, contracts the leftmost pair of
+rows of (word, position, token, next token), one for each byte at first. A
+recursive query joins neighbouring tokens to the merge table, contracts the leftmost pair of
 lowest rank in every word, and repeats that until no word has a pair left.
 Decoding joins tokens to their bytes and aggregates them in order.
 
-A worker remembers the words that it met first, which are mostly the frequent
-ones, up to ``KNOWN_WORDS``. The rest are looked up again for each batch.
+A worker remembers what it has looked up, and forgets all of it when that
+grows beyond ``KNOWN_WORDS``. Frequent words are soon known again.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from larder.llm.common import slices, tokenizer_file
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Words that a worker remembers, and words in one query.
-KNOWN_WORDS, QUERY_WORDS = 200_000, 10_000
+KNOWN_WORDS, QUERY_WORDS = 300_000, 20_000
 #: Bytes of text handled together.
 _BYTES = 2_000_000
 
@@ -42,33 +42,39 @@ _S = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u300
 _RUNS = re.compile(f" ?[^{_S}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
 
 _CONTRACT = """
-with recursive parts(word, pos, token, done) as (
-    select word, pos, token, false from letters
+with recursive parts(word, pos, token, next, done) as (
+    select word, pos, token, next, false from letters
     union all (
-        with live as materialized (select word, pos, token from parts where not done),
+        with live as materialized (select word, pos, token, next from parts where not done),
         best as materialized (
             -- lowest rank first, then leftmost: a token's id is its rank
             select l.word, min((m.token::bigint << 32) | l.pos) as pair
-            from live l
-            join live r on r.word = l.word and r.pos = l.pos + 1
-            join merges m on m.pair = (l.token::bigint << 32 | r.token)
-            group by l.word)
-        select p.word,
-               case when p.pos > (pair & 4294967295) then p.pos - 1 else p.pos end,
-               case when p.pos = (pair & 4294967295) then (pair >> 32)::int else p.token end,
-               pair is null
-        from live p left join best b on b.word = p.word
-        where pair is null or p.pos <> (pair & 4294967295) + 1)
+            from live l join merges m on m.pair = (l.token::bigint << 32 | l.next)
+            group by l.word),
+        found as (
+            select p.*, (pair & 4294967295)::int as spot, (pair >> 32)::int as merged from live p left join best b on b.word = p.word)
+        -- the right token of the pair becomes the merged one and moves to its place
+        select word, case when pos > spot then pos - 1 else pos end, case when pos = spot + 1 then merged else token end,
+               case when pos = spot - 1 then merged else next end, spot is null
+        from found where spot is null or pos <> spot)
 )
 select word, list(token order by pos) as tokens from parts where done group by word
 """
 
 _SPELL = """
-select run, string_agg(spelling, '' order by pos) as spelling
-from run_tokens join vocabulary using (token) group by run
+select unhex(string_agg(spelling, '' order by pos)) as spelling
+from piece_tokens join vocabulary using (token) group by piece order by piece
 """
 
 
+class _Numbered(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Codec:
     """Encodes and decodes with the ranks of a ``.tiktoken`` file."""
 
@@ -83,8 +89,9 @@ class Codec:
         self.opens = np.zeros(max(ranks.values()) + 1, bool)  # tokens that start with a space
         self.opens[[r for t, r in ranks.items() if t[:1] == b" "]] = True
         self.pattern = regex.compile(pattern)
-        self.run_tokens: dict[str, bytes] = {}
-        self.spelled: dict[bytes, bytes] = {}
+        self.runs, self.run_tokens = _Numbered(), []
+        self.words: dict[bytes, bytes] = {}
+        self.spelled: dict[int, bytes] = {}
 
     def _table(self, name: str, columns: dict) -> None:
         table = pa.table({c: v if isinstance(v, (pa.Array, np.ndarray)) else pa.array(v, pa.string() if isinstance(v[0], str) else pa.int32())
@@ -101,7 +108,10 @@ class Codec:
             length = np.fromiter(map(len, part), np.int64, len(part))
             number = np.repeat(np.arange(len(part), dtype=np.int32), length)
             place = (np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)).astype(np.int32)
-            self._table("letters", {"word": number, "pos": place, "token": self.byte[np.frombuffer(b"".join(part), np.uint8)]})
+            token = self.byte[np.frombuffer(b"".join(part), np.uint8)]
+            following = np.append(token[1:], np.int32(-1))
+            following[np.cumsum(length) - 1] = -1
+            self._table("letters", {"word": number, "pos": place, "token": token, "next": following})
             table = self.db.sql(_CONTRACT).to_arrow_table()
             tokens = table["tokens"].combine_chunks()
             ends, flat = tokens.offsets.to_numpy(), tokens.values.to_numpy().astype("<i4").tobytes()
@@ -111,40 +121,42 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        runs = [_RUNS.findall(t) for t in texts]
-        new = {r for rs in runs for r in rs if r not in self.run_tokens}
-        cut = {r: [w.encode("utf-8") for w in self.pattern.findall(r)] for r in new}
-        tokens = self._contracted(list({w for ws in cut.values() for w in ws}))
-        fresh = {r: b"".join(map(tokens.__getitem__, ws)) for r, ws in cut.items()}
-        return [np.frombuffer(b"".join(x), "<i4") for x in _looked_up(runs, self.run_tokens, fresh)]
+        if len(self.runs) > KNOWN_WORDS:
+            self.runs, self.run_tokens, self.words = _Numbered(), [], {}
+        found = [list(map(self.runs.__getitem__, _RUNS.findall(t))) for t in texts]
+        cut = [[w.encode("utf-8") for w in self.pattern.findall(r)] for r in islice(self.runs, len(self.run_tokens), None)]
+        self.words.update(self._contracted(list({w for ws in cut for w in ws if w not in self.words})))
+        self.run_tokens += [b"".join(map(self.words.__getitem__, ws)) for ws in cut]
+        return [np.frombuffer(b"".join(map(self.run_tokens.__getitem__, runs)), "<i4") for runs in found]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each sequence of token ids spells."""
-        runs = []
-        for x in ids:
-            x = np.ascontiguousarray(x, "<i4")
-            cuts = [0, *(np.flatnonzero(self.opens[x[1:]]) + 1).tolist(), len(x)] if len(x) else []
-            flat = x.tobytes()
-            runs.append([flat[4 * a:4 * b] for a, b in zip(cuts, cuts[1:])])
-        new = list({r for rs in runs for r in rs if r not in self.spelled})
-        fresh = {}
+        """The bytes that each sequence of token ids spells.
+
+        Sequences are cut before each token that starts with a space and after
+        at most three. Such a piece fits into one number, so that equal ones are
+        spelled once."""
+        if len(self.spelled) > KNOWN_WORDS:
+            self.spelled = {}
+        ends = np.cumsum([0, *map(len, ids)])
+        flat = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
+        place = np.arange(len(flat))
+        opens = self.opens[flat]
+        opens[ends[:-1][ends[:-1] < len(flat)]] = True
+        starts = np.flatnonzero((place - np.maximum.accumulate(np.where(opens, place, 0))) % 3 == 0)
+        length = np.diff(starts, append=len(flat))
+        after = np.r_[flat + 1, 0, 0]  # 0: no token
+        piece = after[starts] | np.where(length > 1, after[starts + 1], 0) << 21 | np.where(length > 2, after[starts + 2], 0) << 42
+        distinct, which = np.unique(piece, return_inverse=True)
+        new = np.array([p for p in distinct.tolist() if p not in self.spelled], np.int64)
         for i in range(0, len(new), QUERY_WORDS):
             part = new[i:i + QUERY_WORDS]
-            length = np.fromiter((len(r) // 4 for r in part), np.int64, len(part))
-            self._table("run_tokens", {"run": np.repeat(np.arange(len(part), dtype=np.int32), length),
-                                       "pos": np.arange(length.sum(), dtype=np.int64), "token": np.frombuffer(b"".join(part), "<i4")})
-            for run, spelling in self.db.execute(_SPELL).fetchall():
-                fresh[part[run]] = bytes.fromhex(spelling)
-        return [b"".join(x) for x in _looked_up(runs, self.spelled, fresh)]
-
-
-def _looked_up(runs: list[list], known: dict, fresh: dict) -> list[list[bytes]]:
-    """The values of each list of runs. ``known`` then takes in fresh ones
-    while it has room."""
-    found = [list(map(known.get, rs, map(fresh.get, rs))) for rs in runs]
-    room = KNOWN_WORDS - len(known)
-    known.update(islice(fresh.items(), max(0, room)))
-    return found
+            tokens = np.stack([part >> shift & (1 << 21) - 1 for shift in (0, 21, 42)], axis=1)
+            number, pos = np.nonzero(tokens)
+            self._table("piece_tokens", {"piece": number, "pos": pos, "token": tokens[number, pos] - 1})
+            self.spelled.update(zip(part.tolist(), self.db.sql(_SPELL).to_arrow_table()["spelling"].to_pylist()))
+        spelled = np.array([*map(self.spelled.__getitem__, distinct.tolist()), None], object)[which].tolist()
+        cuts = np.searchsorted(starts, ends).tolist()
+        return [b"".join(spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=1)
