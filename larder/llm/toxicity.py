@@ -1,14 +1,16 @@
 """Toxicity scores: gradient-boosted trees over dense features of a text, with
 isotonic calibration, so that a score is a probability.
 
-One lexicon is fixed. A second one is learned from the labelled texts: word
-beginnings that toxic texts have far more often than others. It covers insults of
-languages, forums and fashions that the fixed one does not know."""
+The lexicon is learned from the labelled texts: word beginnings that toxic texts
+have far more often than others. No word is fixed, so it fits the languages and
+forums that the labels come from. The trees see each text through a lexicon that
+was learned without it, as they will see new texts."""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.common import free_name, words
+from larder.llm.common import words
 from larder.session import shared_dir
 
 #: Labelled rows that the model is fitted on at most.
@@ -26,30 +28,23 @@ TRAIN_ROWS = 20_000
 #: Least score of a text called toxic.
 THRESHOLD = 0.3
 
-# Words that insult, threaten or swear, and forms of address. Words that are
-# harmless in another of the languages (German "die", "dick") are left out.
-INSULTS = """idiot idiots moron morons stupid dumb fool imbecile loser losers scum trash garbage clown pathetic worthless
-disgusting useless ugly pig rat coward liar freak creep retard degenerate vermin filth parasite disgrace lowlife nobody
-idiote imbécile débile connard salaud abruti crétin ordure dummkopf vollidiot arschloch abschaum versager widerlich trottel
-estúpido imbécil inútil basura escoria cabrón asqueroso""".split()
-THREATS = "kill hurt hate destroy beat burn hang strangle stab shoot".split()
-PROFANITY = "fuck fucking fucked shit bullshit bitch bastard asshole cunt crap damn merde putain scheisse scheiße mierda puta".split()
+# Forms of address in English, French, German and Spanish.
 SECOND_PERSON = "you your yours yourself u ur tu toi vous votre du dich dir dein euch ihr usted ustedes tú vosotros".split()
 
 #: Lengths in characters of the word beginnings that can be learned; whole words
 #: count as well.
 BEGINNINGS = (4, 5, 6, 7)
 #: Log-likelihood ratio from which one is learned (12: odds of chance of about 1
-#: in 160,000), the share of toxic texts among those that have it, and how many
-#: are learned at most.
-LEARN_FROM, LEARN_SHARE, LEARNED = 12.0, 0.9, 20_000
+#: in 160,000), and the share of toxic texts among those that have it.
+LEARN_FROM, LEARN_SHARE = 12.0, 0.9
 
-#: Words between an insult and a form of address that count as close.
+#: Parts of the labelled rows, each seen through a lexicon of the others.
+FOLDS = 4
+
+#: Words between one of the lexicon and a form of address that count as close.
 NEAR = 5
 
-_SETS = [frozenset(w.encode() for w in s) for s in (INSULTS, THREATS, PROFANITY)]
 _ADDRESS = frozenset(w.encode() for w in SECOND_PERSON)
-_ANY = frozenset().union(*_SETS)
 # Signs and digits that stand for letters inside a word.
 _DISGUISED = re.compile(rb"[A-Za-z]*[A-Za-z][@$*!013457]+[A-Za-z][A-Za-z@$!013457]*")
 _PLAIN = bytes.maketrans(b"@$!013457", b"asioieast")
@@ -64,58 +59,72 @@ def beginnings(word: bytes) -> set[bytes]:
     return {word, *(chars[:n].encode() for n in BEGINNINGS)}
 
 
-def learn_lexicon(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> frozenset[bytes]:
-    """Beginnings of words that mark toxic texts among the labelled ones."""
+def learn_lexicons(labelled: DataFrame, folds: int) -> list[frozenset[bytes]]:
+    """Beginnings of words that mark toxic texts, learned without each ``fold`` in
+    turn, and last from all rows. ``labelled`` has ``text``, ``toxic`` and
+    ``fold``."""
 
     def count(batches):
-        n = {0: Counter(), 1: Counter()}
+        n = defaultdict(Counter)
         for batch in batches:
-            for label, text in zip(batch.label, batch.text):
-                n[label].update({b for w in set(words(text)) for b in beginnings(w)})
-        for label, counts in n.items():
-            yield pd.DataFrame({"term": list(counts), "label": label, "n": list(counts.values())})
-
-    rows = labelled.select(F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("string").cast("binary").alias("text"))
-    texts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not texts.get(0) or not texts.get(1):
-        return frozenset()
-    share = F.lit(texts[1] / (texts[0] + texts[1]))
-    counts = rows.mapInPandas(count, "term binary, label int, n long").groupBy("term").agg(
-        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("p"), F.sum("n").alias("n"))
-    q = F.col("n") - F.col("p")
-    ratio = (F.col("p") * F.ln(F.col("p") / F.col("n") / share)
-             + F.when(q > 0, q * F.ln(q / F.col("n") / (1 - share))).otherwise(0.0))
-    found = (counts.where((F.col("p") >= LEARN_SHARE * F.col("n")) & (ratio >= LEARN_FROM))
-             .orderBy(ratio.desc(), "term").limit(LEARNED).collect())
-    return frozenset(bytes(r.term) for r in found)
-
-
-def features(text: bytes | None, learned: frozenset[bytes] = frozenset(), seen: dict[bytes, bool] | None = None) -> list[float]:
-    """Dense features of a whole UTF-8 text. Null counts as empty. ``seen``
-    remembers which words begin as a ``learned`` one does."""
+            for toxic, fold, text in zip(batch.toxic, batch.fold, batch.text):
+                n[toxic, fold].update({b for w in set(words(text)) for b in beginnings(w)})
+        for (toxic, fold), counts in n.items():
+            yield pd.DataFrame({"term": list(counts), "toxic": toxic, "fold": fold, "n": list(counts.values())})
+
+    rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "fold", F.col("text").cast("string").cast("binary").alias("text"))
+    texts = {(r.toxic, r.fold): r["count"] for r in rows.groupBy("toxic", "fold").count().collect()}
+    of = lambda toxic, left_out: F.sum(F.when((F.col("toxic") == toxic) & (F.col("fold") != left_out), F.col("n")).otherwise(0))
+    marks, counted = [], []
+    for left_out in [*range(folds), folds]:
+        total = [sum(n for (toxic, fold), n in texts.items() if toxic == t and fold != left_out) for t in (0, 1)]
+        if not all(total):
+            marks.append(F.lit(False))
+            continue
+        share, p, q = F.lit(total[1] / sum(total)), F.col(f"p{left_out}"), F.col(f"q{left_out}")
+        counted += [of(1, left_out).alias(f"p{left_out}"), of(0, left_out).alias(f"q{left_out}")]
+        n = F.nullif(p + q, F.lit(0))
+        ratio = p * F.ln(p / n / share) + F.when(q > 0, q * F.ln(q / n / (1 - share))).otherwise(0.0)
+        marks.append(F.coalesce((p >= LEARN_SHARE * n) & (ratio >= LEARN_FROM), F.lit(False)))
+    if not counted:
+        return [frozenset()] * (folds + 1)
+    counts = rows.mapInPandas(count, "term binary, toxic int, fold int, n long").groupBy("term").agg(*counted)
+    # The labelled rows are bounded, and with them what they can teach.
+    found = counts.select("term", F.array(*marks).alias("marks")).where(F.array_contains("marks", True)).collect()
+    return [frozenset(bytes(r.term) for r in found if r.marks[i]) for i in range(folds + 1)]
+
+
+class _Marked(dict):
+    """Whether a word begins as a learned one does, for words met so far."""
+
+    def __init__(self, learned: frozenset[bytes]) -> None:
+        self.learned = learned
+
+    def __missing__(self, word: bytes) -> bool:
+        self[word] = found = not self.learned.isdisjoint(beginnings(word))
+        return found
+
+
+def features(text: bytes | None, marked: _Marked) -> list[float]:
+    """Dense features of a whole UTF-8 text. Null counts as empty."""
     text = text or b""
     found = words(text)
     n, size = max(1, len(found)), max(1, len(text))
-    held = [(i, w) for i, w in enumerate(found) if w in _ANY]
-    close = sum(not _ADDRESS.isdisjoint(found[max(0, i - NEAR):i + NEAR + 1]) for i, _ in held)
+    held = [i for i, is_marked in enumerate(map(marked.__getitem__, found)) if is_marked]
+    different = len({found[i] for i in held})
+    close = sum(not _ADDRESS.isdisjoint(found[max(0, i - NEAR):i + NEAR + 1]) for i in held)
     disguised = _DISGUISED.findall(text)
-    hidden = sum(w.translate(_PLAIN).lower() in _ANY for w in disguised)
-    counts = [sum(w in s for _, w in held) for s in _SETS]
-    different = set(found)
-    seen = {} if seen is None else seen
-    seen.update({w: not learned.isdisjoint(beginnings(w)) for w in different if w not in seen})
-    marked = sum(map(seen.__getitem__, different))
-    return [float(marked), 1000 * marked / max(1, len(different)), *(float(c) for c in counts), *(1000 * c / n for c in counts), float(len({w for _, w in held})), float(close),
-            1000 * len(disguised) / n, float(hidden), (size - len(text.translate(None, _UPPER))) / size if text else 0.0,
-            (size - len(text.translate(None, _PUNCTUATION))) / size if text else 0.0, 1000 * text.count(b"!") / size,
-            float(np.log1p(len(found)))]
-
-
-def features_column(text: Column, learned: frozenset[bytes] = frozenset()) -> Column:
+    hidden = sum(marked[w.translate(_PLAIN).lower()] for w in disguised)
+    share = lambda signs: (size - len(text.translate(None, signs))) / size if text else 0.0
+    return [float(different), float(len(held)), 1000 * len(held) / n, float(close), 1000 * close / n, 1000 * len(disguised) / n, float(hidden),
+            share(_UPPER), share(_PUNCTUATION), 1000 * text.count(b"!") / size, float(np.log1p(len(found)))]
+
+
+def features_column(text: Column, learned: frozenset[bytes]) -> Column:
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
-        seen: dict[bytes, bool] = {}
-        return pd.Series([features(t, learned, seen) for t in texts], dtype=object)
+        marked = _Marked(learned)
+        return pd.Series([features(t, marked) for t in texts], dtype=object)
 
     return of(text.cast("string").cast("binary"))
 
@@ -146,7 +155,8 @@ def held_out(key: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, seed: int = 7) -> ToxicityModel:
     """Fit on at most ``rows`` labelled documents that are not held out, chosen
     by a hash of their id. Three in four of them give the lexicon and grow the
-    trees, the others calibrate. An id labelled several times counts as toxic if
+    trees, the others calibrate. The former are split into ``FOLDS``, and each is
+    shown to the trees with the lexicon that the others teach. An id labelled several times counts as toxic if
     any label says so; rows without an id or a label teach nothing."""
     order = F.xxhash64("id", F.lit(seed))
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
@@ -154,10 +164,14 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, seed: int
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     known = known.join(texts.select("id").distinct(), "id", "left_semi").orderBy(order, "id").limit(rows).checkpoint()
     # At most ``rows`` ids and labels, so every task can hold them.
-    chosen = texts.join(F.broadcast(known), "id").withColumn("held", F.pmod(order, F.lit(4)) == 0).checkpoint()
-    learned = learn_lexicon(chosen.where(~F.col("held")))
-    cases = chosen.select(array_to_vector(features_column(F.col("text"), learned)).alias("_tox_features"),
-                          F.col("toxic").cast("double").alias("label"), "held").checkpoint()
+    part = F.when(F.pmod(order, F.lit(4)) == 0, FOLDS).otherwise(F.pmod(F.shiftright(order, 2), F.lit(FOLDS)).cast("int"))
+    chosen = texts.join(F.broadcast(known), "id").withColumn("fold", part).checkpoint()
+    lexicons = learn_lexicons(chosen.where(F.col("fold") < FOLDS), FOLDS)
+    learned = lexicons[-1]
+    cases = reduce(DataFrame.unionByName, [
+        chosen.where(F.col("fold") == fold).select(array_to_vector(features_column(F.col("text"), terms)).alias("_tox_features"),
+                                                   F.col("toxic").cast("double").alias("label"), (F.col("fold") == FOLDS).alias("held"))
+        for fold, terms in enumerate(lexicons)]).checkpoint()
     grow, calibrate = cases.where(~F.col("held")), cases.where("held")
     if grow.select("label").distinct().count() < 2 or calibrate.isEmpty():
         return ToxicityModel()
@@ -183,7 +197,6 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the toxic ones, with a model fitted on its own labelled
     rows."""
     shared_dir(docs.sparkSession)
-    column, score = free_name(docs, "_features"), free_name(docs, "_score")
     model = train(docs, labels)
-    scored = model.score(docs.withColumn(column, features_column(F.col("text"), model.learned)), column, score)
-    return scored.where(F.col(score) < THRESHOLD).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), features_column(F.col("text"), model.learned).alias("features"))
+    return model.score(rows, "features", "score").where(F.col("score") < THRESHOLD).select("doc.*")

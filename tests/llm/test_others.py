@@ -152,8 +152,20 @@ def test_toxicity_of_held_out_documents(spark, small):
 
 def test_toxicity_of_odd_rows(spark):
     texts = ["you are an idiot", "a fine day", None, "", "IDIOT! " * 50_000, "you id10t"]
-    docs = spark.createDataFrame([(i % 5, t, 1) for i, t in enumerate(texts)] + [(None, "x", 1)], "doc_id long, text string, features int")
+    docs = spark.createDataFrame([(i % 5, t, 1, 2) for i, t in enumerate(texts)] + [(None, "x", 1, 2)], "doc_id long, text string, features int, _tox_raw int")
     labels = spark.createDataFrame([(0, 1), (1, 0), (1, None), (None, 1)], "doc_id long, toxic int")
     assert toxicity.score_documents(docs, labels).where("score = 0").count() == 7
     assert toxicity.drop_toxic(docs, labels.limit(0)).columns == docs.columns
     assert toxicity.score_documents(docs.limit(0), labels).count() == 0
+
+
+def test_toxicity_learns_its_words_from_the_labels(spark):
+    """Made-up insults in no language. Held-out labels teach nothing: here they are all wrong."""
+    rng = np.random.default_rng(1)
+    bad = rng.random(900) < 0.3
+    texts = [" ".join([*rng.choice(["sun", "rain", "house", "tree", "you", "we"], 12), *(["zorgling", "frubbed"][i % 2:][:1] if b else [])]) for i, b in enumerate(bad)]
+    docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, _tox_raw int")
+    labels = spark.createDataFrame([(i, int(b)) for i, b in enumerate(bad)], "doc_id long, toxic int")
+    labels = labels.withColumn("toxic", F.when(toxicity.held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    assert [r.predicted for r in toxicity.score_documents(docs, labels).orderBy("doc_id").collect()] == bad.astype(int).tolist()
+    assert {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()} == set(np.flatnonzero(~bad).tolist())
