@@ -48,8 +48,8 @@ def not_leaked(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encode every document; ``round_trip`` tells whether its tokens spell its
-    text again."""
+    """Encode every document: its tokens, their number, and a check sum of the
+    text that they spell."""
     both = byte_bpe.encode(docs, decoded=True)
     return both.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
