@@ -139,14 +139,18 @@ def phrase_places(found: list[bytes], phrases: dict[str, str]) -> list[tuple[int
     """Start word and label of each place where a phrase's words stand
     consecutively."""
     joined = b" " + b" ".join(found) + b" "
-    out = []
+    at, labels = [], []
     for phrase, label in phrases.items():
         key = b" " + phrase.encode() + b" "
-        at = joined.find(key)
-        while at >= 0:
-            out.append((joined.count(b" ", 0, at), label))
-            at = joined.find(key, at + 1)
-    return sorted(out)
+        place = joined.find(key)
+        while place >= 0:
+            at.append(place)
+            labels.append(label)
+            place = joined.find(key, place + 1)
+    if not at:
+        return []
+    starts = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)  # the space before each word
+    return sorted(zip(np.searchsorted(starts, at).tolist(), labels))
 
 
 def word_counts(docs: DataFrame, text_col: str, wanted: set[bytes]) -> dict[bytes, int]:

@@ -268,3 +268,9 @@ def test_empty_tables(spark, docs):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.contamination(none, bench).count() == 0
     assert decontamination.contamination(docs, bench).where("n_hit > 0").count() == 0
+
+
+def test_phrases_fill_a_long_text():
+    """Their places take one pass, however many there are."""
+    found = licenses.phrase_places([w.encode() for w in words("x " + "MIT license, " * 200_000)], licenses.PHRASES)
+    assert found == [(1 + 2 * i, "mit") for i in range(200_000)]
