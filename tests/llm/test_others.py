@@ -169,3 +169,58 @@ def test_toxicity_learns_its_words_from_the_labels(spark):
     labels = labels.withColumn("toxic", F.when(toxicity.held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     assert [r.predicted for r in toxicity.score_documents(docs, labels).orderBy("doc_id").collect()] == bad.astype(int).tolist()
     assert {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()} == set(np.flatnonzero(~bad).tolist())
+
+
+def test_every_labelled_language_is_learned(spark):
+    """300 made-up languages, each with words of its own; the rarest has one text."""
+    tags = [a + b for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno"]
+    rng = np.random.default_rng(3)
+    words = {t: ["".join(rng.choice(list("bcdfghjklmnpqrstvwxzaeiouy"), 7)) for _ in range(8)] for t in tags}
+    rows = [(" ".join(rng.permutation(words[t])), t) for i, t in enumerate(tags) for _ in range(1 + i % 3)]
+    df = spark.createDataFrame(rows, "text string, lang string")
+    model = language.train_text_model(df)
+    assert model.languages == sorted(tags)
+    assert all(r.language == r.lang for r in language.identify(df, model).collect())
+
+
+def fused(model, rows):
+    """Posterior of each text's likeliest language, by the formulas on plain counts."""
+    langs, n = model.languages, len(model.languages)
+    scores = [model.scores(t.encode() if t else None) for t, *_ in rows]
+    best = [None if s is None or s.argmax() == n else int(s.argmax()) for s in scores]
+
+    def count(chosen):
+        return np.bincount([b for b, r in zip(best, rows) if b is not None and chosen(r)], minlength=n).astype(float)
+
+    def smooth(k, above):
+        return (k + language.SMOOTHING * above) / (k.sum() + language.SMOOTHING)
+
+    out = []
+    for (text, tag, host, suffix), score in zip(rows, scores):
+        if score is None:
+            out.append((text, tag, host, None, 0.0))
+            continue
+        whole = (count(lambda r: True) + 1) / (count(lambda r: True) + 1).sum()
+        prior = smooth(count(lambda r: (r[2], r[3]) == (host, suffix)), smooth(count(lambda r: r[3] == suffix), whole))
+        p = np.exp(score) * np.append(prior, language.UNKNOWN)
+        if tag:
+            p *= np.append((count(lambda r: r[1] == tag) + 1) / (count(lambda r: r[1]) + n + 1), 1 / (n + 1))
+        out.append((text, tag, host, langs[int(p[:-1].argmax())], round(float(p[:-1].max() / p.sum()), 9)))
+    return out
+
+
+def test_fused_evidence_equals_plain_counts_with_a_hot_host(spark):
+    """Made-up hosts; one of them has most of the texts, many of them copies."""
+    rng = np.random.default_rng(5)
+    text = {"en": "the cat and the dog went home".split(), "de": "der hund und die katze gehen heim".split(), "fr": "le chat et le chien rentrent chez nous".split()}
+    rows = [("the cat", "en", "hot.com", "com")] * 150 + [(None, "de", "hot.com", "com"), ("12", None, None, None)]
+    for i in range(250):
+        lang = ["en", "de", "fr"][i % 3]
+        host = [("hot.com", "com"), (f"h{i % 7}.com", "com"), (f"{lang}.{lang}", lang), (None, None)][i % 4]
+        rows.append((" ".join(rng.choice(text[lang], 1 + i % 5)), [lang, None, "en"][i % 5 % 3], *host))
+    df = spark.createDataFrame(rows, "text string, tag string, host string, suffix string")
+    model = language.train_text_model(df.where("suffix <> 'com' and tag is not null"), lang_col="tag")
+    got = [(r.text, r.tag, r.host, r.language, round(r.confidence, 9)) for r in
+           language.identify(df.withColumn("_found", F.lit(1)), model, "text", "tag", "host", "suffix").collect()]
+    order = lambda r: tuple(str(x) for x in r)
+    assert sorted(got, key=order) == sorted(fused(model, rows), key=order)
