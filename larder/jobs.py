@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from larder import queries
 from larder.functions.payload import is_json
-from larder.plans import locations, orders, preferences, web
+from larder.plans import customers, locations, orders, preferences, visits, web
 from larder.session import fresh_dir
 from larder.sources.tables import Tables
 from larder.streaming import versions
@@ -126,6 +126,40 @@ def strict_event_load_query(spark: SparkSession, root: str) -> DataFrame:
     return strict_event_load(spark, root, fresh_dir(spark, "strict-events"))
 
 
+def human_event_log(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the event log without automated sessions to ``out_dir/events``, and
+    these sessions with their number of events to ``out_dir/automated_sessions``.
+    Returns the log."""
+    activity = Tables(spark, root).website_activity
+    write_table(visits.automated_sessions(activity), f"{out_dir}/automated_sessions")
+    write_table(visits.human_events(activity, spark.read.parquet(f"{out_dir}/automated_sessions")), f"{out_dir}/events")
+    return spark.read.parquet(f"{out_dir}/events")
+
+
+def human_event_log_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``human_event_log`` into a fresh folder under the shared folder."""
+    return human_event_log(spark, root, fresh_dir(spark, "human-events"))
+
+
+def merge_customer_accounts(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Merge the records of one person into one account. Writes under ``out_dir``:
+    ``account_ids`` (each old id with its new one), ``accounts``, and
+    ``customer_address``, ``customer_survey`` and ``website_activity`` with all
+    their rows under the new ids. Returns the accounts."""
+    t = Tables(spark, root)
+    write_table(customers.account_ids(customers.customer_identity_groups(t.customer_data, t.customer_address)), f"{out_dir}/account_ids")
+    ids = spark.read.parquet(f"{out_dir}/account_ids")
+    write_table(customers.merged_accounts(ids, t.customer_data, t.customer_address, t.customer_survey, t.website_activity), f"{out_dir}/accounts")
+    for name, id_col in (("customer_address", "customer_id"), ("customer_survey", "customer_id"), ("website_activity", "user_id")):
+        write_table(customers.under_new_ids(getattr(t, name), ids, id_col), f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/accounts")
+
+
+def merged_customer_accounts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``merge_customer_accounts`` into a fresh folder under the shared folder."""
+    return merge_customer_accounts(spark, root, fresh_dir(spark, "accounts"))
+
+
 def write_queries(spark: SparkSession, root: str, out_dir: str, names=REPORTS) -> None:
     for name in names:
         write_table(getattr(queries, name)(spark, root), f"{out_dir}/{name}")

@@ -398,3 +398,7 @@ def website_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def search_term_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return _visits.search_term_outcomes(Tables(spark, root).website_activity)
+
+
+def daily_visit_search_effort(spark: SparkSession, root: str) -> DataFrame:
+    return _visits.daily_visit_search_effort(Tables(spark, root).website_activity)

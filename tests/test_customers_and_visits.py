@@ -361,3 +361,110 @@ def test_strict_load_publishes_only_valid_logs(spark, tmp_path):
     jobs.write_table(spark.read.parquet(f"{tmp_path}/bad/website_activity.parquet"), jobs.versions.new_folder(target, "events"))
     assert held() == [0, 1, 2, 3]
     assert run("empty") == (0, 0, None, True) and held() == []
+
+
+def plain_effort(by_session):
+    """Date: visits, those with a recipe, those in vain, searches before the recipe, their rounded mean."""
+    days = defaultdict(lambda: [0, 0, 0, 0])
+    for rows in by_session.values():
+        cuts = [i for i in range(1, len(rows)) if rows[i]["event_timestamp"] - rows[i - 1]["event_timestamp"] > dt.timedelta(minutes=30)]
+        for a, b in zip([0, *cuts], [*cuts, len(rows)]):
+            steps = [(r["event_timestamp"], str(payload(r["event_details"]).get("event")).strip("*")) for r in rows[a:b]]
+            searches, day = [at for at, e in steps if e == "search"], days[steps[0][0].date()]
+            first = min((at for at, e in steps if e == "view_recipe"), default=None)
+            day[0] += 1
+            if first is None:
+                day[2] += bool(searches)
+            else:
+                day[1] += 1
+                day[3] += sum(at < first for at in searches)
+    return {(d, *n, int(plain.half_up(n[3] / n[1], 0)) if n[1] else None) for d, n in days.items()}
+
+
+def plain_automated(by_session, rest=dt.timedelta(hours=6), awake=dt.timedelta(hours=24)):
+    out = {}
+    for session, rows in by_session.items():
+        start = before = rows[0]["event_timestamp"]
+        for r in rows:
+            if r["event_timestamp"] - before > rest:
+                start = r["event_timestamp"]
+            before = r["event_timestamp"]
+            if before - start > awake:
+                out[session] = len(rows)
+    return out
+
+
+@ROOTS
+def test_search_effort_of_visits(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert {tuple(r) for r in queries.daily_visit_search_effort(spark, root).collect()} == plain_effort(events(root))
+
+
+def log(spark, path, rows):
+    df = spark.createDataFrame(rows, schema_of("website_activity")).repartition(5)
+    df.write.parquet(f"{path}/website_activity.parquet")
+    return df
+
+
+def test_search_effort_of_a_crawler(spark, tmp_path):
+    """Made up: one session with half of the events, equal times, and pauses of exactly half an hour."""
+    rng, start, rows = random.Random(8), dt.datetime(2024, 3, 1, 12), []
+    for i in range(3000):
+        event = rng.choice(["search", "search", "view_page", "*view_recipe*", "SEARCH"] if rng.random() < 0.4 else ["search", "view_page"])
+        at = start + dt.timedelta(minutes=15 * rng.randrange(4000)) + dt.timedelta(microseconds=rng.choice([0, 0, 1]))
+        rows.append((i, "crawler" if i % 2 else f"s{rng.randrange(40)}", None, at, json.dumps({"event": event})))
+    df = log(spark, tmp_path, rows + rows[::7])
+    assert {tuple(r) for r in visits.daily_visit_search_effort(df).collect()} == plain_effort(events(tmp_path))
+    assert visits.daily_visit_search_effort(df.limit(0)).count() == 0
+
+
+@ROOTS
+def test_event_log_of_people(spark, request, scale, tmp_path):
+    root = request.getfixturevalue(scale)
+    automated, source = plain_automated(events(root)), {r["event_id"]: r for r in plain.rows(root, "website_activity")}
+    got = jobs.human_event_log(spark, root, str(tmp_path / "out"))
+    want = {tuple(r.values()) for r in source.values() if r["session_id"] not in automated}
+    assert got.count() == len(want) and {tuple(r) for r in got.collect()} == want
+    found = spark.read.parquet(str(tmp_path / "out/automated_sessions")).collect()
+    assert automated and {tuple(r) for r in found} == set(automated.items())
+
+
+def test_only_sessions_without_rest_are_automated(spark, tmp_path):
+    """Made up: pauses of exactly six hours and runs of exactly a day are at the limit."""
+    start, hours = dt.datetime(2024, 3, 1), {
+        "day": [0, 6, 12, 18, 24], "longer": [0, 6, 12, 18, 24, 24.001], "rests": [0, 6, 12.001, 18, 24, 30, 36],
+        "later": [0, 50, 56, 62, 68, 74, 75], None: range(0, 60, 3)}
+    rows = [(s, h) for s, hs in hours.items() for h in hs]
+    df = log(spark, tmp_path, [(i, s, None, start + dt.timedelta(hours=h), None) for i, (s, h) in enumerate(rows)])
+    found = visits.automated_sessions(df)
+    assert {tuple(r) for r in found.collect()} == {("longer", 6), ("later", 7)} == set(plain_automated(events(tmp_path)).items())
+    left = visits.human_events(df, found)
+    assert left.count() == len(rows) - 13 and visits.automated_sessions(left).count() == 0
+
+
+@ROOTS
+def test_merged_accounts(spark, request, scale, tmp_path):
+    root = request.getfixturevalue(scale)
+    got = {tuple(r) for r in jobs.merge_customer_accounts(spark, root, str(tmp_path / "out")).collect()}
+    new = {r.customer_id: r.group_id for r in queries.customer_identity_groups(spark, root).collect()}
+    records, places, tags, sessions = defaultdict(list), Counter(), defaultdict(set), defaultdict(set)
+    for r in plain.rows(root, "customer_data"):
+        records[new[r["customer_id"]]].append(r)
+    places.update(new.get(r["customer_id"]) for r in plain.rows(root, "customer_address"))
+    for r in plain.rows(root, "customer_survey"):
+        if r["is_active"]:
+            tags[new.get(r["customer_id"])].add(r["tag_id"])
+    for r in plain.rows(root, "website_activity"):
+        if r["session_id"] is not None:
+            sessions[new.get(r["user_id"])].add(r["session_id"])
+
+    def first(rows, c):
+        return min(((r["customer_id"], r[c]) for r in rows if r[c] and r[c].strip(" ")), default=(0, None))[1]
+
+    assert got == {(i, len(rs), *(first(rs, c) for c in ("first_name", "last_name", "email")), places[i], len(tags[i] - {None}), len(sessions[i]))
+                   for i, rs in records.items()}
+    assert spark.read.parquet(str(tmp_path / "out/account_ids")).count() == len(new)
+    for name, c in (("customer_address", "customer_id"), ("customer_survey", "customer_id"), ("website_activity", "user_id")):
+        want = Counter(tuple((r | {c: new.get(r[c], r[c])}).values()) for r in plain.rows(root, name))
+        moved = spark.read.parquet(str(tmp_path / "out" / name))
+        assert Counter(tuple(r.asDict(True).values()) for r in moved.collect()) == want
