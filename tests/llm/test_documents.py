@@ -274,3 +274,35 @@ def test_phrases_fill_a_long_text():
     """Their places take one pass, however many there are."""
     found = licenses.phrase_places([w.encode() for w in words("x " + "MIT license, " * 200_000)], licenses.PHRASES)
     assert found == [(1 + 2 * i, "mit") for i in range(200_000)]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_odd_rows_and_empty_tables(spark, tiny, docs, name, stage):
+    """Nulls, repeats, very long texts, and columns with names that operators use."""
+    clashing = docs.withColumnsRenamed({"score": "_found", "tokens": "_tox_raw"})
+    held = {tuple(r) for r in clashing.collect()}
+    for df in (clashing, clashing.limit(0)):
+        left = stage(spark, df, tiny)
+        if name == "tokens":
+            assert left.count() == df.count()
+        else:
+            assert left.columns == df.columns
+            assert {tuple(r) for r in left.collect()} <= held
+
+
+def test_stages_keep_clean_documents_once(spark, tmp_path):
+    """Made up: a clean text, its copy, a leaked passage, an insult that the labels know, and letter junk."""
+    leak = "one quick brown fox jumps over two lazy dogs near the river bank"
+    days = ["monday", "tuesday", "friday", "sunday", "today", "tomorrow", "yesterday"]
+    plain = [f"the {a} train to the {b} village {c} {n}" for n, (a, b, c) in enumerate(
+        (a, b, c) for a in days for b in ("green", "old", "small", "far", "next", "last") for c in ("leaves at noon", "was late again", "needs more room", "is quite full"))]
+    rude = [f"{t} you zorgling zorgling" for t in plain[::3]]
+    texts = [*plain, *rude, plain[5], f"she wrote that {leak} and then she left the room", "xkqj zvwp qqhr ttzb wvxk jjqp zzrf kxkv bnqw plkj hgfd qwrt zxcv mnbv"]
+    lang = ["en"] * (len(texts) - 1) + [None]
+    spark.createDataFrame(list(zip(range(len(texts)), texts, lang, ["s"] * len(texts))), "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = [(i, int(i >= len(plain))) for i in range(len(plain) + len(rude))]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(plain)))
+    assert all(r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest() for r in found)
