@@ -30,6 +30,9 @@ from larder.session import fresh_dir
 PHRASE_WORDS = 10
 #: Words after which a segment ends, with the document that reaches them.
 SEGMENT_WORDS = 1_000_000
+#: Segments in one file of the index. Spark writes and reads thousands of rows at
+#: once if a file has them, and a segment takes several megabytes.
+FILE_SEGMENTS = 2
 #: Benchmark words looked up in one pass over the index.
 BLOCK_WORDS = 1_000_000
 #: Free places between the documents of a segment; no match reaches across.
@@ -90,7 +93,8 @@ def build_index(docs: DataFrame, id_col: str, text_col: str, path: str | None =
 
     path = path or fresh_dir(docs.sparkSession, "postings")
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string").cast("binary"))
-    texts.mapInArrow(segments, _SEGMENT).write.option("compression", "zstd").parquet(path)
+    texts.mapInArrow(segments, _SEGMENT).write.option("compression", "zstd").option(
+        "maxRecordsPerFile", FILE_SEGMENTS).parquet(path)
     return docs.sparkSession.read.schema(_SEGMENT).parquet(path)
 
 

@@ -97,6 +97,14 @@ def test_phrase_with_a_moved_word_is_a_proximity_match(spark):
     assert all(r.n_hit == 0 for r in found.values())
 
 
+def test_index_files_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", 1)
+    texts = spark.createDataFrame([(i, f"text number {i}") for i in range(50)], "doc_id long, text string").coalesce(1)
+    files = decontamination.build_index(texts, "doc_id", "text").groupBy("_metadata.file_path").count().collect()
+    assert sum(f["count"] for f in files) == 50
+    assert max(f["count"] for f in files) <= 4
+
+
 def fingerprint(text):
     w = [x for x in re.split("[\x20\x09-\x0d]+", (text or "").translate(LOWER)) if x]
     shingles = [" ".join(w[i:i + 3]) for i in range(max(1, len(w) - 2))] if w else []
