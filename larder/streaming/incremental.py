@@ -27,12 +27,13 @@ from pyspark.sql import functions as F
 
 from larder.operators.sessions import extract_events
 from larder.plans.web import (
+    RECIPE_SET,
     REPORT_COLUMNS,
+    SESSION_SET,
     merge_recipe_day_counts,
     merge_session_aggregates,
-    recipe_day_counts,
     report_from_aggregates,
-    session_aggregates,
+    session_and_recipe_sets,
 )
 from larder.sources.schemas import schema_of
 from larder.streaming import versions
@@ -45,11 +46,12 @@ def current_report(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def _write_by_date(df: DataFrame, date_col: str, state_dir: str, name: str) -> dict[str, str]:
     """Write ``df`` as one folder per value of ``date_col`` (the column stays
-    in the files) and return date text -> folder."""
+    in the files) and return date text -> folder. Rows of a date are brought
+    together first, or each task would write a file for every date."""
     folder = versions.new_folder(state_dir, name)
-    df.withColumn("_d", F.col(date_col).cast("string")).write.partitionBy("_d").parquet(folder)
-    dates = [r[0] for r in df.select(F.col(date_col).cast("string")).distinct().collect()]
-    return {d: f"{folder}/_d={d}" for d in dates}
+    df.withColumn("_d", F.col(date_col).cast("string")).hint("rebalance", "_d").write.partitionBy("_d").parquet(folder)
+    written = df.sparkSession.read.schema(df.schema).parquet(folder).inputFiles()
+    return {d: f"{folder}/_d={d}" for d in {f.rsplit("_d=", 1)[1].split("/")[0] for f in written}}
 
 
 def _by_date(paths: list[str]) -> dict[str, str]:
@@ -88,9 +90,14 @@ def merge_rows(spark: SparkSession, state_dir: str, rows: DataFrame, files: Sequ
     old_sessions = _by_date(state.get("sessions", []))
     old_counts = _by_date(state.get("recipes", []))
 
-    events = extract_events(rows)
-    batch_sessions = session_aggregates(events)
-    batch_counts = recipe_day_counts(events)
+    # The payloads are read once; all that follows starts from these sums.
+    batch = versions.new_folder(state_dir, f"batch-v{version}")
+    session_and_recipe_sets(extract_events(rows)).write.parquet(batch)
+    sums = spark.read.parquet(batch)
+    batch_sessions = sums.where(F.col("_set") == SESSION_SET).select(
+        "session_id", "first_event_at", "last_event_at", "searches", "recipe_views")
+    batch_counts = sums.where((F.col("_set") == RECIPE_SET) & F.col("recipe_id").isNotNull()).select(
+        "event_date", "recipe_id", "events")
 
     # Sessions: find the touched ones and their current start dates.
     touched_ids = batch_sessions.select("session_id")
@@ -141,14 +148,10 @@ def merge_batch(spark: SparkSession, state_dir: str, batch: DataFrame) -> None:
     each row's file in ``SOURCE_FILE``. Rows of files that are committed already
     are skipped, so neither a replay after a failure nor a new checkpoint with
     other batches loses or repeats a row."""
-    batch.persist()
-    try:
-        files = [r[0] for r in batch.select(SOURCE_FILE).distinct().orderBy(SOURCE_FILE).collect()]
-        new = versions.not_committed(spark, state_dir, files)
-        if new:
-            merge_rows(spark, state_dir, batch.where(F.col(SOURCE_FILE).isin(new)).drop(SOURCE_FILE), new)
-    finally:
-        batch.unpersist()
+    files = [r[0] for r in batch.select(SOURCE_FILE).distinct().orderBy(SOURCE_FILE).collect()]
+    new = versions.not_committed(spark, state_dir, files)
+    if new:
+        merge_rows(spark, state_dir, batch.where(F.col(SOURCE_FILE).isin(new)).drop(SOURCE_FILE), new)
 
 
 def refresh_daily_report_from_folder(spark: SparkSession, state_dir: str, folder: str) -> DataFrame:

@@ -154,3 +154,18 @@ def test_only_the_newest_version_reaches_the_driver(spark, tmp_path):
         versions.commit(spark, state, n, {"report": [f"r{n}"], versions.INPUT: [f"f{n}"]})
     assert versions.newest(spark, state) == (4, {"report": ["r4"]})
     assert versions.not_committed(spark, state, ["f9", "f0", "f7", "f4"]) == ["f9", "f7"]
+
+
+def test_each_arriving_row_is_read_once(spark, tmp_path):
+    state, files = str(tmp_path / "state"), write_arrivals(spark, str(tmp_path / "in"), 3)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = all_rows(spark, files)
+    incremental.merge_rows(spark, state, rows.mapInArrow(counted, rows.schema), files)
+    assert read.value == sum(map(len, ARRIVALS))
+    assert_report(spark, incremental.current_report(spark, state), files)
