@@ -84,10 +84,25 @@ def daily_visit_search_effort(activity: DataFrame, pause_minutes: int = PAUSE_MI
 def automated_sessions(activity: DataFrame, rest_hours: int = REST_HOURS, awake_hours: int = AWAKE_HOURS) -> DataFrame:
     """Sessions of crawlers and other programs, with their distinct events.
     People sleep, so a session is automated if it once went on for more than
-    ``awake_hours`` without a rest of more than ``rest_hours``."""
-    awake = F.col("ended_at") - F.col("started_at") > F.make_dt_interval(hours=F.lit(awake_hours))
-    return website_visits(activity, 60 * rest_hours).groupBy("session_id").agg(
-        F.sum("events").alias("events"), F.bool_or(awake).alias("_automated")).where("_automated").drop("_automated")
+    ``awake_hours`` without a rest of more than ``rest_hours``.
+
+    Copies of an event change no run, so only the events of the sessions found
+    are told apart."""
+    awake = F.max("_to") - F.min("_from") > F.make_dt_interval(hours=F.lit(awake_hours))
+    parts = activity.where("session_id is not null").groupBy("session_id", _interval(60 * rest_hours)).agg(
+        F.min("event_timestamp").alias("_from"), F.max("event_timestamp").alias("_to"))
+    found = _numbered(parts, 60 * rest_hours).groupBy("session_id", "visit_no").agg(awake.alias("_automated")).where(
+        "_automated").select("session_id").distinct()
+    events = _with_piece(activity.select("event_id", "session_id")).join(_all_pieces(found), ["session_id", "_piece"], "left_semi")
+    return drop_repeated_events(events).groupBy("session_id").agg(F.count(F.lit(1)).alias("events"))
+
+
+def _with_piece(events: DataFrame) -> DataFrame:
+    return events.withColumn("_piece", F.pmod("event_id", F.lit(PIECES)).cast("int"))
+
+
+def _all_pieces(sessions: DataFrame) -> DataFrame:
+    return sessions.select("session_id", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("_piece"))
 
 
 def human_events(activity: DataFrame, automated: DataFrame) -> DataFrame:
@@ -95,10 +110,11 @@ def human_events(activity: DataFrame, automated: DataFrame) -> DataFrame:
     session stay.
 
     An automated session is where most of a log may lie, so its events, and those
-    without a session, are met in several pieces."""
-    pieces = automated.select("session_id", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 1))).alias("_piece"))
-    marked = activity.withColumn("_piece", F.pmod("event_id", F.lit(PIECES)).cast("int"))
-    return drop_repeated_events(marked.join(pieces, ["session_id", "_piece"], "left_anti").select(*activity.columns))
+    without a session, are met in several pieces. Copies of an event share its
+    session and piece, so they are dropped where they are and whole rows move
+    only once."""
+    left = _with_piece(activity).join(_all_pieces(automated).hint("merge"), ["session_id", "_piece"], "left_anti")
+    return left.dropDuplicates(["session_id", "_piece", "event_id"]).select(*activity.columns)
 
 
 def search_term_outcomes(activity: DataFrame) -> DataFrame:

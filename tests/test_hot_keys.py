@@ -11,10 +11,12 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import larder.queries as queries
 from tests import plain
 from tests.compare import duckdb_result, frames_match
+from larder.plans import customers, visits
 from larder.plans.sql import statements
 from larder.sources.schemas import schema_of
 
@@ -142,3 +144,23 @@ def test_hot_town_results_match_sql(spark, hot_places_root, name):
     got = getattr(queries, name)(spark, hot_places_root).toPandas()
     ok, msg = frames_match(got, expected(name, hot_places_root, got))
     assert ok, msg
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """Joins and partitions as large tables have them."""
+    given = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in given}
+    for k, v in given.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
+def test_events_move_once_when_automated_sessions_leave(spark, plain_joins, capsys):
+    log = spark.range(100).selectExpr("id event_id", "cast(id % 3 as string) session_id", "'{}' event_details")
+    left = visits.human_events(log, spark.createDataFrame([("1",)], "session_id string"))
+    left.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the events and the sessions
+    assert left.count() == 67
