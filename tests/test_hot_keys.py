@@ -164,3 +164,11 @@ def test_events_move_once_when_automated_sessions_leave(spark, plain_joins, caps
     left.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the events and the sessions
     assert left.count() == 67
+
+
+def test_events_of_a_busy_merged_customer_are_spread(spark, plain_joins):
+    log = spark.range(1000).selectExpr("id event_id", "7L user_id")
+    moved = customers.under_new_ids(log, spark.createDataFrame([(7, 3)], "customer_id long, account_id long"), "user_id")
+    parts = moved.groupBy(F.spark_partition_id().alias("part"), "user_id").count().collect()
+    assert sum(p["count"] for p in parts) == 1000 and {p.user_id for p in parts} == {3}
+    assert len(parts) > 1
