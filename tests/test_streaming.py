@@ -169,3 +169,16 @@ def test_each_arriving_row_is_read_once(spark, tmp_path):
     incremental.merge_rows(spark, state, rows.mapInArrow(counted, rows.schema), files)
     assert read.value == sum(map(len, ARRIVALS))
     assert_report(spark, incremental.current_report(spark, state), files)
+
+
+def test_seen_event_ids_stay_off_the_heap(spark, tmp_path):
+    source, ckpt = str(tmp_path / "in"), tmp_path / "ckpt"
+    write_arrivals(spark, source, 3)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    clean, bad = events_load.start_events_load(spark, source, str(tmp_path / "clean"), str(tmp_path / "bad"), str(ckpt))
+    for q in (clean, bad):
+        q.awaitTermination()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+    assert "RocksDBStateStoreProvider" in (ckpt / "clean" / "offsets" / "0").read_text()
+    # Only the one bad event is remembered for the quarantine.
+    assert bad.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
