@@ -134,6 +134,28 @@ def test_recommendations(spark, request, scale):
     assert got == plain_recommendations(viewed)
 
 
+def shuffled_rows(node):
+    """Rows of the largest shuffle below ``node`` of a plan that has run."""
+    name = node.getClass().getSimpleName()
+    inner = [node.executedPlan()] if name == "AdaptiveSparkPlanExec" else [node.plan()] if name.endswith("QueryStageExec") else [
+        node.children().apply(i) for i in range(node.children().size())]
+    own = node.metrics().get("shuffleRecordsWritten")
+    return max([own.get().value() if own.isDefined() else 0, *map(shuffled_rows, inner)])
+
+
+def test_recommendations_beside_a_popular_recipe(spark, monkeypatch):
+    """Made up: everyone viewed one recipe, and so has a score for each other one."""
+    monkeypatch.setattr(customers, "BLOCK_VIEWS", 500)
+    rng = random.Random(8)
+    viewed = {(u, r) for u in range(600) for r in ["r", *(f"r{rng.randrange(500)}" for _ in range(u % 4))]}
+    viewed |= {(600, f"r{i}") for i in range(0, 500, 10)} | {(601, "alone")}
+    at = dt.datetime(2024, 3, 1)
+    rows = [(i, "s", u, at, json.dumps({"event": "view_recipe", "recipe_id": r})) for i, (u, r) in enumerate(sorted(viewed))]
+    best = customers.customer_recipe_recommendations(spark.createDataFrame(rows, schema_of("website_activity")))
+    assert {(r.user_id, r.place): (r.recipe_id, r.score) for r in best.collect()} == plain_recommendations(viewed)
+    assert shuffled_rows(best._jdf.queryExecution().executedPlan()) < 100_000
+
+
 def test_shared_counts_of_a_group_that_has_everything(spark):
     pairs = [(0, i) for i in range(120)] + [(g, i) for g in range(1, 30) for i in range(g, 120, 17)]
     df = spark.createDataFrame(pairs, "g int, i int")
