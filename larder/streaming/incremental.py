@@ -108,7 +108,10 @@ def merge_rows(spark: SparkSession, state_dir: str, rows: DataFrame, files: Sequ
     old_touched = old_rows.join(touched_ids, old_rows["session_id"].eqNullSafe(touched_ids["session_id"]),
                                 "left_semi")
     merged = merge_session_aggregates(old_touched.drop("session_date").unionByName(batch_sessions))
-    merged = merged.withColumn("session_date", F.to_date("first_event_at"))
+    # Kept, as both the dates and the rows are needed.
+    touched = versions.new_folder(state_dir, f"touched-v{version}")
+    merged.withColumn("session_date", F.to_date("first_event_at")).write.parquet(touched)
+    merged = _read(spark, [touched], SESSION_STATE)
     new_dates = {str(r[0]) for r in merged.select("session_date").distinct().collect()}
     rewrite = sorted(old_dates | new_dates)
     kept = _read(spark, [old_sessions[d] for d in rewrite if d in old_sessions], SESSION_STATE)
